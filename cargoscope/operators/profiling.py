@@ -84,22 +84,24 @@ def approx_cardinality(df: DataFrame, cols: Sequence[str] | None = None, rsd: fl
                        exact_below: int = 150) -> DataFrame:
     """Approximate distinct counts in one pass (HyperLogLog++), exact for small counts.
 
-    Columns whose estimate is below ``exact_below`` are recounted exactly; such
-    columns have few distinct values, so that second pass shuffles little.
+    Values are unpivoted to (column, text) so that each column gets one sketch in
+    a grouped aggregate.  Columns whose estimate is below ``exact_below`` are
+    recounted exactly; such columns have few distinct values, so that second pass
+    shuffles little.
     """
     cols = list(cols or df.columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.approx_count_distinct(_canonical_text(df, c), rsd).alias(f"_e{i}"))
-        aggs.append(F.max(q(c).isNull()).alias(f"_n{i}"))
-    one = df.agg(*aggs).first()
-    small = [c for i, c in enumerate(cols) if one[f"_e{i}"] < exact_below]
+    long = df.select(*[_canonical_text(df, c).alias(c) for c in cols]).unpivot(
+        [], cols, "column_name", "value")
+    est = long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("estimate"),
+        F.max(F.col("value").isNull()).alias("has_null")).collect()
+    found = {r["column_name"]: (int(r["estimate"]), bool(r["has_null"])) for r in est}
+    small = [c for c in cols if found.get(c, (0, False))[0] < exact_below]
     exact = {}
     if small:
         for r in cardinality(df, small).collect():
             exact[r["column_name"]] = r["distinct_values"]
-    rows = [(c, int(exact.get(c, one[f"_e{i}"])), bool(one[f"_n{i}"]) if one[f"_n{i}"] is not None else False)
-            for i, c in enumerate(cols)]
+    rows = [(c, int(exact.get(c, found.get(c, (0, False))[0])), found.get(c, (0, False))[1]) for c in cols]
     return df.sparkSession.createDataFrame(rows, "column_name string, estimate bigint, has_null boolean")
 
 
