@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 import pyspark.sql.functions as F
 
+from cargoscope.operators.common import result_frame
 from cargoscope.functions.columns import (
     inverse_signed_log, parse_order_time, signed_log, weekday_monday0, weekday_name)
 from cargoscope.functions.moments import adjusted_skewness
@@ -28,7 +29,7 @@ def drop_by_policy(df: DataFrame, policy: Mapping[str, str]) -> tuple[DataFrame,
     """
     present = set(df.columns)
     rows = [(c, cat, c in present, c in present) for c, cat in policy.items()]
-    ledger = df.sparkSession.createDataFrame(
+    ledger = result_frame(df.sparkSession, 
         rows, "column_name string, category string, present boolean, dropped boolean")
     kept = [q(c) for c in df.columns if c not in policy]
     return df.select(*kept), ledger

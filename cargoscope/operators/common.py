@@ -39,3 +39,17 @@ def string_columns(df: DataFrame) -> list[str]:
 
 class CheckFailed(RuntimeError):
     """Raised when a data check that guards a job does not pass."""
+
+
+def _plain(v):
+    """NumPy scalars to Python values; NaN to null."""
+    if hasattr(v, "item") and not isinstance(v, (list, tuple, dict, str, bytes)):
+        v = v.item()
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
+def result_frame(spark, rows, schema: str) -> DataFrame:
+    """A small result table built from driver-side rows of reduced statistics."""
+    return spark.createDataFrame([tuple(_plain(v) for v in r) for r in rows], schema)

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 import pyspark.sql.functions as F
 
+from cargoscope.operators.common import result_frame
 from cargoscope.functions.columns import month_label
 from cargoscope.functions.moments import adjusted_kurtosis, adjusted_skewness
 from cargoscope.operators.common import q, rows_from_one
@@ -130,7 +131,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 40) -> DataFrame:
         width = (b - a) / bins
         for k in range(1, bins + 1):
             grid_rows.append((c, k, a + (k - 1) * width, a + k * width))
-    grid = spark.createDataFrame(grid_rows, "column_name string, bin int, bin_low double, bin_high double")
+    grid = result_frame(spark, grid_rows, "column_name string, bin int, bin_low double, bin_high double")
     return grid.join(counts, on=["column_name", "bin"], how="left").select(
         "column_name", "bin", "bin_low", "bin_high", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"))
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 import pyspark.sql.functions as F
 
+from cargoscope.operators.common import result_frame
 from cargoscope.functions.columns import loss_flag, parse_order_time
 from cargoscope.operators.common import CheckFailed, q, rows_from_one
 
@@ -102,7 +103,7 @@ def approx_cardinality(df: DataFrame, cols: Sequence[str] | None = None, rsd: fl
         for r in cardinality(df, small).collect():
             exact[r["column_name"]] = r["distinct_values"]
     rows = [(c, int(exact.get(c, found.get(c, (0, False))[0])), found.get(c, (0, False))[1]) for c in cols]
-    return df.sparkSession.createDataFrame(rows, "column_name string, estimate bigint, has_null boolean")
+    return result_frame(df.sparkSession, rows, "column_name string, estimate bigint, has_null boolean")
 
 
 def column_pair_diff(df: DataFrame, pairs: Sequence[tuple[str, str]], tol: float = 1e-9) -> DataFrame:
@@ -261,7 +262,7 @@ def expectations(df: DataFrame, date_col: str, profit_col: str = "benefit_per_or
         date_check("order_date_min", one["dmin"]),
         date_check("order_date_max", one["dmax"]),
     ]
-    return df.sparkSession.createDataFrame(
+    return result_frame(df.sparkSession, 
         rows, "check string, expected string, actual_number double, actual_date date, passed boolean")
 
 

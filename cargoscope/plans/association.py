@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 import pyspark.sql.functions as F
 
+from cargoscope.operators.common import result_frame
 from cargoscope.operators import hypothesis as H
 from cargoscope.operators.describe import contingency as contingency_op
 from cargoscope.plans.domain import ALPHA, LATE, PROFIT, late, loss
@@ -63,7 +64,7 @@ def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
         t = H.chi_square(df, F.col(row), _col_expr(col).cast("bigint"))
         rows.append((name, t["n"], t["chi_square"], t["df"], t["p_value"], t["cramers_v"],
                      t["min_expected"], t["cells_below_5"]))
-    return spark.createDataFrame(rows, "table_name string, n bigint, chi_square double, df bigint, "
+    return result_frame(spark, rows, "table_name string, n bigint, chi_square double, df bigint, "
                                        "p_value double, cramers_v double, min_expected double, cells_below_5 bigint")
 
 
@@ -71,7 +72,7 @@ def anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way ANOVA of profit across markets with eta squared and the overall skewness."""
     df = order_lines(spark, data_dir)
     r = H.anova(df, F.col("market"), F.col(PROFIT))
-    return spark.createDataFrame(
+    return result_frame(spark, 
         [(r["k"], r["n"], r["f"], r["df1"], r["df2"], r["p_value"], r["eta_squared"], r["skewness"])],
         "k bigint, n bigint, f double, df1 bigint, df2 bigint, p_value double, eta_squared double, skewness double")
 
@@ -80,7 +81,7 @@ def levene(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-centred Levene test of equal profit variance across markets."""
     df = order_lines(spark, data_dir)
     r = H.levene(df, F.col("market"), F.col(PROFIT))
-    return spark.createDataFrame([(r["statistic"], r["df1"], r["df2"], r["p_value"])],
+    return result_frame(spark, [(r["statistic"], r["df1"], r["df2"], r["p_value"])],
                                  "statistic double, df1 bigint, df2 bigint, p_value double")
 
 
@@ -88,7 +89,7 @@ def kruskal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kruskal-Wallis test of profit across markets with epsilon squared."""
     df = order_lines(spark, data_dir)
     r = H.kruskal(df, F.col("market"), F.col(PROFIT))
-    return spark.createDataFrame([(r["h"], r["df"], r["p_value"], r["epsilon_squared"], r["n"])],
+    return result_frame(spark, [(r["h"], r["df"], r["p_value"], r["epsilon_squared"], r["n"])],
                                  "h double, df bigint, p_value double, epsilon_squared double, n bigint")
 
 
@@ -111,7 +112,7 @@ def _welch_rows(df: DataFrame) -> list:
 def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch t tests of profit by lateness and discount rate by loss, with Cohen's d."""
     df = order_lines(spark, data_dir)
-    return spark.createDataFrame(
+    return result_frame(spark, 
         _welch_rows(df),
         "test_name string, n1 bigint, mean1 double, var1 double, skew1 double, n0 bigint, mean0 double, "
         "var0 double, skew0 double, t double, df double, p_value double, cohens_d double")

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 import pyspark.sql.functions as F
 
+from cargoscope.operators.common import result_frame
 from cargoscope.operators import cleaning as C
 from cargoscope.operators.common import numeric_columns, q
 from cargoscope.plans.domain import KEY, LATE, ORDER_TEXT, PROFIT
@@ -51,7 +52,7 @@ def twin_pairs_of(df: DataFrame) -> list[C.TwinPair]:
 def drop_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical numeric column pairs and the twin dropped from each."""
     pairs = twin_pairs_of(_policy_dropped(spark, data_dir))
-    return spark.createDataFrame([(p.earlier, p.later, p.max_abs_diff, p.dropped) for p in pairs],
+    return result_frame(spark, [(p.earlier, p.later, p.max_abs_diff, p.dropped) for p in pairs],
                                  "earlier string, later string, max_abs_diff double, dropped string")
 
 
@@ -60,14 +61,14 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     df = C.code_to_text(_policy_dropped(spark, data_dir), "customer_zipcode")
     imp = C.fit_imputation(df)
     C.require_no_nulls(C.apply_imputation(df, imp))
-    return spark.createDataFrame(imp.rows, "column_name string, nulls bigint, fill_number double, fill_text string")
+    return result_frame(spark, imp.rows, "column_name string, nulls bigint, fill_number double, fill_text string")
 
 
 def log_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness before and after the log, signed-log and skew-gated log transforms."""
     df = order_lines(spark, data_dir)
     _, reports = C.log_transforms(df, LOG_SPECS["log"], LOG_SPECS["signed"], LOG_SPECS["gated"])
-    return spark.createDataFrame(
+    return result_frame(spark, 
         [(r.source_column, r.added_column, r.skew_before, r.skew_after, r.added) for r in reports],
         "source_column string, added_column string, skew_before double, skew_after double, added boolean")
 
@@ -89,7 +90,7 @@ def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One indicator per level of each encoded column, with the lines behind it."""
     df = order_lines(spark, data_dir)
     plan = C.one_hot_plan(df, _encoding_sources(df))
-    return spark.createDataFrame(plan, "source_column string, level string, indicator_name string, lines bigint")
+    return result_frame(spark, plan, "source_column string, level string, indicator_name string, lines bigint")
 
 
 def derive_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     originals = [c for c in originals_order if c in table.columns and c not in CALENDAR]
     order = originals + CALENDAR + logs + list(grouped) + indicators + ["late", "loss"]
     table = table.select(*[q(c) for c in order])
-    return table, spark.createDataFrame(ledger, "column_name string, change string, reason string")
+    return table, result_frame(spark, ledger, "column_name string, change string, reason string")
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def csv_roundtrip(df: DataFrame, label: str = "csv_roundtrip") -> DataFrame:
     written, read = df.count(), back.count()
     cols_match = back.columns == df.columns
     unmatched = multiset_mismatch(df, back)
-    return spark.createDataFrame(
+    return result_frame(spark, 
         [(written, read, cols_match, unmatched, written == read and cols_match and unmatched == 0)],
         "rows_written bigint, rows_read bigint, columns_match boolean, unmatched_rows bigint, passed boolean")
 

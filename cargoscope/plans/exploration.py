@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 import pyspark.sql.functions as F
 
+from cargoscope.operators.common import result_frame
 from cargoscope.functions.columns import month_label
 from cargoscope.operators import describe as D
 from cargoscope.operators.ordering import exact_quantiles, multi_quantiles
@@ -203,7 +204,7 @@ def modal_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ("product_name string, lines bigint, distinct_prices bigint, losses bigint, profits bigint, "
               "loss_rate double, p05 double, p50 double, p95 double")
     if not top:
-        return spark.createDataFrame([], schema)
+        return result_frame(spark, [], schema)
     name = top[0]["product_name"]
     sl = df.where((F.col("product_name") == name) & (F.col("order_item_quantity") == 1)
                   & (F.col("order_item_discount_rate") <= 0.05))
@@ -216,7 +217,7 @@ def modal_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     row = (name, lines, stats["distinct_prices"] if lines else None, losses,
            lines - losses if lines else None, losses / lines if lines else None,
            qs.get(0.05), qs.get(0.5), qs.get(0.95))
-    return spark.createDataFrame([row], schema)
+    return result_frame(spark, [row], schema)
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

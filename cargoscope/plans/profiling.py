@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 import pyspark.sql.functions as F
 
+from cargoscope.operators.common import result_frame
 from cargoscope.operators import profiling as P
 from cargoscope.plans.domain import KEY, LATE, ORDER_TEXT, PROFIT, loss
 from cargoscope.plans.policy import LABEL_COLUMNS, MODELS, TWIN_PAIRS, UNSCALED_MEASURES, feature_allowed
@@ -74,4 +75,4 @@ def leakage_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each column of the export may be a feature of each model."""
     cols = order_lines(spark, data_dir).columns
     rows = [(m, c, feature_allowed(m, c)) for m in MODELS for c in cols]
-    return spark.createDataFrame(rows, "model string, column_name string, allowed boolean")
+    return result_frame(spark, rows, "model string, column_name string, allowed boolean")
