@@ -55,6 +55,11 @@ class Design:
             out.append(self.group_exprs[g].cast("string").eqNullSafe(F.lit(lvl)).cast("double").alias(f"{g}={lvl}"))
         return out
 
+    def scale_column(self, term: str) -> Column:
+        """The already-built column named ``term``, z-scored with the fitted mean and SD."""
+        mean, sd = self.scale[term]
+        return scaled(F.col(f"`{term}`"), mean, sd).alias(term)
+
 
 def fit_design(df: DataFrame, numeric: Mapping[str, Column], groups: Mapping[str, Column]) -> Design:
     """Levels and reference levels of each group from one grouped count."""

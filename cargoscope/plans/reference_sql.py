@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) stating what several order-line queries return.
+
+Each statement reads the tables as views named after them (``order_lines``,
+``shipping_modes``) and returns the same columns as the Spark query of the same
+name.  The test suite compares the two.
+"""
+
+from __future__ import annotations
+
+REFERENCE_SQL: dict[str, str] = {}

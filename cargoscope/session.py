@@ -21,7 +21,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="cargoscope-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
