@@ -49,6 +49,31 @@ def chi_square_from_cells(cells: Sequence[tuple[object, object, int]]) -> dict:
             "cells_below_5": below5, "k": k}
 
 
+def pearson_flag_table(counts: list[tuple[object, int, int]], yates_when_df1: bool = False
+                       ) -> tuple[float | None, int, float | None]:
+    """Chi-square, df and Cramer's V of a levels x {0, 1} table given as (level, lines, flagged).
+
+    Both flag columns are always part of the table (absent cells count 0); df =
+    levels - 1 and V = sqrt(chi2 / (n * min(levels - 1, 1))).  Yates' correction is
+    applied only when asked for and df = 1.
+    """
+    n = sum(c[1] for c in counts)
+    late_total = sum(c[2] for c in counts)
+    chi2 = 0.0
+    yates = yates_when_df1 and len(counts) == 2
+    for _, lines, late_lines in counts:
+        for observed, col_total in ((late_lines, late_total), (lines - late_lines, n - late_total)):
+            expected = lines * col_total / n if n else 0.0
+            if expected > 0:
+                d = abs(observed - expected)
+                if yates:
+                    d = max(0.0, d - 0.5)
+                chi2 += d * d / expected
+    k = len(counts)
+    denom = n * min(k - 1, 1)
+    return (chi2 if n else None), k - 1, (math.sqrt(chi2 / denom) if denom > 0 else None)
+
+
 def chi_square(df: DataFrame, row: Column, col: Column) -> dict:
     """Chi-square test of independence between two categorical expressions."""
     cells = [(r["row_label"], r["col_value"], r["lines"]) for r in contingency(df, row, col).collect()]

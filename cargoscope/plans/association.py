@@ -30,16 +30,20 @@ def mode_late_association(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mode_late_rates(df: DataFrame) -> DataFrame:
-    """Late rate per shipping mode plus the chi-square test of mode against lateness."""
-    cells = contingency_op(df, F.col("shipping_mode"), late().cast("bigint")).cache()
-    per_mode = cells.groupBy(F.col("row_label").alias("shipping_mode")).agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum(F.when(F.col("col_value") == 1, F.col("lines")).otherwise(0)).cast("bigint").alias("late_lines"))
-    test = H.chi_square_from_cells([(r["row_label"], r["col_value"], r["lines"]) for r in cells.collect()])
+    """Late rate per shipping mode plus the Pearson chi-square of mode against lateness.
+
+    The table is every mode by late = 0 and 1 (absent cells 0), with no continuity
+    correction; df = modes - 1 and V = sqrt(chi2 / (n * min(modes - 1, 1))).
+    """
+    per_mode = df.groupBy("shipping_mode").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(late() == 1).cast("bigint").alias("late_lines")).cache()
+    counts = [(r["shipping_mode"], r["lines"], r["late_lines"]) for r in per_mode.collect()]
+    chi2, dfree, v = H.pearson_flag_table(counts)
     return per_mode.select(
         "shipping_mode", "lines", "late_lines", (F.col("late_lines") / F.col("lines")).alias("late_rate"),
-        F.lit(test["chi_square"]).cast("double").alias("chi_square"), F.lit(test["df"]).cast("bigint").alias("df"),
-        F.lit(test["cramers_v"]).cast("double").alias("cramers_v"))
+        F.lit(chi2).cast("double").alias("chi_square"), F.lit(dfree).cast("bigint").alias("df"),
+        F.lit(v).cast("double").alias("cramers_v"))
 
 
 def contingency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +143,36 @@ def battery(df: DataFrame) -> list:
         rows.append((tid, w["t"], w["df"], None, w["p_value"], w["cohens_d"], H.cohens_d_label(w["cohens_d"]),
                      (w["n1"] or 0) + (w["n0"] or 0), w["p_value"] is not None and w["p_value"] < ALPHA))
     return rows
+
+
+# Reference SQL (DuckDB): late rate per mode with the uncorrected Pearson chi-square.
+MODE_LATE_ASSOCIATION_SQL = """
+WITH m AS (
+  SELECT shipping_mode, count(*) AS lines, count(*) FILTER (WHERE late_delivery_risk = 1) AS late_lines
+  FROM order_lines GROUP BY shipping_mode),
+t AS (SELECT sum(lines) AS n, sum(late_lines) AS nl, count(*) AS k FROM m),
+cells AS (
+  SELECT m.lines * t.nl / t.n AS e1, m.lines * (t.n - t.nl) / t.n AS e0,
+         m.late_lines AS o1, m.lines - m.late_lines AS o0
+  FROM m, t),
+s AS (SELECT sum(CASE WHEN e1 > 0 THEN (o1 - e1) * (o1 - e1) / e1 ELSE 0 END
+               + CASE WHEN e0 > 0 THEN (o0 - e0) * (o0 - e0) / e0 ELSE 0 END) AS chi2 FROM cells)
+SELECT m.shipping_mode, m.lines, m.late_lines, m.late_lines / m.lines AS late_rate,
+       s.chi2 AS chi_square, t.k - 1 AS df, sqrt(s.chi2 / (t.n * least(t.k - 1, 1))) AS cramers_v
+FROM m, t, s
+"""
+
+# Reference SQL (DuckDB): the three two-way tables over the full grid of observed levels.
+CONTINGENCY_SQL = """
+WITH base AS (
+  SELECT 'mode_late' AS t, shipping_mode AS a, late_delivery_risk AS b FROM order_lines
+  UNION ALL SELECT 'market_late', market, late_delivery_risk FROM order_lines
+  UNION ALL SELECT 'segment_loss', customer_segment, CASE WHEN benefit_per_order < 0 THEN 1 ELSE 0 END
+  FROM order_lines),
+c AS (SELECT t, a, b, count(*) AS n FROM base GROUP BY ALL),
+r AS (SELECT DISTINCT t, a FROM c),
+k AS (SELECT DISTINCT t, b FROM c)
+SELECT r.t AS table_name, r.a AS row_label, CAST(k.b AS BIGINT) AS col_value, coalesce(c.n, 0) AS lines
+FROM r JOIN k ON r.t = k.t
+LEFT JOIN c ON c.t = r.t AND c.a IS NOT DISTINCT FROM r.a AND c.b IS NOT DISTINCT FROM k.b
+"""

@@ -162,3 +162,55 @@ def csv_roundtrip(df: DataFrame, label: str = "csv_roundtrip") -> DataFrame:
 def csv_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order lines as UTF-8 CSV and prove by reading back that nothing changed."""
     return csv_roundtrip(order_lines(spark, data_dir), "csv_roundtrip_check")
+
+
+_TS_SQL = "strptime(order_date_text, '%m/%d/%Y %H:%M')"
+
+# Reference SQL (DuckDB): calendar parts of every line.
+CALENDAR_FEATURES_SQL = f"""
+SELECT order_item_id, {_TS_SQL} AS order_ts, CAST(year({_TS_SQL}) AS BIGINT) AS order_year,
+       CAST(month({_TS_SQL}) AS BIGINT) AS order_month, CAST(isodow({_TS_SQL}) - 1 AS BIGINT) AS order_weekday,
+       dayname({_TS_SQL}) AS order_weekday_name
+FROM order_lines
+"""
+
+# Reference SQL (DuckDB): late and loss targets of every line.
+DERIVE_TARGETS_SQL = """
+SELECT order_item_id, late_delivery_risk AS late, CAST(CASE WHEN benefit_per_order < 0 THEN 1 ELSE 0 END AS BIGINT) AS loss
+FROM order_lines
+"""
+
+# Reference SQL (DuckDB): ten commonest labels of the high-cardinality columns.
+TOP_LEVEL_GROUPING_SQL = """
+WITH long AS (UNPIVOT (SELECT category_name, order_state, order_country FROM order_lines) ON COLUMNS(*)
+              INTO NAME column_name VALUE label),
+c AS (SELECT column_name, label, count(*) AS lines FROM long GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY lines DESC, label) AS INTEGER) AS rank
+      FROM c)
+SELECT column_name, label, lines, rank, rank <= 10 AS kept, CASE WHEN rank <= 10 THEN label ELSE 'Other' END
+         AS grouped_label, bool_or(label = 'Other') OVER (PARTITION BY column_name) AS other_clash
+FROM r
+"""
+
+# Reference SQL (DuckDB): one indicator per level of each encoded column.
+ONE_HOT_LEVELS_SQL = """
+WITH top AS (
+  SELECT column_name, label FROM (
+    SELECT column_name, label, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, label) AS rk
+    FROM (SELECT column_name, label, count(*) AS n
+          FROM (UNPIVOT (SELECT category_name, order_state, order_country FROM order_lines) ON COLUMNS(*)
+                INTO NAME column_name VALUE label)
+          GROUP BY column_name, label)) WHERE rk <= 10),
+b AS (
+  SELECT shipping_mode, market, customer_segment, payment_type, department_name, order_region,
+    CASE WHEN category_name IN (SELECT label FROM top WHERE column_name = 'category_name') THEN category_name
+         ELSE 'Other' END AS category_name,
+    CASE WHEN order_state IN (SELECT label FROM top WHERE column_name = 'order_state') THEN order_state
+         ELSE 'Other' END AS order_state,
+    CASE WHEN order_country IN (SELECT label FROM top WHERE column_name = 'order_country') THEN order_country
+         ELSE 'Other' END AS order_country
+  FROM order_lines),
+long AS (UNPIVOT b ON COLUMNS(*) INTO NAME source_column VALUE level)
+SELECT source_column, level, source_column || '_' || level AS indicator_name, count(*) AS lines
+FROM long GROUP BY ALL
+"""

@@ -236,3 +236,256 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and deciles of the key measures (distributed, no single-task sort)."""
     return multi_quantiles(order_lines(spark, data_dir), KEY_MEASURES, [0.1, 0.25, 0.5, 0.75, 0.9])
+
+
+_LOSS_SQL = "CASE WHEN benefit_per_order < 0 THEN 1 ELSE 0 END"
+_TS_SQL = "strptime(order_date_text, '%m/%d/%Y %H:%M')"
+
+
+def _measures_long_sql(cols: list[str]) -> str:
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols)
+    return f"(UNPIVOT (SELECT {casts} FROM order_lines) ON COLUMNS(*) INTO NAME column_name VALUE x)"
+
+
+# Reference SQL (DuckDB): headline figures.
+KPIS_SQL = f"""
+SELECT count(*) AS n_rows, avg(late_delivery_risk) AS late_rate, avg({_LOSS_SQL}) AS loss_rate,
+       sum(sales) AS total_sales, sum(benefit_per_order) AS total_profit, avg(benefit_per_order) AS mean_profit,
+       avg(order_item_discount_rate) AS mean_discount
+FROM order_lines
+"""
+
+# Reference SQL (DuckDB): level frequencies of the bar-chart columns.
+VALUE_COUNTS_SQL = f"""
+WITH long AS (UNPIVOT (SELECT {", ".join(BAR_COLUMNS)} FROM order_lines) ON COLUMNS(*)
+              INTO NAME column_name VALUE label),
+c AS (SELECT column_name, label, count(*) AS lines FROM long GROUP BY ALL)
+SELECT column_name, label, lines, lines / sum(lines) OVER (PARTITION BY column_name) AS share,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY lines DESC, label) AS INTEGER) AS rank
+FROM c
+"""
+
+# Reference SQL (DuckDB): late and loss rates per label of the rate dimensions.
+GROUP_RATE_SQL = f"""
+WITH base AS (SELECT {", ".join(RATE_DIMENSIONS)}, late_delivery_risk AS late_f, {_LOSS_SQL} AS loss_f
+              FROM order_lines),
+long AS (UNPIVOT base ON {", ".join(RATE_DIMENSIONS)} INTO NAME dimension VALUE label),
+agg AS (SELECT dimension, label, count(*) AS lines, sum(late_f) AS late_n, sum(loss_f) AS loss_n
+        FROM long GROUP BY ALL),
+f AS (SELECT 'late' AS flag, dimension, label, lines, late_n AS flagged FROM agg
+      UNION ALL SELECT 'loss', dimension, label, lines, loss_n FROM agg)
+SELECT flag, dimension, label, lines, CAST(flagged AS BIGINT) AS flagged, flagged / lines AS rate,
+       CAST(row_number() OVER (PARTITION BY flag, dimension ORDER BY flagged / lines DESC, label) AS INTEGER)
+         AS rank
+FROM f
+"""
+
+# Reference SQL (DuckDB): profit moments and exact median per market.
+GROUP_SUMMARY_SQL = """
+SELECT market, count(benefit_per_order) AS n, avg(benefit_per_order) AS mean,
+       quantile_cont(benefit_per_order, 0.5) AS median, stddev_samp(benefit_per_order) AS std
+FROM order_lines GROUP BY market
+"""
+
+# Reference SQL (DuckDB): lines, late rate and loss rate per order month.
+MONTHLY_TREND_SQL = f"""
+SELECT strftime({_TS_SQL}, '%Y-%m') AS month, count(*) AS lines, avg(late_delivery_risk) AS late_rate,
+       avg({_LOSS_SQL}) AS loss_rate
+FROM order_lines GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): cohort means for late against on-time and loss against profitable lines.
+COHORT_MEANS_SQL = f"""
+WITH b AS (SELECT days_shipment_scheduled AS sd, order_item_discount_rate AS dr, benefit_per_order AS pr,
+                  late_delivery_risk AS lt, {_LOSS_SQL} AS ls FROM order_lines),
+r AS (
+  SELECT 'scheduled_days' AS measure, 'late' AS flag, count(sd) FILTER (WHERE lt = 1) AS n1,
+         avg(sd) FILTER (WHERE lt = 1) AS mean1, count(sd) FILTER (WHERE lt = 0) AS n0,
+         avg(sd) FILTER (WHERE lt = 0) AS mean0 FROM b
+  UNION ALL SELECT 'discount_rate', 'late', count(dr) FILTER (WHERE lt = 1), avg(dr) FILTER (WHERE lt = 1),
+         count(dr) FILTER (WHERE lt = 0), avg(dr) FILTER (WHERE lt = 0) FROM b
+  UNION ALL SELECT 'profit', 'late', count(pr) FILTER (WHERE lt = 1), avg(pr) FILTER (WHERE lt = 1),
+         count(pr) FILTER (WHERE lt = 0), avg(pr) FILTER (WHERE lt = 0) FROM b
+  UNION ALL SELECT 'discount_rate', 'loss', count(dr) FILTER (WHERE ls = 1), avg(dr) FILTER (WHERE ls = 1),
+         count(dr) FILTER (WHERE ls = 0), avg(dr) FILTER (WHERE ls = 0) FROM b)
+SELECT measure, flag, n1, CAST(mean1 AS DOUBLE) AS mean1, n0, CAST(mean0 AS DOUBLE) AS mean0,
+       CAST(mean1 - mean0 AS DOUBLE) AS difference FROM r
+"""
+
+# Reference SQL (DuckDB): summary statistics of the key measures (adjusted skewness and kurtosis).
+SUMMARY_STATS_SQL = f"""
+SELECT column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
+       max(x) AS max, skewness(x) AS skewness, kurtosis(x) AS kurtosis
+FROM {_measures_long_sql(KEY_MEASURES)} GROUP BY column_name
+"""
+
+# Reference SQL (DuckDB): 1.5-IQR fences and outlier counts.
+IQR_OUTLIERS_SQL = f"""
+WITH long AS {_measures_long_sql(["sales", "benefit_per_order", "order_item_quantity"])},
+q AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3, min(x) AS minimum,
+             max(x) AS maximum, skewness(x) AS skew, count(x) AS n FROM long GROUP BY column_name),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT f.column_name, q1, q3, iqr, lower, upper,
+       count(*) FILTER (WHERE x < lower OR x > upper) AS n_out,
+       100.0 * count(*) FILTER (WHERE x < lower OR x > upper) / n AS pct_out,
+       count(*) FILTER (WHERE (x < lower OR x > upper) AND x < 0) AS n_negative_out, minimum, maximum, skew
+FROM f JOIN long USING (column_name)
+GROUP BY f.column_name, q1, q3, iqr, lower, upper, n, minimum, maximum, skew
+"""
+
+# Reference SQL (DuckDB): 40-bin equal-width histograms with empty bins.
+HISTOGRAM_SQL = f"""
+WITH long AS (SELECT * FROM {_measures_long_sql(KEY_MEASURES)} WHERE x IS NOT NULL),
+r AS (SELECT column_name, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 40 AS w FROM long GROUP BY 1),
+b AS (SELECT l.column_name,
+             CASE WHEN r.hi = r.lo THEN 1
+                  ELSE least(40, greatest(1, CAST(floor((l.x - r.lo) / r.w) AS INTEGER) + 1)) END AS bin
+      FROM long l JOIN r USING (column_name)),
+grid AS (SELECT column_name, CAST(g AS INTEGER) AS bin, lo + (g - 1) * w AS bin_low, lo + g * w AS bin_high
+         FROM r, range(1, 41) t(g) WHERE hi > lo
+         UNION ALL SELECT column_name, 1, lo, hi FROM r WHERE hi = lo)
+SELECT grid.column_name, grid.bin, bin_low, bin_high, coalesce(cnt, 0) AS lines
+FROM grid LEFT JOIN (SELECT column_name, bin, count(*) AS cnt FROM b GROUP BY ALL) c USING (column_name, bin)
+"""
+
+
+def _corr_sql(cols: list[str], exprs: dict[str, str]) -> str:
+    sel = ", ".join(f"CAST({exprs.get(c, c)} AS DOUBLE) AS {c}" for c in cols)
+    parts = []
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            parts.append(f"SELECT '{a}' AS \"left\", '{b}' AS \"right\", count(*) FILTER (WHERE {both}) AS n, "
+                         f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 THEN corr({a}, {b}) END AS r FROM base")
+    return f"WITH base AS (SELECT {sel} FROM order_lines)\n" + "\nUNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB): Pearson correlation of every pair of the analysis columns.
+CORR_MATRIX_SQL = _corr_sql(CORR_COLUMNS, {"late": "late_delivery_risk", "loss": _LOSS_SQL})
+
+# Reference SQL (DuckDB): numeric column pairs with |r| above 0.95.
+HIGH_CORR_PAIRS_SQL = f"""
+WITH c AS ({_corr_sql(REDUNDANCY_COLUMNS, {})})
+SELECT "left", "right", r, CAST(row_number() OVER (ORDER BY abs(r) DESC, "left", "right") AS INTEGER) AS rank
+FROM c WHERE r IS NOT NULL AND abs(r) > 0.95
+"""
+
+# Reference SQL (DuckDB): five strongest correlates of each target.
+TOP_CORRELATES_SQL = f"""
+WITH c AS ({_corr_sql(CORR_COLUMNS, {"late": "late_delivery_risk", "loss": _LOSS_SQL})}),
+both_ways AS (SELECT "left" AS target, "right" AS column_name, r FROM c UNION ALL
+              SELECT "right", "left", r FROM c),
+ranked AS (SELECT target, CAST(row_number() OVER (PARTITION BY target ORDER BY abs(r) DESC, column_name)
+                              AS INTEGER) AS rank, column_name, r
+           FROM both_ways WHERE target IN ('late', 'loss') AND r IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+# Reference SQL (DuckDB): box-plot figures of profit overall and per mode, market and segment.
+BOX_STATS_SQL = """
+WITH long AS (
+  SELECT 'all' AS dimension, 'all' AS label, benefit_per_order AS v FROM order_lines
+  UNION ALL SELECT 'shipping_mode', shipping_mode, benefit_per_order FROM order_lines
+  UNION ALL SELECT 'market', market, benefit_per_order FROM order_lines
+  UNION ALL SELECT 'customer_segment', customer_segment, benefit_per_order FROM order_lines),
+q AS (SELECT dimension, label, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM long WHERE v IS NOT NULL GROUP BY ALL),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+SELECT f.dimension, f.label, count(v) AS n, q1, median, q3,
+       min(v) FILTER (WHERE v >= lf AND v <= uf) AS whisker_low,
+       max(v) FILTER (WHERE v >= lf AND v <= uf) AS whisker_high,
+       count(v) FILTER (WHERE v < lf OR v > uf) AS outliers
+FROM f JOIN long l ON l.dimension = f.dimension AND l.label = f.label
+WHERE v IS NOT NULL
+GROUP BY f.dimension, f.label, q1, median, q3
+"""
+
+# Reference SQL (DuckDB): extreme late rates and the busiest months.
+EXTREME_GROUPS_SQL = f"""
+WITH b AS (SELECT shipping_mode, market, order_region, strftime({_TS_SQL}, '%Y-%m') AS month,
+                  CAST(late_delivery_risk AS DOUBLE) AS late FROM order_lines),
+m AS (
+  SELECT 'late_rate_by_shipping_mode' AS measure, shipping_mode AS label, avg(late) AS value FROM b GROUP BY 2
+  UNION ALL SELECT 'late_rate_by_market', market, avg(late) FROM b GROUP BY 2
+  UNION ALL SELECT 'late_rate_by_order_region', order_region, avg(late) FROM b GROUP BY 2
+  UNION ALL SELECT 'lines_by_month', month, CAST(count(*) AS DOUBLE) FROM b GROUP BY 2
+  UNION ALL SELECT 'late_rate_by_month', month, avg(late) FROM b GROUP BY 2),
+t AS (SELECT measure, label, value,
+             row_number() OVER (PARTITION BY measure ORDER BY value DESC, label) AS rt,
+             row_number() OVER (PARTITION BY measure ORDER BY value ASC, label) AS rb FROM m)
+SELECT measure, max(label) FILTER (WHERE rt = 1) AS top_label, max(value) FILTER (WHERE rt = 1) AS top_value,
+       max(label) FILTER (WHERE rb = 1) AS bottom_label, max(value) FILTER (WHERE rb = 1) AS bottom_value,
+       max(value) FILTER (WHERE rt = 1) - max(value) FILTER (WHERE rb = 1) AS spread
+FROM t GROUP BY measure
+"""
+
+# Reference SQL (DuckDB): spread of product loss rates against binomial chance.
+RATE_DISPERSION_SQL = f"""
+WITH p AS (SELECT avg({_LOSS_SQL}) AS p FROM order_lines),
+g AS (SELECT product_name, count(*) AS n, avg({_LOSS_SQL}) AS r FROM order_lines GROUP BY 1 HAVING count(*) >= 200)
+SELECT count(*) AS n_products, min(r) AS min_rate, max(r) AS max_rate, stddev_samp(r) AS sd_rates,
+       avg(sqrt(p.p * (1 - p.p) / n)) AS chance_sd
+FROM g, p
+"""
+
+# Reference SQL (DuckDB): profit spread of the commonest product at quantity 1 and low discount.
+MODAL_SLICE_SQL = """
+WITH top AS (SELECT product_name FROM order_lines GROUP BY 1 ORDER BY count(*) DESC, product_name LIMIT 1),
+s AS (SELECT o.* FROM order_lines o JOIN top USING (product_name)
+      WHERE order_item_quantity = 1 AND order_item_discount_rate <= 0.05)
+SELECT (SELECT product_name FROM top) AS product_name, count(*) AS lines,
+       count(DISTINCT order_item_product_price) AS distinct_prices,
+       count(*) FILTER (WHERE benefit_per_order < 0) AS losses,
+       count(*) FILTER (WHERE NOT benefit_per_order < 0) AS profits,
+       count(*) FILTER (WHERE benefit_per_order < 0) / count(*) AS loss_rate,
+       quantile_cont(benefit_per_order, 0.05) AS p05, quantile_cont(benefit_per_order, 0.5) AS p50,
+       quantile_cont(benefit_per_order, 0.95) AS p95
+FROM s
+"""
+
+# Reference SQL (DuckDB): the dashboard cube over its ten grouping sets.
+DASHBOARD_CUBE_SQL = f"""
+WITH b AS (SELECT strftime({_TS_SQL}, '%Y-%m') AS month, CAST(year({_TS_SQL}) AS INTEGER) AS year, market,
+                  shipping_mode, order_region, days_shipment_scheduled AS scheduled_days, customer_segment,
+                  category_name, late_delivery_risk AS lt, {_LOSS_SQL} AS ls, sales, benefit_per_order
+           FROM order_lines),
+c AS (
+  SELECT grouping(month, year, market, shipping_mode, order_region, scheduled_days, customer_segment,
+                  category_name) AS gid,
+         month, year, market, shipping_mode, order_region, scheduled_days, customer_segment, category_name,
+         count(*) AS lines, CAST(sum(lt) AS BIGINT) AS late_lines, CAST(sum(ls) AS BIGINT) AS loss_lines,
+         sum(sales) AS total_sales, sum(benefit_per_order) AS total_profit
+  FROM b
+  GROUP BY GROUPING SETS ((), (month, market), (year, market), (shipping_mode), (order_region, shipping_mode),
+                          (month, shipping_mode), (scheduled_days, shipping_mode), (customer_segment),
+                          (category_name, customer_segment), (market, customer_segment)))
+SELECT CAST(CASE gid WHEN 255 THEN 0 WHEN 95 THEN 1 WHEN 159 THEN 2 WHEN 239 THEN 3 WHEN 231 THEN 4
+                     WHEN 111 THEN 5 WHEN 235 THEN 6 WHEN 253 THEN 7 WHEN 252 THEN 8 WHEN 221 THEN 9 END AS INTEGER)
+         AS set_id,
+       month, year, market, shipping_mode, order_region, scheduled_days, customer_segment, category_name,
+       lines, late_lines, loss_lines, total_sales, total_profit, late_lines / lines AS late_rate,
+       loss_lines / lines AS loss_rate
+FROM c
+"""
+
+# Reference SQL (DuckDB): kernel density curves of the three overlays.
+DENSITY_SQL = f"""
+WITH long AS (
+  SELECT 'scheduled_by_late' AS overlay, late_delivery_risk AS cohort, CAST(days_shipment_scheduled AS DOUBLE) AS x,
+         1.2 AS adj FROM order_lines
+  UNION ALL SELECT 'discount_by_late', late_delivery_risk, order_item_discount_rate, 1.0 FROM order_lines
+  UNION ALL SELECT 'discount_by_loss', {_LOSS_SQL}, order_item_discount_rate, 1.0 FROM order_lines),
+v AS (SELECT * FROM long WHERE x IS NOT NULL AND cohort IS NOT NULL),
+s AS (SELECT overlay, cohort, count(x) AS n, min(x) AS lo, max(x) AS hi,
+             max(adj) * stddev_samp(x) * pow(count(x), -0.2) AS h FROM v GROUP BY ALL
+      HAVING count(x) >= 2 AND stddev_samp(x) > 0),
+g AS (SELECT overlay, cohort, n, h, CAST(pt AS INTEGER) AS point,
+             (lo - 3 * h) + ((hi + 3 * h) - (lo - 3 * h)) * pt / 199 AS gx FROM s, range(0, 200) t(pt)),
+c AS (SELECT overlay, cohort, x, count(*) AS k FROM v GROUP BY ALL)
+SELECT g.overlay, CAST(g.cohort AS BIGINT) AS cohort, g.point, g.gx AS x,
+       sum(c.k * exp(-0.5 * ((g.gx - c.x) / g.h) * ((g.gx - c.x) / g.h))) / (g.n * g.h * sqrt(2 * pi()))
+         AS density, g.h AS bandwidth
+FROM g JOIN c ON c.overlay = g.overlay AND c.cohort = g.cohort
+GROUP BY g.overlay, g.cohort, g.point, g.gx, g.n, g.h
+"""

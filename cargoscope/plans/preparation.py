@@ -81,3 +81,49 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five seeded folds keeping the loss class shares."""
     df = order_lines(spark, data_dir).select(KEY, loss().alias("loss"))
     return P.stratified_folds(df, F.col("loss"), [KEY], SEED, 5).select(KEY, "loss", "fold")
+
+
+_CATEGORY_GROUP_SQL = """CASE WHEN category_name IN (
+    SELECT category_name FROM order_lines GROUP BY 1 ORDER BY count(*) DESC, category_name LIMIT 10)
+  THEN category_name ELSE 'Other' END"""
+
+# Reference SQL (DuckDB): level counts and the commonest (reference) level of each design group.
+REFERENCE_LEVELS_SQL = f"""
+WITH b AS (SELECT shipping_mode, market, order_region, customer_segment, payment_type,
+                  {_CATEGORY_GROUP_SQL} AS category_group FROM order_lines),
+long AS (UNPIVOT b ON COLUMNS(*) INTO NAME group_name VALUE level),
+c AS (SELECT group_name, level, count(*) AS lines FROM long GROUP BY ALL)
+SELECT group_name, level, lines,
+       row_number() OVER (PARTITION BY group_name ORDER BY lines DESC, level) = 1 AS is_reference
+FROM c
+"""
+
+# Reference SQL (DuckDB): zero-based codes in label order for the tree probes.
+ORDINAL_CODES_SQL = f"""
+WITH long AS (UNPIVOT (SELECT {", ".join(ORDINAL_COLUMNS)} FROM order_lines) ON COLUMNS(*)
+              INTO NAME column_name VALUE label),
+c AS (SELECT column_name, label, count(*) AS lines FROM long GROUP BY ALL)
+SELECT column_name, label, CAST(row_number() OVER (PARTITION BY column_name ORDER BY label) - 1 AS INTEGER) AS code,
+       lines
+FROM c
+"""
+
+# Reference SQL (DuckDB): mean and population SD of the numeric model features.
+STANDARDIZE_SQL = """
+WITH b AS (SELECT CAST(order_item_product_price AS DOUBLE) AS order_item_product_price,
+                  CAST(order_item_quantity AS DOUBLE) AS order_item_quantity,
+                  CAST(order_item_discount_rate AS DOUBLE) AS order_item_discount_rate,
+                  CAST(sales AS DOUBLE) AS sales,
+                  CAST(month(strptime(order_date_text, '%m/%d/%Y %H:%M')) AS DOUBLE) AS order_month,
+                  CAST(isodow(strptime(order_date_text, '%m/%d/%Y %H:%M')) - 1 AS DOUBLE) AS order_weekday
+           FROM order_lines),
+long AS (UNPIVOT b ON COLUMNS(*) INTO NAME column_name VALUE x)
+SELECT column_name, avg(x) AS mean, stddev_pop(x) AS sd_pop FROM long GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): balanced loss class weights.
+BALANCED_WEIGHTS_SQL = """
+WITH c AS (SELECT CAST(CASE WHEN benefit_per_order < 0 THEN 1 ELSE 0 END AS BIGINT) AS class_value, count(*) AS lines
+           FROM order_lines GROUP BY 1)
+SELECT class_value, lines, (SELECT sum(lines) FROM c) / (2.0 * lines) AS weight FROM c
+"""

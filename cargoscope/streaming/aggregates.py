@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import pyspark.sql.functions as F
 
 from cargoscope.functions.columns import month_label, parse_order_time
-from cargoscope.operators.hypothesis import chi_square_from_cells
+from cargoscope.operators.hypothesis import pearson_flag_table
 
 LATE = "late_delivery_risk"
 PROFIT = "benefit_per_order"
@@ -101,12 +101,9 @@ def kpi_view(spark: SparkSession, result_path: str) -> DataFrame:
 def mode_late_view(spark: SparkSession, result_path: str) -> DataFrame:
     """Late rate per mode and the mode-by-late chi-square and Cramer's V from the maintained sums."""
     s = spark.read.parquet(result_path).cache()
-    cells = []
-    for r in s.select("shipping_mode", "lines", "late_lines").collect():
-        cells += [(r["shipping_mode"], 0, r["lines"] - r["late_lines"]), (r["shipping_mode"], 1, r["late_lines"])]
-    cols_seen = {c for _, c, n in cells if n > 0}
-    cells = [c for c in cells if c[1] in cols_seen]
-    test = chi_square_from_cells(cells) if cells else {"chi_square": None, "df": None, "cramers_v": None}
+    counts = [(r["shipping_mode"], r["lines"], r["late_lines"]) for r in s.collect()]
+    chi2, dfree, v = pearson_flag_table(counts, yates_when_df1=True)
+    test = {"chi_square": chi2, "df": dfree, "cramers_v": v}
     return s.select("shipping_mode", F.col("lines").cast("bigint").alias("lines"),
                     F.col("late_lines").cast("bigint").alias("late_lines"),
                     (F.col("late_lines") / F.col("lines")).alias("late_rate"),
