@@ -181,9 +181,15 @@ def welch(df: DataFrame, flag: Column, value: Column) -> dict:
         aggs += [F.count(xv).alias(f"n{v}"), F.avg(xv).alias(f"m{v}"), F.var_samp(xv).alias(f"v{v}"),
                  adjusted_skewness(xv).alias(f"s{v}")]
     r = df.agg(*aggs).first()
-    n1, n0, m1, m0, v1, v0 = r["n1"], r["n0"], r["m1"], r["m0"], r["v1"], r["v0"]
-    out = {"n1": n1, "mean1": m1, "var1": v1, "skew1": r["s1"], "n0": n0, "mean0": m0, "var0": v0,
-           "skew0": r["s0"], "t": None, "df": None, "p_value": None, "cohens_d": None}
+    out = welch_from_moments(r["n1"], r["m1"], r["v1"], r["n0"], r["m0"], r["v0"])
+    out.update(skew1=r["s1"], skew0=r["s0"])
+    return out
+
+
+def welch_from_moments(n1, m1, v1, n0, m0, v0) -> dict:
+    """Welch t, Satterthwaite df, two-sided p and pooled-SD Cohen's d from two cohorts' moments."""
+    out = {"n1": n1, "mean1": m1, "var1": v1, "skew1": None, "n0": n0, "mean0": m0, "var0": v0,
+           "skew0": None, "t": None, "df": None, "p_value": None, "cohens_d": None}
     if n1 and n0 and n1 > 1 and n0 > 1 and v1 is not None and v0 is not None:
         se2 = v1 / n1 + v0 / n0
         if se2 > 0:
