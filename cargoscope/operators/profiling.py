@@ -198,7 +198,7 @@ def check_dependency(df: DataFrame, expected: DataFrame, key: str, value: str,
     joined = exp.join(per_key, on="_k", how="left")
     observed = F.coalesce(F.col("observed_days"), F.array().cast("array<bigint>"))
     return joined.select(
-        F.col("_k").alias(key), F.col("_ev").cast("bigint").alias("scheduled_days"),
+        F.col("_k").alias(expected_key), F.col("_ev").cast("bigint").alias(expected_value),
         observed.cast("array<bigint>").alias("observed_days"),
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.col("null_days"), F.lit(0)).cast("bigint").alias("null_days"),

@@ -20,19 +20,23 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
+# An empty string is written as "" (quoted) and a null as nothing, so the two stay apart.
+# On read, an unquoted empty field is already null; the null token is set to a control
+# character that never occurs in the export so that a quoted empty field stays "".
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000"}
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write a headed UTF-8 CSV folder (one part file per task)."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder written by :func:`sink_csv` with a declared schema; fail on malformed rows."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+    return (spark.read.options(**READ_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
             .schema(schema).csv(path))
 
 
@@ -49,7 +53,6 @@ def multiset_mismatch(a: DataFrame, b: DataFrame, rel: float = 1e-7, abs_tol: fl
     if na == 0 and nb == 0:
         return 0
     dbl = [f.name for f in a.schema.fields if f.dataType.typeName() in ("double", "float")]
-    exact = [f"`{c}`" for c in a.columns if c not in dbl]
     left = only_a.withColumn("_ia", F.monotonically_increasing_id())
     right = only_b.select(*[F.col(f"`{c}`").alias(f"_r_{c}") for c in b.columns])
     cond = [F.col(f"`{c}`").eqNullSafe(F.col(f"`_r_{c}`")) for c in a.columns if c not in dbl]
@@ -57,7 +60,6 @@ def multiset_mismatch(a: DataFrame, b: DataFrame, rel: float = 1e-7, abs_tol: fl
         x, y = F.col(f"`{c}`"), F.col(f"`_r_{c}`")
         close = (F.abs(x - y) <= F.greatest(F.lit(abs_tol), F.lit(rel) * F.greatest(F.abs(x), F.abs(y))))
         cond.append((x.isNull() & y.isNull()) | close)
-    del exact
     joined = left.join(right, on=cond if cond else None, how="inner")
     matched = joined.select("_ia").distinct().count()
     return int(na - matched) + int(nb - min(nb, matched))
