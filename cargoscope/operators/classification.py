@@ -1,8 +1,9 @@
 """Binary classifiers and their evaluation.
 
-Fits use MLlib (L-BFGS logistic regression, IRLS generalised linear models and
-gradient-boosted trees), so the data stays distributed and only coefficients
-return to the driver.  Evaluation reduces scored rows to counts per distinct
+Logistic fits use Newton's method on distributed sufficient statistics: each
+step is one pass in which every task sums the gradient and Hessian of its rows
+(a (p + 1) x (p + 1) matrix), so a fit costs a handful of passes and only the
+small matrix returns to the driver.  Boosted trees use MLlib.  Evaluation reduces scored rows to counts per distinct
 score and takes cumulative sums along the score order with the bucketed running
 totals of :mod:`cargoscope.operators.ordering`; no task sees all scores.
 """
@@ -13,10 +14,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+import numpy as np
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 import pyspark.sql.functions as F
 
@@ -47,48 +49,146 @@ class LogisticFit:
         return 1.0 / (1.0 + F.exp(-z))
 
 
-def fit_logistic(df: DataFrame, terms: Sequence[str], label: str, c: float = 1.0,
-                 weight_col: str | None = None, max_iter: int = 1000, tol: float = 1e-10) -> LogisticFit:
-    """L2-penalised logistic regression minimising 0.5 |b|^2 + C sum w_i logloss_i (intercept free).
+def _newton_pass(df: DataFrame, terms: Sequence[str], label: str, weight_col: str | None,
+                 coef: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, float, float]:
+    """One distributed pass: weighted log-loss, its gradient and Hessian at ``coef``.
+
+    ``coef`` holds the intercept first.  Each task sums over its Arrow batches with
+    NumPy and emits long (i, j, value) rows; a grouped sum merges them.
+    """
+    k = len(terms) + 1
+    b = coef.copy()
+    cols = list(terms)
+
+    def partial(batches):
+        import pandas as pd
+        hess = np.zeros((k, k))
+        grad = np.zeros(k)
+        loss = wsum = wy = 0.0
+        for pdf in batches:
+            x = np.column_stack([np.ones(len(pdf)), pdf[cols].to_numpy(dtype=np.float64)])
+            y = pdf["_y"].to_numpy(dtype=np.float64)
+            w = pdf["_w"].to_numpy(dtype=np.float64)
+            z = x @ b
+            p = 1.0 / (1.0 + np.exp(-z))
+            loss += float(np.sum(w * (np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0.0) - y * z)))
+            grad += x.T @ (w * (p - y))
+            hess += (x * (w * p * (1.0 - p))[:, None]).T @ x
+            wsum += float(w.sum())
+            wy += float((w * y).sum())
+        ii, jj = np.triu_indices(k)
+        yield pd.DataFrame({"i": np.concatenate([ii, np.arange(k), [-1, -2, -3]]).astype("int32"),
+                            "j": np.concatenate([jj, np.full(k, -1), [-1, -2, -3]]).astype("int32"),
+                            "v": np.concatenate([hess[ii, jj], grad, [loss, wsum, wy]])})
+
+    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    data = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in cols],
+                     F.col(label).cast("double").alias("_y"), w.alias("_w"))
+    rows = data.mapInPandas(partial, "i int, j int, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
+    hess, grad = np.zeros((k, k)), np.zeros(k)
+    loss = wsum = wy = 0.0
+    for r in rows:
+        i, j, v = r["i"], r["j"], r["v"]
+        if i >= 0 and j >= 0:
+            hess[i, j] = hess[j, i] = v
+        elif i >= 0:
+            grad[i] = v
+        elif i == -1:
+            loss = v
+        elif i == -2:
+            wsum = v
+        else:
+            wy = v
+    return loss, grad, hess, wsum, wy
+
 
-    MLlib minimises (1 / sum w) sum w_i logloss_i + (lambda / 2) |b|^2, so
-    lambda = 1 / (C sum w) gives the same minimum.
+@dataclass
+class NewtonResult:
+    coef: np.ndarray
+    hessian: np.ndarray
+    loss: float
+    weight_sum: float
+    weighted_positives: float
+    iterations: int
+
+
+def newton_logistic(df: DataFrame, terms: Sequence[str], label: str, c: float | None = 1.0,
+                    weight_col: str | None = None, max_iter: int = 100, tol: float = 1e-10) -> NewtonResult:
+    """Minimise 0.5 |b|^2 + C sum w_i logloss_i (intercept unpenalised; C = None for no penalty).
+
+    Newton's method with step halving: each step costs one pass over the rows and
+    returns a (p + 1) x (p + 1) Hessian, so a fit takes a handful of passes however
+    many rows there are.  Raises when the unpenalised maximum does not exist.
     """
-    wsum = df.agg((F.sum(weight_col) if weight_col else F.count(F.lit(1))).alias("w")).first()["w"]
-    lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=1.0 / (c * float(wsum)),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter,
-                            tol=tol, family="binomial")
-    if weight_col:
-        lr = lr.setWeightCol(weight_col)
-    model = lr.fit(assemble(df, terms))
-    return LogisticFit(list(terms), [float(v) for v in model.coefficients.toArray()], float(model.intercept))
+    k = len(terms) + 1
+    pen = np.ones(k)
+    pen[0] = 0.0
+    scale = 1.0 if c is None else float(c)
+    if c is None:
+        pen[:] = 0.0
+
+    def objective(loss, b):
+        return scale * loss + 0.5 * float(np.sum(pen * b * b))
+
+    b = np.zeros(k)
+    loss, grad, hess, wsum, wy = _newton_pass(df, terms, label, weight_col, b)
+    obj = objective(loss, b)
+    for it in range(1, max_iter + 1):
+        g = scale * grad + pen * b
+        h = scale * hess + np.diag(pen)
+        try:
+            step = np.linalg.solve(h, g)
+        except np.linalg.LinAlgError:
+            step = np.linalg.lstsq(h, g, rcond=None)[0]
+        t = 1.0
+        while True:
+            nb = b - t * step
+            nloss, ngrad, nhess, _, _ = _newton_pass(df, terms, label, weight_col, nb)
+            nobj = objective(nloss, nb)
+            if nobj <= obj + 1e-12 * max(1.0, abs(obj)) or t < 1e-6:
+                break
+            t /= 2.0
+        converged = np.max(np.abs(nb - b)) < tol * max(1.0, np.max(np.abs(nb))) or abs(obj - nobj) < 1e-15 * max(1.0, abs(obj))
+        b, loss, grad, hess, obj = nb, nloss, ngrad, nhess, nobj
+        if c is None and np.max(np.abs(b)) > 1e4:
+            raise ArithmeticError("the maximum-likelihood estimate does not exist (separated classes)")
+        if converged:
+            return NewtonResult(b, scale * hess + np.diag(pen), loss, wsum, wy, it)
+    if c is None:
+        raise ArithmeticError("the maximum-likelihood fit did not converge")
+    return NewtonResult(b, scale * hess + np.diag(pen), loss, wsum, wy, max_iter)
+
+
+def fit_logistic(df: DataFrame, terms: Sequence[str], label: str, c: float = 1.0,
+                 weight_col: str | None = None, max_iter: int = 100, tol: float = 1e-10) -> LogisticFit:
+    """L2-penalised logistic regression minimising 0.5 |b|^2 + C sum w_i logloss_i (intercept free)."""
+    res = newton_logistic(df, terms, label, c, weight_col, max_iter, tol)
+    return LogisticFit(list(terms), [float(v) for v in res.coef[1:]], float(res.coef[0]))
 
 
 def logit_inference(df: DataFrame, terms: Sequence[str], label: str) -> dict:
-    """Unpenalised maximum-likelihood logistic fit with Wald inference (IRLS).
+    """Unpenalised maximum-likelihood logistic fit with Wald inference from the inverse Hessian.
 
-    Returns per-term rows and the model and null log-likelihoods.
+    Returns per-term rows and the model and null (intercept-only) log-likelihoods.
     """
-    glr = GeneralizedLinearRegression(featuresCol=FEATURES, labelCol=label, family="binomial", link="logit",
-                                      maxIter=100, tol=1e-10, regParam=0.0, fitIntercept=True)
-    model = glr.fit(assemble(df, terms))
-    s = model.summary
-    se = list(s.coefficientStandardErrors)
-    coefs = [float(v) for v in model.coefficients.toArray()]
-    names = list(terms) + ["const"]
-    values = coefs + [float(model.intercept)]
-    ll = -s.deviance / 2.0
-    null_ll = -s.nullDeviance / 2.0
+    res = newton_logistic(df, terms, label, None)
+    cov = np.linalg.inv(res.hessian)
+    se = np.sqrt(np.clip(np.diag(cov), 0, None))
+    ll = -res.loss
+    n, pos = res.weight_sum, res.weighted_positives
+    ybar = pos / n
+    null_ll = n * (ybar * math.log(ybar) + (1 - ybar) * math.log(1 - ybar)) if 0 < ybar < 1 else 0.0
+    names = ["const", *terms]
     rows = []
-    for name, b, e in zip(names, values, se):
+    for name, b, e in zip(names, res.coef, se):
+        b, e = float(b), float(e)
         z = b / e if e > 0 else None
-        rows.append({"term": name, "coef": b, "std_err": float(e),
-                     "odds_ratio": math.exp(b), "ci_low": math.exp(b - Z_975 * e), "ci_high": math.exp(b + Z_975 * e),
+        rows.append({"term": name, "coef": b, "std_err": e, "odds_ratio": math.exp(b),
+                     "ci_low": math.exp(b - Z_975 * e), "ci_high": math.exp(b + Z_975 * e),
                      "p_value": normal_two_sided(z) if z is not None else None})
     lr_stat = 2 * (ll - null_ll)
     return {"rows": rows, "log_likelihood": ll, "null_log_likelihood": null_ll,
-            "mcfadden_r2": 1 - ll / null_ll if null_ll else None,
-            "lr_p": chi2_sf(lr_stat, len(terms))}
+            "mcfadden_r2": 1 - ll / null_ll if null_ll else None, "lr_p": chi2_sf(lr_stat, len(terms))}
 
 
 def threshold_metrics(scored: DataFrame, label: str, score: str, threshold: float) -> DataFrame:

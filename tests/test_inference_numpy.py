@@ -123,7 +123,7 @@ def test_penalised_logistic_matches_newton(spark, sf001, raw):
     b, _ = newton_logistic(x, raw["loss"].to_numpy(float), l2=1.0)
     got = {r["term"]: r["coef"] for r in L.penalised_logistic(spark, sf001).collect()}
     for i, t in enumerate(names):
-        assert got[t] == pytest.approx(b[i], abs=2e-4)
+        assert got[t] == pytest.approx(b[i], rel=1e-6, abs=1e-8)
 
 
 def test_logit_inference_matches_newton(spark, sf001, raw):
