@@ -5,65 +5,242 @@ x_nn one of its k nearest minority neighbours (Euclidean, all features including
 indicators) drawn uniformly, and u uniform on [0, 1).  Draws come from seeded
 hashes of the draw number, so the result does not depend on partitioning.
 
-Neighbour search is exact.  Each task takes a slice of the minority rows as
-queries and scans the minority feature matrix, shared as a broadcast variable
-after its size has been checked, in blocks with NumPy, keeping only the k best
-per query row.  No pair table is ever materialised.
+Neighbour search is exact and distributed (a pivot-partitioned k-nearest-neighbour
+self-join):
+
+1. Identical feature vectors collapse to one distinct vector with its multiplicity
+   and its k + 1 smallest row ranks, so a hot vector holding a large share of the
+   rows costs one row downstream.
+2. A bounded, seeded sample of distinct vectors serves as pivots; every vector joins
+   the partition of its nearest pivot.
+3. Within each partition, every vector finds its nearest neighbours among the
+   partition's members, giving an upper bound on its k-th neighbour distance.
+4. A vector is sent to another partition only when the triangle inequality (pivot
+   distance minus the partition radius, and the half-way plane between pivots) says
+   that partition may hold a closer point; there it meets the members again.
+5. The best candidates per vector are merged and expanded back to rows.
+
+Every distance is the sum of squared feature differences taken in column order, so
+the same pair gets the same value in every task and ties break by smaller rank.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 import pyspark.sql.functions as F
 
 from cargoscope.operators.design import seeded_uniform
 from cargoscope.operators.ordering import seeded_rank
+from cargoscope.session import persist_reliably
+
+# Distinct vectors wanted per pivot partition, and the most pivots held in the driver
+# and shared with tasks (the pivot matrix is at most MAX_PIVOTS x features doubles).
+VECTORS_PER_PARTITION = 2000
+MAX_PIVOTS = 8192
+# Queries handed to one task against one partition's members.
+QUERIES_PER_TASK = 4000
+# Relative slack on the routing bound, so rounding never drops a candidate partition.
+ROUTE_SLACK = 1e-9
+
+_CAND = "q long, u long, d double, theta double"
+
+
+def _sq_distances(q: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances, summed feature by feature in column order (identical in every task)."""
+    out = np.zeros((len(q), len(b)))
+    tmp = np.empty_like(out)
+    bt = np.ascontiguousarray(b.T)
+    for j in range(q.shape[1]):
+        np.subtract(q[:, j, None], bt[j][None, :], out=tmp)
+        np.multiply(tmp, tmp, out=tmp)
+        out += tmp
+    return out
 
-# Largest minority matrix (rows x features) shared with every task for the exact search.
-MAX_SHARED_CELLS = 50_000_000
 
+def _nearest_vectors(qx: np.ndarray, qv: np.ndarray, bx: np.ndarray, bv: np.ndarray, kk: int,
+                     cells: int = 131072):
+    """Per query: the kk nearest member vectors other than itself, ordered by (distance, id)."""
+    block = max(1, cells // max(1, len(bx)))
+    for s in range(0, len(qx), block):
+        d = _sq_distances(qx[s:s + block], bx)
+        d[qv[s:s + block][:, None] == bv[None, :]] = np.inf
+        n = len(d)
+        kth = np.partition(d, kk - 1, axis=1)[:, kk - 1] if d.shape[1] > kk else np.full(n, np.inf)
+        r, c = np.nonzero((d <= kth[:, None]) & np.isfinite(d))
+        order = np.lexsort((bv[c], d[r, c], r))
+        r, c = r[order], c[order]
+        pos = np.arange(len(r)) - np.searchsorted(r, r)
+        keep = pos < kk
+        dd = np.full((n, kk), np.inf)
+        uu = np.full((n, kk), -1, dtype=np.int64)
+        dd[r[keep], pos[keep]] = d[r[keep], c[keep]]
+        uu[r[keep], pos[keep]] = bv[c[keep]]
+        yield s, dd, uu
 
-def nearest_neighbours(minority: DataFrame, features: Sequence[str], k: int, rank_col: str = "_rank",
-                       block: int = 4096) -> DataFrame:
-    """(rank, neighbour ranks) of the k nearest other minority rows; ties by smaller rank."""
-    spark = minority.sparkSession
+
+def _slack(theta: np.ndarray) -> np.ndarray:
+    return theta * (1 + ROUTE_SLACK) + ROUTE_SLACK
+
+
+def _emit(qv, dd, uu, theta=None):
+    import pandas as pd
+    keep = np.isfinite(dd)
+    rows = {"q": np.repeat(qv, dd.shape[1])[keep.ravel()], "u": uu[keep], "d": dd[keep],
+            "theta": np.full(int(keep.sum()), np.nan)}
+    out = pd.DataFrame(rows)
+    if theta is not None:
+        out = pd.concat([out, pd.DataFrame({"q": qv, "u": np.full(len(qv), -1), "d": np.full(len(qv), np.nan),
+                                            "theta": theta})])
+    return out.astype({"q": "int64", "u": "int64"})
+
+
+def _remote(xs: list[str], kk: int):
+    """Nearest members of one partition for the vectors routed to it."""
+    def remote(qdf, bdf):
+        import pandas as pd
+        if qdf.empty or bdf.empty:
+            return pd.DataFrame({"q": [], "u": [], "d": [], "theta": []}).astype({"q": "int64", "u": "int64"})
+        qv, bv = qdf["_v"].to_numpy(), bdf["_v"].to_numpy()
+        qx, bx = qdf[xs].to_numpy(dtype=np.float64), bdf[xs].to_numpy(dtype=np.float64)
+        bound = qdf["theta"].to_numpy()
+        parts = []
+        for s, dd, uu in _nearest_vectors(qx, qv, bx, bv, kk):
+            dd = np.where(dd <= _slack(bound[s:s + len(dd)])[:, None], dd, np.inf)
+            parts.append(_emit(qv[s:s + len(dd)], dd, uu))
+        return pd.concat(parts)
+    return remote
+
+
+def nearest_neighbours(points: DataFrame, features: Sequence[str], k: int, rank_col: str = "_rank",
+                       seed: int = 0) -> DataFrame:
+    """(rank, k nearest other rows' ranks) for rows ranked 1..m; order by (squared distance, rank)."""
     feats = list(features)
-    m = minority.count()
-    if m * len(feats) > MAX_SHARED_CELLS:
-        raise MemoryError(
-            f"minority matrix of {m} x {len(feats)} exceeds the shared-matrix bound for exact neighbour search")
-    mat = np.zeros((m, len(feats)))
-    for r in minority.select(rank_col, *[F.col(f"`{c}`") for c in feats]).toLocalIterator():
-        mat[r[0] - 1] = r[1:]
-    shared = spark.sparkContext.broadcast(mat)
+    p = len(feats)
+    xs = [f"_x{i}" for i in range(p)]
+    pts = points.select(F.col(rank_col).cast("long").alias("_r"),
+                        *[F.col(f"`{c}`").cast("double").alias(x) for c, x in zip(feats, xs)])
+    m = pts.count()
     kk = min(k, m - 1)
+    if kk <= 0:
+        return pts.select(F.col("_r").alias(rank_col), F.array().cast("array<long>").alias("_nn"))
+
+    # 1. distinct vectors: id = smallest rank, multiplicity, k + 1 smallest ranks
+    first = (pts.withColumn("_i", F.row_number().over(Window.partitionBy(*xs).orderBy("_r")))
+             .where(F.col("_i") <= kk + 1)
+             .groupBy(*xs).agg(F.min("_r").alias("_v"), F.sort_array(F.collect_list("_r")).alias("_ranks")))
+    mult = pts.groupBy(*xs).agg(F.min("_r").alias("_v"), F.count(F.lit(1)).alias("_cnt"))
+    vec = persist_reliably(first.join(mult.select("_v", "_cnt"), on="_v"))
+    n_d = vec.count()
+
+    # 2. pivots (bounded) and partition of every vector
+    n_piv = max(1, min(MAX_PIVOTS, math.ceil(n_d / VECTORS_PER_PARTITION)))
+    piv = np.array([list(r) for r in vec.orderBy(F.xxhash64(F.lit(f"smote-pivot:{seed}"), "_v"), "_v")
+                    .limit(n_piv).select(*xs).collect()], dtype=np.float64).reshape(-1, p)
+    sc = points.sparkSession.sparkContext
+    shared_piv = sc.broadcast(piv)
+
+    def assign(batches):
+        pv = shared_piv.value
+        for pdf in batches:
+            d = np.sqrt(_sq_distances(pdf[xs].to_numpy(dtype=np.float64), pv))
+            part = np.argmin(d, axis=1)
+            pdf["_part"] = part.astype("int32")
+            pdf["_dp"] = d[np.arange(len(pdf)), part]
+            yield pdf
 
-    def search(batches):
+    members = persist_reliably(vec.select("_v", "_cnt", *xs).mapInPandas(
+        assign, "_v long, _cnt long, " + ", ".join(f"{x} double" for x in xs) + ", _part int, _dp double"))
+    radius = np.zeros(len(piv))
+    for r in members.groupBy("_part").agg(F.max("_dp").alias("r")).collect():
+        radius[r["_part"]] = r["r"]
+    shared_radius = sc.broadcast(radius)
+
+    # 3. neighbours within the own partition and the k-th neighbour bound theta
+    def local(pdf):
+        x = pdf[xs].to_numpy(dtype=np.float64)
+        v = pdf["_v"].to_numpy()
+        cnt = dict(zip(v.tolist(), pdf["_cnt"].to_numpy().tolist()))
+        parts = []
+        thetas = np.full(len(v), np.inf)
+        for s, dd, uu in _nearest_vectors(x, v, x, v, kk):
+            for i in range(len(dd)):
+                need = kk - (cnt[int(v[s + i])] - 1)
+                if need <= 0:
+                    thetas[s + i] = 0.0
+                    continue
+                for dist, u in zip(dd[i], uu[i]):
+                    if not np.isfinite(dist):
+                        break
+                    need -= cnt[int(u)]
+                    if need <= 0:
+                        thetas[s + i] = dist
+                        break
+            dd = np.where(dd <= _slack(thetas[s:s + len(dd)])[:, None], dd, np.inf)
+            parts.append(_emit(v[s:s + len(dd)], dd, uu))
         import pandas as pd
-        data = shared.value
-        norms = np.einsum("ij,ij->i", data, data)
+        parts.append(_emit(v, np.empty((len(v), 0)), np.empty((len(v), 0), dtype=np.int64), thetas))
+        return pd.concat(parts)
+
+    # Explicit partition counts keep adaptive execution from merging these compute-heavy groups.
+    local_cand = persist_reliably(members.repartition(len(piv), "_part").groupBy("_part").applyInPandas(local, _CAND))
+    theta = local_cand.where(F.col("u") == -1).select(F.col("q").alias("_v"), "theta")
+
+    # 4. send each vector to the other partitions that may hold a closer point
+    def route(batches):
+        pv, rad = shared_piv.value, shared_radius.value
         for pdf in batches:
-            ranks = pdf[rank_col].to_numpy()
-            q = data[ranks - 1]
-            qn = np.einsum("ij,ij->i", q, q)
-            best_d = np.full((len(q), kk), np.inf)
-            best_i = np.zeros((len(q), kk), dtype=np.int64)
-            for start in range(0, len(data), block):
-                blk = data[start:start + block]
-                d = qn[:, None] + norms[None, start:start + block] - 2.0 * q @ blk.T
-                idx = np.arange(start, start + len(blk))
-                d[ranks[:, None] - 1 == idx[None, :]] = np.inf
-                cand_d = np.concatenate([best_d, d], axis=1)
-                cand_i = np.concatenate([best_i, np.broadcast_to(idx, d.shape)], axis=1)
-                order = np.lexsort((cand_i, cand_d), axis=1)[:, :kk]
-                best_d = np.take_along_axis(cand_d, order, axis=1)
-                best_i = np.take_along_axis(cand_i, order, axis=1)
-            yield pd.DataFrame({rank_col: ranks, "_nn": list(best_i + 1)})
-
-    return minority.select(rank_col).mapInPandas(search, f"{rank_col} long, _nn array<long>")
+            x = pdf[xs].to_numpy(dtype=np.float64)
+            d = np.sqrt(_sq_distances(x, pv))
+            own = pdf["_part"].to_numpy()
+            d_own = d[np.arange(len(x)), own]
+            lb = np.maximum(np.maximum(d - rad[None, :], (d - d_own[:, None]) / 2.0), 0.0)
+            bound = np.sqrt(pdf["theta"].to_numpy())
+            ok = lb <= _slack(bound)[:, None]
+            ok[np.arange(len(x)), own] = False
+            qi, pj = np.nonzero(ok)
+            out = pdf.iloc[qi][["_v", *xs, "theta"]].copy()
+            out["_part"] = pj.astype("int32")
+            yield out
+
+    routed = persist_reliably(members.join(theta, on="_v").mapInPandas(
+        route, "_v long, " + ", ".join(f"{x} double" for x in xs) + ", theta double, _part int"))
+    chunks = {r["_part"]: math.ceil(r["n"] / QUERIES_PER_TASK)
+              for r in routed.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if chunks:
+        chunk_of = F.create_map(*[F.lit(x) for kv in sorted(chunks.items()) for x in kv])[F.col("_part")]
+        queries = routed.withColumn("_chunk", F.pmod(F.xxhash64("_v"), chunk_of).cast("int"))
+        targets = (members.where(F.col("_part").isin(sorted(chunks)))
+                   .withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunk_of - 1))))
+        n_groups = sum(chunks.values())
+        remote_cand = (queries.repartition(n_groups, "_part", "_chunk").groupBy("_part", "_chunk")
+                       .cogroup(targets.select("_part", "_chunk", "_v", *xs)
+                                .repartition(n_groups, "_part", "_chunk").groupBy("_part", "_chunk"))
+                       .applyInPandas(_remote(xs, kk), _CAND))
+    else:
+        remote_cand = points.sparkSession.createDataFrame([], _CAND)
+
+    # 5. best kk vectors per query vector, then rows ordered by (distance, rank)
+    cand = local_cand.where(F.col("u") >= 0).unionByName(remote_cand)
+    best = (cand.groupBy("q").agg(F.slice(F.array_sort(F.collect_list(F.struct("d", "u"))), 1, kk).alias("_b"))
+            .select("q", F.inline("_b")))
+    ranks = vec.select("_v", "_ranks")
+    near_rows = (best.join(ranks.withColumnRenamed("_v", "u"), on="u")
+                 .select("q", F.explode(F.transform("_ranks", lambda r: F.struct(F.col("d").alias("d"),
+                                                                                 r.alias("r")))).alias("c")))
+    own_rows = ranks.select(F.col("_v").alias("q"),
+                            F.explode(F.transform("_ranks", lambda r: F.struct(F.lit(0.0).alias("d"),
+                                                                               r.alias("r")))).alias("c"))
+    per_vec = near_rows.unionByName(own_rows).groupBy("q").agg(F.collect_list("c").alias("_c"))
+    row_vec = pts.join(vec.select("_v", *xs), on=xs).select("_r", F.col("_v").alias("q"))
+    nn = row_vec.join(per_vec, on="q").select(
+        F.col("_r").alias(rank_col),
+        F.transform(F.slice(F.array_sort(F.filter("_c", lambda c: c["r"] != F.col("_r"))), 1, kk),
+                    lambda c: c["r"]).alias("_nn"))
+    return nn
 
 
 def smote(train: DataFrame, features: Sequence[str], label: str, key_cols: Sequence[str], seed: int,
@@ -84,7 +261,7 @@ def smote(train: DataFrame, features: Sequence[str], label: str, key_cols: Seque
         return base
     ranked = seeded_rank(train.where(F.col(label) == minority), key_cols, seed, salt="smote-rank")
     ranked = ranked.select("_rank", *[F.col(f"`{c}`") for c in feats]).cache()
-    nn = nearest_neighbours(ranked, feats, k)
+    nn = nearest_neighbours(ranked, feats, k, seed=seed)
     kk = min(k, m - 1)
     spark = train.sparkSession
     draws = spark.range(deficit).select(

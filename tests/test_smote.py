@@ -37,3 +37,42 @@ def test_smote_balances_and_interpolates(spark):
     assert synth.where((F.col("a") < bounds[0]) | (F.col("a") > bounds[1])).count() == 0
     again = smote(df.repartition(4), ["a", "b", "c"], "y", ["key"], 42, 5).where("synthetic")
     assert synth.exceptAll(again).count() == 0
+
+
+def _brute(pts, k):
+    out = {}
+    for rank, x in pts.items():
+        d = []
+        for o, y in pts.items():
+            if o != rank:
+                acc = 0.0
+                for a, b in zip(x, y):
+                    acc += (a - b) * (a - b)
+                d.append((acc, o))
+        out[rank] = [o for _, o in sorted(d)[:k]]
+    return out
+
+
+def test_neighbours_exact_across_partitions_with_hot_duplicates(spark, monkeypatch):
+    import cargoscope.operators.smote as S
+    monkeypatch.setattr(S, "VECTORS_PER_PARTITION", 15)
+    monkeypatch.setattr(S, "QUERIES_PER_TASK", 10)
+    rng = np.random.default_rng(3)
+    rows = []
+    for r in range(1, 241):
+        if r % 3 == 0:  # a hot vector holding a third of the rows
+            rows.append((r, 0.5, 1.0, 0.0))
+        else:  # coarse values, so distances tie often
+            rows.append((r, float(rng.integers(0, 6)) / 2, float(rng.integers(0, 4)), float(rng.integers(0, 2))))
+    df = spark.createDataFrame(rows, "_rank long, a double, b double, c double").repartition(5)
+    got = {r["_rank"]: list(r["_nn"]) for r in S.nearest_neighbours(df, ["a", "b", "c"], 5).collect()}
+    exp = _brute({r[0]: r[1:] for r in rows}, 5)
+    assert got == exp
+
+
+def test_neighbours_of_tiny_sets(spark):
+    df = spark.createDataFrame([(1, 0.0), (2, 3.0)], "_rank long, a double")
+    got = {r["_rank"]: list(r["_nn"]) for r in nearest_neighbours(df, ["a"], 5).collect()}
+    assert got == {1: [2], 2: [1]}
+    one = spark.createDataFrame([(1, 0.0)], "_rank long, a double")
+    assert [list(r["_nn"]) for r in nearest_neighbours(one, ["a"], 5).collect()] == [[]]
