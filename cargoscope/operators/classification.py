@@ -252,6 +252,36 @@ def average_precision(scored: DataFrame, label: str, score: str) -> float | None
     return precision_recall(scored, label, score).select("average_precision").first()[0]
 
 
+def binary_summary(scored: DataFrame, label: str, score: str, threshold: float) -> dict:
+    """Confusion counts and rates at ``threshold`` with ROC AUC and average precision, from one
+    table of counts per distinct score (score >= threshold is positive).
+
+    AUC is the trapezoid area, sum of neg * (cum_pos - pos / 2) over P * N; AP is the
+    step-wise sum of (pos / P) * precision at each distinct score.
+    """
+    counts = scored.groupBy(F.col(score).cast("double").alias("s")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")).cache()
+    cum = running_totals(counts, "s", ["pos", "neg"], descending=True)
+    flagged = F.col("s") >= F.lit(float(threshold))
+    r = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("area"),
+                F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("ap"),
+                F.sum(F.when(flagged, F.col("pos")).otherwise(0)).alias("tp"),
+                F.sum(F.when(flagged, F.col("neg")).otherwise(0)).alias("fp")).first()
+    counts.unpersist()
+    p, n = int(r["P"] or 0), int(r["N"] or 0)
+    tp, fp = int(r["tp"] or 0), int(r["fp"] or 0)
+    fn, tn = p - tp, n - fp
+
+    def div(a, b):
+        return a / b if b else 0.0
+
+    prec, rec = div(tp, tp + fp), div(tp, tp + fn)
+    return {"tn": tn, "fp": fp, "fn": fn, "tp": tp, "accuracy": div(tp + tn, p + n), "precision": prec,
+            "recall": rec, "f1": div(2 * prec * rec, prec + rec),
+            "roc_auc": r["area"] / (p * n) if p and n else None, "pr_auc": r["ap"] / p if p else None}
+
+
 def choose_thresholds(scored: DataFrame, label: str, score: str, min_recall: float = 0.5) -> list[tuple]:
     """The lowest F1-maximising threshold and the largest threshold keeping recall >= min_recall.
 

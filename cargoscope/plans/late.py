@@ -36,6 +36,7 @@ class LateModel:
     """Guards, split, design, fit and scores of the late-delivery model."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
         df = order_lines(spark, data_dir)
         guard_features("late", RAW_FEATURES)
         Q.require_complete(df, RAW_FEATURES + [LATE])
@@ -70,10 +71,12 @@ class LateModel:
         return [(t, b, math.exp(b), i + 1) for i, (t, b) in enumerate(rows)]
 
     def metrics(self) -> DataFrame:
-        test = self.test_scores()
-        cm = K.threshold_metrics(test, "late_actual", "late_probability", THRESHOLD)
-        auc = K.roc_auc(test, "late_actual", "late_probability")
-        return cm.withColumn("roc_auc", F.lit(auc).cast("double"))
+        m = K.binary_summary(self.test_scores(), "late_actual", "late_probability", THRESHOLD)
+        row = (float(THRESHOLD), *[m[c] for c in ("tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
+                                                   "roc_auc")])
+        return result_frame(self.spark, [row], "threshold double, tn bigint, fp bigint, fn bigint, tp bigint, "
+                                               "accuracy double, precision double, recall double, f1 double, "
+                                               "roc_auc double")
 
 
 ODDS_SCHEMA = "feature string, coefficient double, odds_ratio double, rank int"

@@ -128,10 +128,9 @@ def _metrics_row(model: str, scored: DataFrame, threshold: float | None) -> tupl
         pos = cm["fn"] + cm["tp"]
         return (model, None, "test", cm["accuracy"], 0.0, 0.0, 0.0, 0.5, pos / n_test if n_test else None,
                 cm["tn"], cm["fp"], cm["fn"], cm["tp"])
-    cm = K.threshold_metrics(scored, LABEL, "_p", threshold).first()
-    return (model, float(threshold), "test", cm["accuracy"], cm["precision"], cm["recall"], cm["f1"],
-            K.roc_auc(scored, LABEL, "_p"), K.average_precision(scored, LABEL, "_p"),
-            cm["tn"], cm["fp"], cm["fn"], cm["tp"])
+    m = K.binary_summary(scored, LABEL, "_p", threshold)
+    return (model, float(threshold), "test", *[m[c] for c in ("accuracy", "precision", "recall", "f1", "roc_auc",
+                                                             "pr_auc", "tn", "fp", "fn", "tp")])
 
 
 def constant_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,18 @@ def test_running_totals_descending(spark):
     df = spark.createDataFrame([(float(i), 1) for i in range(1000)], "s double, c int")
     out = {r["s"]: r["cum_c"] for r in running_totals(df, "s", ["c"], descending=True, cut_points=16).collect()}
     assert out[999.0] == 1 and out[0.0] == 1000 and out[500.0] == 500
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.45, 0.5, 1.1])
+def test_binary_summary_matches_separate_metrics(scored, threshold):
+    df, y, s = scored
+    m = K.binary_summary(df, "label", "score", threshold)
+    pred = s >= threshold
+    tp, fp = int((pred & (y == 1)).sum()), int((pred & (y == 0)).sum())
+    fn, tn = int((~pred & (y == 1)).sum()), int((~pred & (y == 0)).sum())
+    assert (m["tp"], m["fp"], m["fn"], m["tn"]) == (tp, fp, fn, tn)
+    cm = K.threshold_metrics(df, "label", "score", threshold).first()
+    for c in ("accuracy", "precision", "recall", "f1"):
+        assert m[c] == pytest.approx(cm[c], rel=1e-12, abs=1e-15)
+    assert m["roc_auc"] == pytest.approx(K.roc_auc(df, "label", "score"), rel=1e-12)
+    assert m["pr_auc"] == pytest.approx(K.average_precision(df, "label", "score"), rel=1e-12)
