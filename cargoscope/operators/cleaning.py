@@ -66,22 +66,47 @@ def find_twin_columns(df: DataFrame, candidates: Sequence[str], protected: Seque
                       tol: float = 1e-9) -> list[TwinPair]:
     """Identical numeric column pairs and which twin to drop.
 
-    All pair comparisons run in one aggregate.  Then, in column order, each earlier
-    column not already chosen is compared with every later column not yet chosen.
-    The later twin is dropped, or the earlier one if the later is protected, or
-    neither if both are.
+    Two passes.  The first takes per-column fingerprints (null count, minimum,
+    maximum and mean); two columns can only agree within ``tol`` on every row when
+    their fingerprints agree, so only those pairs are compared row by row in the
+    second pass.  Then, in column order, each earlier column not already chosen is
+    compared with every later column not yet chosen.  The later twin is dropped, or
+    the earlier one if the later is protected, or neither if both are.
     """
     cands = list(candidates)
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(cands) for b in cands[i + 1:]]
-    for k, (a, b) in enumerate(pairs):
-        x, y = q(a).cast("double"), q(b).cast("double")
-        differs = (x.isNull() != y.isNull()) | (x.isNotNull() & y.isNotNull() & (F.abs(x - y) > tol))
-        aggs += [F.count_if(differs).alias(f"d{k}"), F.coalesce(F.max(F.abs(x - y)), F.lit(0.0)).alias(f"m{k}")]
-    stats = df.agg(*aggs).first() if aggs else None
+
+    def ref(c: str) -> str:
+        return "CAST(`" + c.replace("`", "``") + "` AS DOUBLE)"
+
+    prints = {}
+    if len(cands) > 1:
+        aggs = []
+        for k, c in enumerate(cands):
+            aggs += [f"count_if({ref(c)} IS NULL) AS n{k}", f"min({ref(c)}) AS lo{k}",
+                     f"max({ref(c)}) AS hi{k}", f"avg({ref(c)}) AS mu{k}"]
+        row = df.agg(*[F.expr(a) for a in aggs]).first()
+        prints = {c: (row[f"n{k}"], row[f"lo{k}"], row[f"hi{k}"], row[f"mu{k}"]) for k, c in enumerate(cands)}
+
+    def may_match(a: str, b: str) -> bool:
+        (na, *va), (nb, *vb) = prints[a], prints[b]
+        if na != nb:
+            return False
+        # min and max are values of the columns; the mean also carries summation rounding
+        slack = [0.0, 0.0, 1e-12]
+        return all((x is None and y is None)
+                   or (x is not None and y is not None and abs(x - y) <= tol + e * max(abs(x), abs(y), 1.0))
+                   for x, y, e in zip(va, vb, slack))
+
+    pairs = [(a, b) for i, a in enumerate(cands) for b in cands[i + 1:] if may_match(a, b)]
     result = {}
-    for k, pr in enumerate(pairs):
-        result[pr] = (stats[f"d{k}"], stats[f"m{k}"])
+    if pairs:
+        aggs = []
+        for k, (a, b) in enumerate(pairs):
+            x, y = ref(a), ref(b)
+            aggs += [f"count_if(({x} IS NULL) <> ({y} IS NULL) OR abs({x} - {y}) > {tol!r}) AS d{k}",
+                     f"coalesce(max(abs({x} - {y})), 0D) AS m{k}"]
+        row = df.agg(*[F.expr(a) for a in aggs]).first()
+        result = {pr: (row[f"d{k}"], row[f"m{k}"]) for k, pr in enumerate(pairs)}
     chosen: set[str] = set()
     out: list[TwinPair] = []
     prot = set(protected)
@@ -91,6 +116,8 @@ def find_twin_columns(df: DataFrame, candidates: Sequence[str], protected: Seque
         for b in cands[i + 1:]:
             if b in chosen:
                 continue
+            if (a, b) not in result:
+                continue
             diff, gap = result[(a, b)]
             if diff:
                 continue
