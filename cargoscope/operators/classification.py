@@ -49,57 +49,62 @@ class LogisticFit:
         return 1.0 / (1.0 + F.exp(-z))
 
 
-def _newton_pass(df: DataFrame, terms: Sequence[str], label: str, weight_col: str | None,
-                 coef: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, float, float]:
-    """One distributed pass: weighted log-loss, its gradient and Hessian at ``coef``.
+def _newton_pass(data: DataFrame, terms: Sequence[str], coefs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One distributed pass for M models: weighted log-loss, gradient and Hessian of each at its
+    coefficients (row m of ``coefs``, intercept first).
 
-    ``coef`` holds the intercept first.  Each task sums over its Arrow batches with
-    NumPy and emits long (i, j, value) rows; a grouped sum merges them.
+    ``data`` holds the terms, ``_y`` and one weight column ``_w<m>`` per model (0 leaves a row
+    out).  Each task sums over its Arrow batches with NumPy and emits long (m, i, j, value)
+    rows; a grouped sum merges them, so only M small matrices reach the driver.
     """
-    k = len(terms) + 1
-    b = coef.copy()
+    n_models, k = coefs.shape
+    b = coefs.copy()
     cols = list(terms)
+    wcols = [f"_w{m}" for m in range(n_models)]
 
     def partial(batches):
         import pandas as pd
-        hess = np.zeros((k, k))
-        grad = np.zeros(k)
-        loss = wsum = wy = 0.0
+        hess = np.zeros((n_models, k, k))
+        grad = np.zeros((n_models, k))
+        extra = np.zeros((n_models, 3))
         for pdf in batches:
             x = np.column_stack([np.ones(len(pdf)), pdf[cols].to_numpy(dtype=np.float64)])
             y = pdf["_y"].to_numpy(dtype=np.float64)
-            w = pdf["_w"].to_numpy(dtype=np.float64)
-            z = x @ b
-            p = 1.0 / (1.0 + np.exp(-z))
-            loss += float(np.sum(w * (np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0.0) - y * z)))
-            grad += x.T @ (w * (p - y))
-            hess += (x * (w * p * (1.0 - p))[:, None]).T @ x
-            wsum += float(w.sum())
-            wy += float((w * y).sum())
+            for m in range(n_models):
+                w = pdf[wcols[m]].to_numpy(dtype=np.float64)
+                used = w != 0
+                if not used.any():
+                    continue
+                xm, ym, wm = x[used], y[used], w[used]
+                z = xm @ b[m]
+                pr = 1.0 / (1.0 + np.exp(-z))
+                extra[m, 0] += float(np.sum(wm * (np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0.0) - ym * z)))
+                extra[m, 1] += float(wm.sum())
+                extra[m, 2] += float((wm * ym).sum())
+                grad[m] += xm.T @ (wm * (pr - ym))
+                hess[m] += (xm * (wm * pr * (1.0 - pr))[:, None]).T @ xm
         ii, jj = np.triu_indices(k)
-        yield pd.DataFrame({"i": np.concatenate([ii, np.arange(k), [-1, -2, -3]]).astype("int32"),
-                            "j": np.concatenate([jj, np.full(k, -1), [-1, -2, -3]]).astype("int32"),
-                            "v": np.concatenate([hess[ii, jj], grad, [loss, wsum, wy]])})
-
-    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-    data = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in cols],
-                     F.col(label).cast("double").alias("_y"), w.alias("_w"))
-    rows = data.mapInPandas(partial, "i int, j int, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
-    hess, grad = np.zeros((k, k)), np.zeros(k)
-    loss = wsum = wy = 0.0
+        mm = np.arange(n_models)
+        yield pd.DataFrame({
+            "m": np.concatenate([np.repeat(mm, len(ii)), np.repeat(mm, k), np.repeat(mm, 3)]).astype("int32"),
+            "i": np.concatenate([np.tile(ii, n_models), np.tile(np.arange(k), n_models),
+                                 np.tile([-1, -2, -3], n_models)]).astype("int32"),
+            "j": np.concatenate([np.tile(jj, n_models), np.full(k * n_models, -1),
+                                 np.tile([-1, -2, -3], n_models)]).astype("int32"),
+            "v": np.concatenate([hess[:, ii, jj].ravel(), grad.ravel(), extra.ravel()])})
+
+    rows = (data.mapInPandas(partial, "m int, i int, j int, v double")
+            .groupBy("m", "i", "j").agg(F.sum("v").alias("v")).collect())
+    hess, grad, extra = np.zeros((n_models, k, k)), np.zeros((n_models, k)), np.zeros((n_models, 3))
     for r in rows:
-        i, j, v = r["i"], r["j"], r["v"]
+        m, i, j, v = r["m"], r["i"], r["j"], r["v"]
         if i >= 0 and j >= 0:
-            hess[i, j] = hess[j, i] = v
+            hess[m, i, j] = hess[m, j, i] = v
         elif i >= 0:
-            grad[i] = v
-        elif i == -1:
-            loss = v
-        elif i == -2:
-            wsum = v
+            grad[m, i] = v
         else:
-            wy = v
-    return loss, grad, hess, wsum, wy
+            extra[m, -i - 1] = v
+    return extra[:, 0], grad, hess, extra[:, 1], extra[:, 2]
 
 
 @dataclass
@@ -112,51 +117,83 @@ class NewtonResult:
     iterations: int
 
 
-def newton_logistic(df: DataFrame, terms: Sequence[str], label: str, c: float | None = 1.0,
-                    weight_col: str | None = None, max_iter: int = 100, tol: float = 1e-10) -> NewtonResult:
-    """Minimise 0.5 |b|^2 + C sum w_i logloss_i (intercept unpenalised; C = None for no penalty).
+def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weights: Sequence[Column],
+                          c: float | None = 1.0, max_iter: int = 100, tol: float = 1e-10) -> list[NewtonResult]:
+    """Fit one logistic model per weight column in shared passes over ``df``.
 
-    Newton's method with step halving: each step costs one pass over the rows and
-    returns a (p + 1) x (p + 1) Hessian, so a fit takes a handful of passes however
-    many rows there are.  Raises when the unpenalised maximum does not exist.
+    Each model minimises 0.5 |b|^2 + C sum w_i logloss_i (intercept unpenalised; C = None for
+    no penalty) by Newton's method with step halving.  Every pass evaluates all unfinished
+    models, so k models (for example k cross-validation folds, each leaving its fold out with
+    weight 0) cost the passes of the slowest one instead of k times as many.  Raises when an
+    unpenalised maximum does not exist.
     """
+    n_models = len(weights)
     k = len(terms) + 1
     pen = np.ones(k)
     pen[0] = 0.0
     scale = 1.0 if c is None else float(c)
     if c is None:
         pen[:] = 0.0
+    data = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
+                     F.col(label).cast("double").alias("_y"),
+                     *[w.cast("double").alias(f"_w{m}") for m, w in enumerate(weights)])
 
     def objective(loss, b):
-        return scale * loss + 0.5 * float(np.sum(pen * b * b))
+        return scale * loss + 0.5 * np.sum(pen * b * b, axis=-1)
 
-    b = np.zeros(k)
-    loss, grad, hess, wsum, wy = _newton_pass(df, terms, label, weight_col, b)
+    b = np.zeros((n_models, k))
+    loss, grad, hess, wsum, wy = _newton_pass(data, terms, b)
     obj = objective(loss, b)
-    for it in range(1, max_iter + 1):
-        g = scale * grad + pen * b
-        h = scale * hess + np.diag(pen)
+    step = np.zeros((n_models, k))
+    t = np.ones(n_models)
+    done = np.zeros(n_models, dtype=bool)
+    iters = np.zeros(n_models, dtype=int)
+
+    def newton_step(m):
+        g = scale * grad[m] + pen * b[m]
+        h = scale * hess[m] + np.diag(pen)
         try:
-            step = np.linalg.solve(h, g)
+            return np.linalg.solve(h, g)
         except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(h, g, rcond=None)[0]
-        t = 1.0
-        while True:
-            nb = b - t * step
-            nloss, ngrad, nhess, _, _ = _newton_pass(df, terms, label, weight_col, nb)
-            nobj = objective(nloss, nb)
-            if nobj <= obj + 1e-12 * max(1.0, abs(obj)) or t < 1e-6:
-                break
-            t /= 2.0
-        converged = np.max(np.abs(nb - b)) < tol * max(1.0, np.max(np.abs(nb))) or abs(obj - nobj) < 1e-15 * max(1.0, abs(obj))
-        b, loss, grad, hess, obj = nb, nloss, ngrad, nhess, nobj
-        if c is None and np.max(np.abs(b)) > 1e4:
-            raise ArithmeticError("the maximum-likelihood estimate does not exist (separated classes)")
-        if converged:
-            return NewtonResult(b, scale * hess + np.diag(pen), loss, wsum, wy, it)
-    if c is None:
-        raise ArithmeticError("the maximum-likelihood fit did not converge")
-    return NewtonResult(b, scale * hess + np.diag(pen), loss, wsum, wy, max_iter)
+            return np.linalg.lstsq(h, g, rcond=None)[0]
+
+    for m in range(n_models):
+        step[m] = newton_step(m)
+    for _ in range(max_iter * 20):
+        if done.all():
+            break
+        trial = b.copy()
+        for m in np.nonzero(~done)[0]:
+            trial[m] = b[m] - t[m] * step[m]
+        nloss, ngrad, nhess, _, _ = _newton_pass(data, terms, trial)
+        nobj = objective(nloss, trial)
+        for m in np.nonzero(~done)[0]:
+            if not (nobj[m] <= obj[m] + 1e-12 * max(1.0, abs(obj[m])) or t[m] < 1e-6):
+                t[m] /= 2.0
+                continue
+            moved = np.max(np.abs(trial[m] - b[m]))
+            converged = (moved < tol * max(1.0, np.max(np.abs(trial[m])))
+                         or abs(obj[m] - nobj[m]) < 1e-15 * max(1.0, abs(obj[m])))
+            b[m], loss[m], grad[m], hess[m], obj[m] = trial[m], nloss[m], ngrad[m], nhess[m], nobj[m]
+            iters[m] += 1
+            t[m] = 1.0
+            if c is None and np.max(np.abs(b[m])) > 1e4:
+                raise ArithmeticError("the maximum-likelihood estimate does not exist (separated classes)")
+            if converged or iters[m] >= max_iter:
+                if c is None and not converged:
+                    raise ArithmeticError("the maximum-likelihood fit did not converge")
+                done[m] = True
+            else:
+                step[m] = newton_step(m)
+    return [NewtonResult(b[m].copy(), scale * hess[m] + np.diag(pen), float(loss[m]), float(wsum[m]), float(wy[m]),
+                         int(iters[m])) for m in range(n_models)]
+
+
+def newton_logistic(df: DataFrame, terms: Sequence[str], label: str, c: float | None = 1.0,
+                    weight_col: str | None = None, max_iter: int = 100, tol: float = 1e-10) -> NewtonResult:
+    """One model of :func:`newton_logistic_batch` (rows weighted by ``weight_col``, else 1)."""
+    w = F.col(weight_col) if weight_col else F.lit(1.0)
+    return newton_logistic_batch(df, terms, label, [w], c, max_iter, tol)[0]
 
 
 def fit_logistic(df: DataFrame, terms: Sequence[str], label: str, c: float = 1.0,

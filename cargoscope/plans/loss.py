@@ -85,17 +85,41 @@ class LossStudy:
     def weighted(self, rows: DataFrame) -> DataFrame:
         return with_weights(rows, F.col(LABEL), balanced_weights(rows, F.col(LABEL)), "_w")
 
+    def _as_fit(self, res: K.NewtonResult) -> K.LogisticFit:
+        return K.LogisticFit(list(self.terms), [float(v) for v in res.coef[1:]], float(res.coef[0]))
+
     def fit(self, rows: DataFrame, weighted: bool = False) -> K.LogisticFit:
         if weighted:
             return K.fit_logistic(self.weighted(rows), self.terms, LABEL, weight_col="_w")
         return K.fit_logistic(rows, self.terms, LABEL)
 
+    def plain_and_weighted(self) -> tuple[K.LogisticFit, K.LogisticFit]:
+        """The unweighted and the balanced-weight fits on the training rows, in shared passes."""
+        w = {r["class_value"]: r["weight"] for r in balanced_weights(self.train, F.col(LABEL)).collect()}
+        balanced = F.when(F.col(LABEL) == 1, F.lit(w.get(1, 0.0))).otherwise(F.lit(w.get(0, 0.0)))
+        plain, weighted = K.newton_logistic_batch(self.train, self.terms, LABEL, [F.lit(1.0), balanced], c=1.0)
+        return self._as_fit(plain), self._as_fit(weighted)
+
     def out_of_fold(self, k: int = 5) -> DataFrame:
-        """Weighted-fit probability of every training row from the fold model that did not see it."""
+        """Weighted-fit probability of every training row from the fold model that did not see it.
+
+        The k fold models are fitted together: model f gives the rows of fold f weight 0 and
+        the others the balanced class weight of the rows outside fold f.
+        """
         folded = persist_reliably(stratified_folds(self.train, F.col(LABEL), [KEY], SEED, k))
-        parts = []
+        counts = {(r["fold"], r[LABEL]): r["n"]
+                  for r in folded.groupBy("fold", LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+        weights = []
         for f in range(k):
-            fit = self.fit(folded.where(F.col("fold") != f), weighted=True)
+            n1 = sum(v for (g, y), v in counts.items() if g != f and y == 1)
+            n0 = sum(v for (g, y), v in counts.items() if g != f and y != 1)
+            w1 = (n0 + n1) / (2.0 * n1) if n1 else 0.0
+            w0 = (n0 + n1) / (2.0 * n0) if n0 else 0.0
+            weights.append(F.when(F.col("fold") == f, F.lit(0.0))
+                           .otherwise(F.when(F.col(LABEL) == 1, F.lit(w1)).otherwise(F.lit(w0))))
+        fits = [self._as_fit(r) for r in K.newton_logistic_batch(folded, self.terms, LABEL, weights, c=1.0)]
+        parts = []
+        for f, fit in enumerate(fits):
             parts.append(folded.where(F.col("fold") == f).select(
                 KEY, "fold", LABEL, fit.probability().alias("oof_probability")))
         out = parts[0]
@@ -146,8 +170,7 @@ def constant_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def _compare(study: LossStudy) -> tuple[list[tuple], K.LogisticFit, list[tuple]]:
     test = study.test
     rows = [_metrics_row("always_profit", test, None)]
-    plain = study.fit(study.train)
-    weighted = study.fit(study.train, weighted=True)
+    plain, weighted = study.plain_and_weighted()
     over = oversample(study.train, F.col(LABEL), [KEY], SEED)
     over_fit = study.fit(persist_reliably(over))
     synth = smote_op(study.train, study.terms, LABEL, [KEY], SEED, 5)

@@ -139,3 +139,24 @@ def test_logit_inference_matches_newton(spark, sf001, raw):
     ll = (y * np.log(p) + (1 - y) * np.log(1 - p)).sum()
     any_row = next(iter(rows.values()))
     assert any_row["log_likelihood"] == pytest.approx(ll, rel=1e-8)
+
+
+def test_batched_fits_equal_separate_fits(spark):
+    from cargoscope.operators import classification as K
+    import pyspark.sql.functions as F
+    rng = np.random.default_rng(11)
+    n = 2000
+    x1, x2 = rng.normal(size=n), rng.integers(0, 2, n).astype(float)
+    y = (rng.random(n) < 1 / (1 + np.exp(-(0.4 * x1 - 0.8 * x2 - 1.0)))).astype(int)
+    fold = rng.integers(0, 3, n)
+    df = spark.createDataFrame([(float(a), float(b), int(c), int(f)) for a, b, c, f in zip(x1, x2, y, fold)],
+                               "x1 double, x2 double, y bigint, fold int")
+    weights = [F.when(F.col("fold") == f, 0.0).otherwise(F.when(F.col("y") == 1, 2.5).otherwise(0.7))
+               for f in range(3)] + [F.lit(1.0)]
+    batch = K.newton_logistic_batch(df, ["x1", "x2"], "y", weights, c=1.0)
+    for f in range(3):
+        part = df.where(F.col("fold") != f).withColumn("w", F.when(F.col("y") == 1, 2.5).otherwise(0.7))
+        one = K.newton_logistic(part, ["x1", "x2"], "y", 1.0, "w")
+        assert batch[f].coef == pytest.approx(one.coef, rel=1e-8, abs=1e-10)
+    whole = K.newton_logistic(df, ["x1", "x2"], "y", 1.0)
+    assert batch[3].coef == pytest.approx(whole.coef, rel=1e-8, abs=1e-10)
