@@ -53,6 +53,10 @@ def _fingerprint(cols: list[str]) -> Column:
     return F.sum(F.xxhash64(*[q(c) for c in cols]).cast("decimal(38,0)"))
 
 
+def _sql_ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def validation_checks(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
     """Checks of a cleaned table against its raw export: (check, expected, actual, passed)."""
     checks: list[tuple] = []
@@ -67,7 +71,8 @@ def validation_checks(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
     cl_aggs = [F.count(F.lit(1)).alias("n"), F.count_if(q(PROFIT) < 0).alias("neg"),
                _fingerprint(["sales", PROFIT, "order_item_quantity", "order_item_discount_rate",
                                       LATE]).alias("fp")]
-    null_aggs = [F.count_if(q(c).isNull()).alias(f"null{i}") for i, c in enumerate(cols)]
+    # Wide checks are written as SQL text: one expression per check instead of one call per operator.
+    null_aggs = [F.expr(f"count_if({_sql_ref(c)} IS NULL) AS null{i}") for i, c in enumerate(cols)]
     ts = F.col("order_ts")
     parsed = parse_order_time(F.col("order_date_text"))
     derived = [
@@ -90,11 +95,9 @@ def validation_checks(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
     onehot = []
     for i, (g, members) in enumerate(groups.items()):
         if members:
-            total = sum((q(m) for m in members[1:]), q(members[0]))
-            bad01 = F.lit(False)
-            for m in members:
-                bad01 = bad01 | ~q(m).isin(0, 1)
-            onehot.append(F.count_if((total != 1) | bad01).alias(f"oh{i}"))
+            total = " + ".join(_sql_ref(m) for m in members)
+            all01 = " AND ".join(f"{_sql_ref(m)} IN (0, 1)" for m in members)
+            onehot.append(F.expr(f"count_if(({total}) <> 1 OR NOT ({all01})) AS oh{i}"))
     scale = []
     for i, c in enumerate([m for m in UNSCALED_MEASURES if m in cols]):
         scale += [F.avg(q(c)).alias(f"sm{i}"), F.stddev_pop(q(c)).alias(f"ss{i}")]
