@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-import pyspark.sql.functions as F
 
 ORDER_LINES = "order_lines"
 PRODUCTS = "products"
@@ -23,15 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn floating NaN into null so that NaN counts as missing everywhere."""
+    """Turn floating NaN into null so that NaN counts as missing everywhere.
+
+    The projection is passed as SQL text in one call, which keeps planning cheap for
+    wide tables.
+    """
     exprs = []
     for field in df.schema.fields:
-        name = field.name
+        ref = "`" + field.name.replace("`", "``") + "`"
         if field.dataType.typeName() in ("double", "float"):
-            exprs.append(F.nanvl(F.col(name), F.lit(None).cast(field.dataType)).alias(name))
+            exprs.append(f"nanvl({ref}, CAST(NULL AS {field.dataType.simpleString()})) AS {ref}")
         else:
-            exprs.append(F.col(name))
-    return df.select(*exprs)
+            exprs.append(ref)
+    return df.selectExpr(*exprs)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
