@@ -157,8 +157,16 @@ def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weigh
         except np.linalg.LinAlgError:
             return np.linalg.lstsq(h, g, rcond=None)[0]
 
-    for m in range(n_models):
+    def propose(m):
+        # A proposed step already below the tolerance is taken without another pass.
         step[m] = newton_step(m)
+        if np.max(np.abs(step[m])) < tol * max(1.0, np.max(np.abs(b[m]))):
+            b[m] = b[m] - step[m]
+            iters[m] += 1
+            done[m] = True
+
+    for m in range(n_models):
+        propose(m)
     for _ in range(max_iter * 20):
         if done.all():
             break
@@ -184,7 +192,7 @@ def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weigh
                     raise ArithmeticError("the maximum-likelihood fit did not converge")
                 done[m] = True
             else:
-                step[m] = newton_step(m)
+                propose(m)
     return [NewtonResult(b[m].copy(), scale * hess[m] + np.diag(pen), float(loss[m]), float(wsum[m]), float(wy[m]),
                          int(iters[m])) for m in range(n_models)]
 
