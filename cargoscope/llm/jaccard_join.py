@@ -104,16 +104,18 @@ def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     seen.add(key)
                     under = indexed_under(hashes, percent, None) & np.uint64(COUNTERS - 1)
                     np.add.at(counts, under.astype(np.int64), 1)
-            yield _typed(pd.DataFrame(rows, columns=["doc_id", "n_shingles", "key", "counts"]))
+            yield _summary_rows(rows)
         if seen:
-            yield _typed(pd.DataFrame([(None, None, None, zlib.compress(counts.tobytes(), 1))],
-                                      columns=["doc_id", "n_shingles", "key", "counts"]))
+            yield _summary_rows([(None, None, None, zlib.compress(counts.tobytes(), 1))])
 
     return docs.mapInPandas(summarise, "doc_id long, n_shingles long, key long, counts binary")
 
 
-def _typed(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.astype({"doc_id": "Int64", "n_shingles": "Int64", "key": "Int64"})
+def _summary_rows(rows: list[tuple]) -> pd.DataFrame:
+    """Nullable integer columns, since a detour over floats would round the keys."""
+    doc_id, size, key, counts = zip(*rows) if rows else ((), (), (), ())
+    return pd.DataFrame({"doc_id": pd.array(doc_id, "Int64"), "n_shingles": pd.array(size, "Int64"),
+                         "key": pd.array(key, "Int64"), "counts": pd.Series(counts, dtype=object)})
 
 
 def _total_counts(summaries: DataFrame) -> np.ndarray:

@@ -178,7 +178,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
             yield pd.DataFrame({"archive": [path]})
             number += 1
 
-    columns = marked.select("page_id", "url", "payload", "digest", "refers_to")
+    # As text, since pandas holds integers with nulls as floats.
+    columns = marked.select("page_id", "url", "payload", "digest", F.col("refers_to").cast("string"))
     return written(columns.mapInPandas(write, "archive string"), "archives")
 
 
