@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 import pyspark.sql.functions as F
 
 from cargoscope.llm.components import connected_components
-from cargoscope.llm.shingles import STEP, mix, shingle_set, word_hashes
+from cargoscope.llm.shingles import SHIFT, STEP, mix, shingle_set, word_hashes
 from cargoscope.llm.storage import written
 
 WORDS = 5
@@ -40,6 +40,8 @@ BAND = 4
 COUNTERS = 1 << 18
 # Signatures with more sets than this are split over several tasks.
 SPLIT_SETS = 5_000
+# Pivots among the sets of similar size under one signature.
+PIVOTS = 8
 
 
 def budget(size: int, percent: int) -> int:
@@ -137,8 +139,8 @@ def _total_counts(summaries: DataFrame) -> np.ndarray:
 def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
     """Sets that share a signature with another one: ``signature, key, size, pivot``.
 
-    A task sees the sets of a signature by size and compares them with the first that can still
-    be similar, their pivot.  Frequent signatures are split; their parts meet later through the
+    A task sees the sets of a signature by size and names one of those of similar size their
+    pivot.  Frequent signatures are split; their parts meet later through the
     postings.
     """
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,14 +188,22 @@ def _shared(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     # A signature split into parts may have company elsewhere.
     alone = start & np.append(start[1:], True) & (part == 0) & np.append(signature[1:] != signature[:-1], True)
     rows, start = rows[~alone], start[~alone]
-    sizes, keys = rows["size"].to_numpy(), rows.key.to_numpy()
-    pivot = np.flatnonzero(start)
-    first = np.repeat(pivot, np.diff(np.append(pivot, len(rows))))
+    if not len(rows):
+        return rows.assign(pivot=rows.key)[["signature", "key", "size", "pivot"]]
+    sizes, keys, signature = rows["size"].to_numpy(), rows.key.to_numpy(), rows.signature.to_numpy()
+    head = np.flatnonzero(start)
+    first = np.repeat(head, np.diff(np.append(head, len(rows))))
     while len(late := np.flatnonzero(sizes * percent > 100 * sizes[first])):
-        # The first that is too large for its pivot becomes the pivot of those after it.
+        # The first that is too large to be similar to the smallest starts a group of its own.
         heads = late[np.append(True, first[late][1:] != first[late][:-1])]
         first[late] = heads[np.searchsorted(heads, late, "right") - 1]
-    return pd.DataFrame({"signature": rows.signature, "key": keys, "size": sizes, "pivot": keys[first]})
+    # Pivots are one of the few smallest keys: groups under many signatures meet few pivots, but
+    # a set that is not similar to one of them is likely to be similar to another.
+    order = np.lexsort((keys, first))
+    sizes, keys, signature, first = sizes[order], keys[order], signature[order], first[order]
+    members = np.bincount(first, minlength=len(rows))[first]
+    pivot = first + (signature.view(np.uint64) >> SHIFT).astype(np.int64) % np.minimum(members, PIVOTS)
+    return pd.DataFrame({"signature": signature, "key": keys, "size": sizes, "pivot": keys[pivot]})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -17,17 +17,19 @@ SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 BYTE_CODES[SPACES] = 0
 STEP = np.uint64(0x9E3779B97F4A7C15)
+SHIFT, FIRST, SECOND = np.uint64(33), np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 # Texts are hashed in groups of about this many bytes, which bounds the memory.
 GROUP_BYTES = 2_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (the finaliser of MurmurHash3)."""
-    x = x ^ (x >> np.uint64(33))
-    x = x * np.uint64(0xFF51AFD7ED558CCD)
-    x = x ^ (x >> np.uint64(33))
-    x = x * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    x = x ^ (x >> SHIFT)
+    x *= FIRST
+    x ^= x >> SHIFT
+    x *= SECOND
+    x ^= x >> SHIFT
+    return x
 
 
 def powers(n: int) -> np.ndarray:
@@ -69,13 +71,14 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     if not len(words):
         return words
     width = min(n, len(words))
-    weight = powers(width + 1)[1:]
     total = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
-        total += words[k:len(words) - width + 1 + k] * weight[k]
+        total *= STEP
+        total += words[k:len(words) - width + 1 + k]
     return mix(total)
 
 
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     """The distinct n-gram hashes, ascending."""
-    return np.unique(ngram_hashes(words, n))
+    hashes = np.sort(ngram_hashes(words, n))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
