@@ -31,6 +31,7 @@ import pyspark.sql.functions as F
 from cargoscope.llm.components import connected_components
 from cargoscope.llm.shingles import SHIFT, STEP, mix, shingle_set, word_hashes
 from cargoscope.llm.storage import written
+from cargoscope.operators.ordering import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
@@ -40,6 +41,8 @@ BAND = 4
 COUNTERS = 1 << 18
 # Signatures with more sets than this are split over several tasks.
 SPLIT_SETS = 5_000
+# Size of the short bitmaps by which a join rules out pairs, in 64-bit words.
+SHORT_WORDS = 8
 # Pivots among the sets of similar size under one signature.
 PIVOTS = 8
 
@@ -92,6 +95,30 @@ def set_key(hashes: np.ndarray) -> int:
     return int(mix(np.array([mix(hashes ^ STEP).sum() + np.uint64(len(hashes))]))[0].view(np.int64))
 
 
+def parity_bits(hashes: np.ndarray) -> bytes:
+    """A bitmap of about four bits for each element, 512 at least; each element flips one bit.
+
+    Two bitmaps differ in no more bits than their sets do in elements.
+    """
+    n_bits = max(64 * SHORT_WORDS, 1 << (4 * len(hashes) - 1).bit_length())
+    flips = np.bincount((hashes & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def folded(bits: bytes, n_words: int) -> np.ndarray:
+    """A bitmap folded to fewer 64-bit words, as if it had been made for a smaller set."""
+    x = np.frombuffer(bits, np.int64)
+    while len(x) > n_words:
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return x
+
+
+def least_difference(left: bytes, right: bytes) -> int:
+    """A lower bound of the number of elements that only one of two sets has."""
+    n_words = min(len(left), len(right)) // 8
+    return int(np.bitwise_count((folded(left, n_words) ^ folded(right, n_words)).view(np.uint64)).sum())
+
+
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Size and key of each document's set, and each task's counts of signatures."""
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,24 +127,27 @@ def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
             rows = []
             for doc_id, found in zip(batch.doc_id, word_hashes(batch.text.tolist())):
                 hashes = shingle_set(found, words)
-                key = set_key(hashes) if len(hashes) else None
-                rows.append((doc_id, len(hashes), key, None))
+                key, bits = set_key(hashes) if len(hashes) else None, None
                 if key is not None and key not in seen:
                     seen.add(key)
+                    bits = parity_bits(hashes)
                     under = indexed_under(hashes, percent, None) & np.uint64(COUNTERS - 1)
                     np.add.at(counts, under.astype(np.int64), 1)
+                rows.append((doc_id, len(hashes), key, bits, None))
             yield _summary_rows(rows)
         if seen:
-            yield _summary_rows([(None, None, None, zlib.compress(counts.tobytes(), 1))])
+            yield _summary_rows([(None, None, None, None, zlib.compress(counts.tobytes(), 1))])
 
-    return docs.mapInPandas(summarise, "doc_id long, n_shingles long, key long, counts binary")
+    return docs.mapInPandas(summarise, "doc_id long, n_shingles long, key long, bits binary, short array<long>, counts binary")
 
 
 def _summary_rows(rows: list[tuple]) -> pd.DataFrame:
     """Nullable integer columns, since a detour over floats would round the keys."""
-    doc_id, size, key, counts = zip(*rows) if rows else ((), (), (), ())
+    doc_id, size, key, bits, counts = zip(*rows) if rows else ((), (), (), (), ())
     return pd.DataFrame({"doc_id": pd.array(doc_id, "Int64"), "n_shingles": pd.array(size, "Int64"),
-                         "key": pd.array(key, "Int64"), "counts": pd.Series(counts, dtype=object)})
+                         "key": pd.array(key, "Int64"), "bits": pd.Series(bits, dtype=object),
+                         "short": pd.Series([b and folded(b, SHORT_WORDS).tolist() for b in bits], dtype=object),
+                         "counts": pd.Series(counts, dtype=object)})
 
 
 def _total_counts(summaries: DataFrame) -> np.ndarray:
@@ -206,20 +236,44 @@ def _shared(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"signature": signature, "key": keys, "size": sizes, "pivot": keys[pivot]})
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs of keys ``a, b`` whose sets are similar.
+
+    Bitmaps rule out nearly all others; only for what remains are texts read again and the full
+    sets compared.  ``sets`` has one row for each key: ``key, doc_id, n_shingles, bits``.
+    """
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            similar = []
+            most = (100 - percent) * batch.sizes.to_numpy() // (100 + percent)
+            apart = np.array([least_difference(x, y) for x, y in zip(batch.left, batch.right)], np.int64)
+            yield batch.loc[apart <= most, ["a", "b"]]
+
+    def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"key": batch.key, "hashes": [
+                shingle_set(found, words).tobytes() for found in word_hashes(batch.text.tolist())]})
+
+    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
             for left, right in zip(batch.left, batch.right):
                 x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[similar, ["a", "b"]]
-
-    left = sets.select(F.col("key").alias("a"), F.col("hashes").alias("left"))
-    right = sets.select(F.col("key").alias("b"), F.col("hashes").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(compare, "a long, b long")
+                found.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.loc[found, ["a", "b"]]
+
+    def with_both(pairs: DataFrame, table: DataFrame, column: str, *more: str) -> DataFrame:
+        left = table.select(F.col("key").alias("a"), F.col(column).alias("left"), *[F.col(c).alias(f"{c}_a") for c in more])
+        right = table.select(F.col("key").alias("b"), F.col(column).alias("right"), *[F.col(c).alias(f"{c}_b") for c in more])
+        return pairs.join(left, "a").join(right, "b")
+
+    pairs = written(with_both(pairs, sets, "bits", "n_shingles")
+                    .select("a", "b", "left", "right", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("sizes"))
+                    .mapInPandas(likely, "a long, b long"), "likely-pairs")
+    wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key").select("key", "doc_id")
+    hashes = written(docs.join(broadcast_if_small(wanted), "doc_id").select("key", "text").mapInPandas(
+        read_sets, "key long, hashes binary"), "shingle-sets")
+    return with_both(pairs, hashes, "hashes").select("a", "b", "left", "right").mapInPandas(similar, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -233,26 +287,18 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summaries = written(_summaries(docs, words, percent), "set-summaries")
-    members = summaries.where(F.col("doc_id").isNotNull()).drop("counts")
+    members = summaries.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "key")
     full, blank = members.where("key is not null"), members.where("key is null")
     alone = blank.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     if full.isEmpty():
         return alone
     postings = written(_postings(docs, words, percent, _total_counts(summaries)), "postings")
 
-    candidates = postings.select("key").union(postings.select("pivot")).distinct()
-    speakers = full.join(candidates, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-
-    def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"key": batch.key, "hashes": [
-                shingle_set(found, words).tobytes() for found in word_hashes(batch.text.tolist())]})
-
-    sets = written(docs.join(speakers, "doc_id").select("key", "text").mapInPandas(
-        read_sets, "key long, hashes binary"), "shingle-sets")
-
+    shared = postings.select("key").distinct()
+    sets = written(summaries.where("bits is not null").join(shared, "key").groupBy("key").agg(
+        F.min_by(F.struct("doc_id", "n_shingles", "bits", "short"), "doc_id").alias("set")).select("key", "set.*"), "sets")
     pivots = postings.where("key != pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")).distinct()
-    links = written(_verified(pivots, sets, percent), "pivot-links")
+    links = written(_verified(pivots, docs, sets, words, percent), "pivot-links")
     groups = written(connected_components(links), "groups")
 
     # What is left: sets under one signature that are not yet connected.
@@ -260,14 +306,16 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
               .withColumn("component", F.coalesce("component", "key")))
     open_signatures = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                        .where("low != high").select("signature"))
-    placed = placed.join(open_signatures, "signature")
+    placed = placed.join(open_signatures, "signature").join(sets.select("key", "short"), "key")
     x, y = placed.alias("x"), placed.alias("y")
+    apart = sum((F.bit_count(F.col("x.short")[k].bitwiseXOR(F.col("y.short")[k])) for k in range(SHORT_WORDS)), F.lit(0))
+    most = F.floor((100 - percent) * (F.col("x.size") + F.col("y.size")) / (100 + percent))
     rest = (x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component"))
                    & (F.col("x.size") * 100 >= F.col("y.size") * percent)
-                   & (F.col("y.size") * 100 >= F.col("x.size") * percent))
+                   & (F.col("y.size") * 100 >= F.col("x.size") * percent) & (apart <= most))
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
     tried = pivots.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = _verified(rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    rest = _verified(rest.join(tried, ["a", "b"], "left_anti"), docs, sets, words, percent)
     groups = connected_components(links.union(rest))
 
     joined = (full.join(groups.withColumnRenamed("node", "key"), "key", "left")
