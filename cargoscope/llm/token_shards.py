@@ -50,20 +50,27 @@ class SpacedTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._cache_words = cache_words
         self._ids: dict[str, bytes] = {"": b""}
+        same = [self._tokenizer.encode(w, add_special_tokens=False).ids for w in ("Shipping", "shipping")]
+        self._lower = same[0] == same[1]
 
     def _learn(self, words: set[str]) -> None:
         stems = {}
         for word in words:
             # A comma or full stop after a letter always starts a token of its own.
-            stems[word] = word[:-1] if word[-1] in ",." and word[-2:-1].isalpha() else word
+            stem = word[:-1] if word[-1] in ",." and word[-2:-1].lower().isalpha() else word
+            stems[word] = stem.lower() if self._lower and stem.isascii() and stem.isalpha() else stem
         fresh = sorted({s for s in stems.values() if s not in self._ids} | {",", "."})
-        for start in range(0, len(fresh), 2000):
-            part = fresh[start:start + 2000]
-            for word, enc in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._ids[word] = struct.pack(f"<{len(enc.ids)}I", *enc.ids)
+        for start in range(0, len(fresh), 5000):
+            part = fresh[start:start + 5000]
+            encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part))
+            ends = np.cumsum(counts * ID_BYTES).tolist()
+            self._ids.update((word, ids[a:b]) for word, a, b in zip(part, [0, *ends], ends))
         for word, stem in stems.items():
             if stem != word:
-                self._ids[word] = self._ids[stem] + self._ids[word[-1]]
+                tail = self._ids[word[-1]] if len(stem) < len(word) else b""
+                self._ids[word] = self._ids[stem] + tail
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
