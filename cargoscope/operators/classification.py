@@ -269,7 +269,8 @@ def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
                      (F.col("cum_neg") / F.lit(float(n)) if n else F.lit(None).cast("double")).alias("fpr"),
                      (F.col("cum_pos") / F.lit(float(p)) if p else F.lit(None).cast("double")).alias("tpr"))
     origin = scored.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
-    return origin.unionByName(pts).withColumn("auc", F.lit(auc).cast("double"))
+    return (origin.unionByName(pts).withColumn("auc", F.lit(auc).cast("double"))
+            .orderBy(F.col("threshold").desc_nulls_first()))
 
 
 def roc_auc(scored: DataFrame, label: str, score: str) -> float | None:
@@ -290,7 +291,7 @@ def precision_recall(scored: DataFrame, label: str, score: str) -> DataFrame:
                      (F.col("pos") / F.lit(float(p)) if p else F.lit(0.0)).alias("_dr"))
     ap = pts.agg(F.sum(F.col("_dr") * F.col("precision")).alias("ap")).first()["ap"]
     return pts.drop("_dr").withColumn("average_precision", F.lit(ap).cast("double")).withColumn(
-        "no_skill", F.lit(p / (p + n) if p + n else None).cast("double"))
+        "no_skill", F.lit(p / (p + n) if p + n else None).cast("double")).orderBy(F.col("threshold").desc())
 
 
 def average_precision(scored: DataFrame, label: str, score: str) -> float | None:
@@ -338,8 +339,9 @@ def choose_thresholds(scored: DataFrame, label: str, score: str, min_recall: flo
     prec = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     rec = F.col("cum_pos") / F.lit(float(p)) if p else F.lit(0.0)
     pts = cum.select(F.col("s").alias("threshold"), prec.alias("precision"), rec.alias("recall"),
-                     ((F.col("cum_pos") + F.col("cum_neg")) / F.lit(float(p + n))).alias("flagged_share"))
-    pts = pts.withColumn("f1", zero_div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+                     ((F.col("cum_pos") + F.col("cum_neg")) / F.lit(float(p + n))).alias("flagged_share"),
+                     # From whole counts, so that equal F1 values are equal to the last bit.
+                     (2 * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg") + F.lit(p))).alias("f1"))
     best = pts.orderBy(F.col("f1").desc(), F.col("threshold").asc()).limit(1).collect()
     rec50 = pts.where(F.col("recall") >= min_recall).orderBy(F.col("threshold").desc()).limit(1).collect()
     if not best:

@@ -145,7 +145,9 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], exprs: Mapping[str, Column]
     for i, a in enumerate(cols):
         for b in cols[i + 1:]:
             both = q(a).isNotNull() & q(b).isNotNull()
-            aggs += [F.count_if(both).alias(f"n{k}"), F.corr(q(a), q(b)).alias(f"r{k}")]
+            # A side without variance has no correlation.
+            spread = F.stddev_pop(F.when(both, q(a))) * F.stddev_pop(F.when(both, q(b)))
+            aggs += [F.count_if(both).alias(f"n{k}"), F.try_divide(F.covar_pop(q(a), q(b)), spread).alias(f"r{k}")]
             structs.append(F.struct(F.lit(a).alias("left"), F.lit(b).alias("right"),
                                     F.col(f"n{k}").cast("bigint").alias("n"),
                                     F.when(F.col(f"n{k}") >= 2, F.col(f"r{k}")).alias("r")))

@@ -11,6 +11,7 @@ from cargoscope.operators import describe as D
 from cargoscope.operators.ordering import exact_quantiles, multi_quantiles
 from cargoscope.plans.domain import (
     BAR_COLUMNS, CORR_COLUMNS, KEY, KEY_MEASURES, LATE, PROFIT, RATE_DIMENSIONS, SEED, late, loss, order_ts)
+from cargoscope.session import published
 from cargoscope.sources.tables import order_lines
 
 
@@ -181,8 +182,8 @@ def dashboard_cube_of(df: DataFrame) -> DataFrame:
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard cube of lines, late and loss counts, sales and profit over the page grouping sets."""
-    return dashboard_cube_of(order_lines(spark, data_dir))
+    """Publish the cube of lines, late and loss counts, sales and profit over the page grouping sets."""
+    return published(dashboard_cube_of(order_lines(spark, data_dir)), "dashboard_cube")
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:

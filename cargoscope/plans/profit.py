@@ -19,7 +19,7 @@ from cargoscope.operators import regression as R
 from cargoscope.operators.cleaning import grouped_expr, top_levels
 from cargoscope.operators.design import Design, fit_design, stratified_split
 from cargoscope.plans.domain import KEY, PROFIT, SEED, TEST_SHARE, loss, order_ts
-from cargoscope.session import new_work_dir
+from cargoscope.session import new_work_dir, published
 from cargoscope.sources.tables import order_lines
 
 Y = "_y"
@@ -203,7 +203,7 @@ COMPARISON_SCHEMA = "model string, r2_train double, adj_r2_train double, r2_test
 def regression_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-set R squared and RMSE of the raw and signed-log fits against a training-mean baseline."""
     frame, raw, slog = _split_fits(spark, data_dir)
-    return result_frame(spark, comparison_rows(frame, raw, slog), COMPARISON_SCHEMA)
+    return published(result_frame(spark, comparison_rows(frame, raw, slog), COMPARISON_SCHEMA), "regression_comparison")
 
 
 def predictions_of(frame: DataFrame, raw: R.OlsFit, slog: R.OlsFit) -> DataFrame:
@@ -215,7 +215,7 @@ def predictions_of(frame: DataFrame, raw: R.OlsFit, slog: R.OlsFit) -> DataFrame
 def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual profit and both model predictions for every test row."""
     frame, raw, slog = _split_fits(spark, data_dir)
-    return predictions_of(frame, raw, slog)
+    return published(predictions_of(frame, raw, slog), "ols_predictions")
 
 
 def profit_ols_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names reliable shared storage.  Only when it is unset
-    (a local session) is a fresh local folder created and recorded in the setting.
+    On a cluster this setting must name reliable shared storage; it is an error if it is
+    unset.  Only a local session then gets a fresh local folder, recorded in the setting.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cargoscope-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -41,3 +43,10 @@ def persist_reliably(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def published(df: DataFrame, name: str) -> DataFrame:
+    """Write a result table to a new folder of the work root and return what was written."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -7,7 +7,7 @@ options are switched off.  Quotes are doubled (RFC 4180) and lines end in LF.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.types import StructType
 import pyspark.sql.functions as F
 
@@ -43,23 +43,24 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def multiset_mismatch(a: DataFrame, b: DataFrame, rel: float = 1e-7, abs_tol: float = 1e-9) -> int:
     """Rows of either side without an equal partner on the other, as multisets.
 
-    Integers and strings compare exactly, null only equals null.  Doubles are
-    compared exactly first; only rows left unmatched are then paired within the
-    tolerance on their exact non-double columns.
+    Integers and strings compare exactly, null only equals null.  Rows without an exact
+    partner are numbered in the order of their doubles within the rows that agree on everything
+    else; rows of the same number are partners when all doubles are within the tolerance.  So
+    each row has one partner at most, and a changed table never passes.
     """
-    only_a = a.exceptAll(b)
-    only_b = b.exceptAll(a)
+    only_a, only_b = a.exceptAll(b), b.exceptAll(a)
     na, nb = only_a.count(), only_b.count()
-    if na == 0 and nb == 0:
-        return 0
+    if na == 0 or nb == 0:
+        return na + nb
     dbl = [f.name for f in a.schema.fields if f.dataType.typeName() in ("double", "float")]
-    left = only_a.withColumn("_ia", F.monotonically_increasing_id())
-    right = only_b.select(*[F.col(f"`{c}`").alias(f"_r_{c}") for c in b.columns])
-    cond = [F.col(f"`{c}`").eqNullSafe(F.col(f"`_r_{c}`")) for c in a.columns if c not in dbl]
+    exact = [c for c in a.columns if c not in dbl]
+    place = Window.partitionBy(*[F.col(f"`{c}`") for c in exact] or [F.lit(0)]).orderBy(*[F.col(f"`{c}`") for c in dbl] or [F.lit(0)])
+    left = only_a.withColumn("_place", F.row_number().over(place))
+    right = only_b.withColumn("_place", F.row_number().over(place))
+    right = right.select(*[F.col(f"`{c}`").alias(f"_r_{c}") for c in right.columns])
+    cond = [F.col(f"`{c}`").eqNullSafe(F.col(f"`_r_{c}`")) for c in [*exact, "_place"]]
     for c in dbl:
         x, y = F.col(f"`{c}`"), F.col(f"`_r_{c}`")
         close = (F.abs(x - y) <= F.greatest(F.lit(abs_tol), F.lit(rel) * F.greatest(F.abs(x), F.abs(y))))
         cond.append((x.isNull() & y.isNull()) | close)
-    joined = left.join(right, on=cond if cond else None, how="inner")
-    matched = joined.select("_ia").distinct().count()
-    return int(na - matched) + int(nb - min(nb, matched))
+    return na + nb - 2 * left.join(right, on=cond, how="inner").count()
