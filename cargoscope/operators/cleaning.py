@@ -259,7 +259,7 @@ def grouped_expr(col: str, keep: Sequence[str], other: str = "Other") -> Column:
     return F.when(q(col).isin(*keep), q(col)).otherwise(F.lit(other))
 
 
-def one_hot_plan(df: DataFrame, sources: Mapping[str, Column], max_levels: int = 1000) -> list[tuple[str, str, str, int]]:
+def one_hot_plan(df: DataFrame, sources: Mapping[str, Column]) -> list[tuple[str, str, str, int]]:
     """(source column, level, indicator name, lines) per level, levels in ascending order.
 
     Fails when two indicator names, or an indicator and an existing column, are equal
@@ -269,9 +269,7 @@ def one_hot_plan(df: DataFrame, sources: Mapping[str, Column], max_levels: int =
     long = df.select(*[sources[s].cast("string").alias(s) for s in names]).unpivot(
         [], names, "source_column", "level")
     counts = long.groupBy("source_column", "level").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    rows = counts.limit(max_levels * len(names) + 1).collect()
-    if len(rows) > max_levels * len(names):
-        raise CheckFailed("too many levels to encode as indicators")
+    rows = counts.collect()  # each becomes a column of the encoded table
     plan = sorted(((r["source_column"], r["level"], f"{r['source_column']}_{r['level']}", r["lines"]) for r in rows),
                   key=lambda t: (names.index(t[0]), t[1] is None, t[1] or ""))
     seen = {c.lower(): c for c in df.columns}

@@ -309,23 +309,13 @@ def sample_rows(df: DataFrame, n: int, key_cols: Sequence[str], seed: int) -> Da
     return df.withColumn("_h", h).orderBy("_h", *[q(c) for c in key_cols]).limit(n).drop("_h")
 
 
-def contingency(df: DataFrame, row: Column, col: Column, max_col_levels: int = 1000) -> DataFrame:
-    """Two-way counts over the full grid of observed levels, absent cells as 0.
-
-    The column variable's levels are read back (checked to be few) and pivoted, so
-    the grid is completed without pairing every row level with every column level
-    through a join.
-    """
-    counts = df.groupBy(row.alias("row_label"), col.alias("col_value")).agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.cache()
-    levels = [r["col_value"] for r in counts.select("col_value").distinct().limit(max_col_levels + 1).collect()]
-    if len(levels) > max_col_levels:
-        raise ValueError("too many column levels for a contingency table")
-    levels = sorted(levels, key=lambda v: (v is None, v))
-    wide = counts.groupBy("row_label").pivot("col_value", levels).agg(F.sum("_c"))
-    structs = [F.struct(F.lit(v).alias("col_value"), F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("bigint").alias("lines"))
-               for v in levels]
-    return wide.select("row_label", F.inline(F.array(*structs)))
+def contingency(df: DataFrame, row: Column, col: Column) -> DataFrame:
+    """Two-way counts over the full grid of observed levels, absent cells as 0."""
+    counts = df.groupBy(row.alias("row_label"), col.alias("col_value")).agg(F.count(F.lit(1)).alias("lines"))
+    levels = counts.agg(F.array_sort(F.collect_set(F.struct("col_value"))).alias("_levels"), F.lit(1).alias("_one"))
+    grid = (counts.select("row_label", F.lit(1).alias("_one")).distinct().join(levels, "_one")
+            .select("row_label", F.inline("_levels"), F.lit(0).cast("bigint").alias("lines")))
+    return counts.unionByName(grid).groupBy("row_label", "col_value").agg(F.sum("lines").alias("lines"))
 
 
 def rate_dispersion(df: DataFrame, by: str, flag: Column, min_n: int = 200) -> DataFrame:

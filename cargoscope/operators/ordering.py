@@ -12,10 +12,9 @@ not survive large inputs.  The helpers here keep the work spread out:
   come from approximate quantile cut points of the ordering column, so each bucket
   holds a similar number of distinct values; the window runs per bucket and bucket
   offsets are added back.
-* :func:`exact_quantiles` gives exact quantiles with linear interpolation.  When
-  the number of distinct values per group is small enough for Spark's exact
-  ``percentile`` buffer, it uses that; otherwise it reduces to value counts, ranks
-  them with :func:`running_totals` and picks the order statistics by rank.
+* :func:`exact_quantiles` gives exact quantiles with linear interpolation: it reduces
+  each group to value counts, ranks them with :func:`running_totals` and picks the
+  order statistics by rank, at every size.
 """
 
 from __future__ import annotations
@@ -28,12 +27,8 @@ import pyspark.sql.functions as F
 
 # Largest small table that may be broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
-# Target rows per window partition in seeded_rank.
+# Target rows per window partition.
 ROWS_PER_BUCKET = 1_000_000
-# Cut points per group used by running_totals.
-CUT_POINTS = 256
-# Largest number of distinct values per group handled by Spark's exact percentile buffer.
-EXACT_PERCENTILE_MAX_DISTINCT = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -80,18 +75,21 @@ def seeded_rank(df: DataFrame, key_cols: Sequence[str], seed: int, strata: Seque
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
                    groups: Sequence[str] = (), descending: bool = False,
-                   prefix: str = "cum_", cut_points: int = CUT_POINTS) -> DataFrame:
+                   prefix: str = "cum_", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``cum_<v>`` = sum of ``v`` over rows at or before this row's position in the order.
 
     ``df`` should hold one row per group and distinct ``order_col`` value (aggregate
     first); rows with equal order values are otherwise summed in arbitrary order.
+    The number of buckets grows with the rows.
     """
     groups = list(groups)
     key = F.col(order_col).cast("double")
     key = -key if descending else key
-    keyed = df.withColumn("_key", key)
-    probs = [i / cut_points for i in range(1, cut_points)]
-    cuts = keyed.groupBy(*groups).agg(F.percentile_approx("_key", probs, 10000).alias("_cuts"))
+    keyed = df.withColumn("_key", key).cache()
+    buckets = max(1, math.ceil(keyed.count() / rows_per_bucket))
+    probs = [i / buckets for i in range(1, buckets + 1)]
+    cuts = keyed.groupBy(*groups).agg(
+        F.percentile_approx("_key", probs, max(10_000, 10 * buckets)).alias("_cuts"))
     if groups:
         cuts = broadcast_if_small(cuts)
         with_cuts = keyed.join(cuts, on=groups, how="inner")
@@ -101,7 +99,6 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
         with_cuts = keyed.withColumn("_one", F.lit(1)).join(cuts, on="_one").drop("_one")
     bucketed = with_cuts.withColumn(
         "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col("_key")))).drop("_cuts")
-    bucketed = bucketed.cache()
     totals = bucketed.groupBy(*groups, "_bucket").agg(
         *[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
     w_off = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,36 +113,17 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     return out.drop("_key", "_bucket", *[f"_off_{v}" for v in value_cols])
 
 
-def _max_distinct_per_group(df: DataFrame, value_col: str, groups: Sequence[str]) -> int:
-    row = (df.groupBy(*groups).agg(F.approx_count_distinct(value_col, 0.05).alias("d"))
-           .agg(F.max("d").alias("m")).first())
-    return int(row["m"] or 0)
-
-
-def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    groups: Sequence[str] = (),
-                    max_distinct: int = EXACT_PERCENTILE_MAX_DISTINCT) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], groups: Sequence[str] = (),
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Position p(n - 1) counted from 0, over non-null values.  Returns one row per
-    group and probability: ``(*groups, prob, value)``.
+    group and probability: ``(*groups, prob, value)``.  No task holds all values of a group.
     """
     groups = list(groups)
-    vals = df.select(*groups, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if _max_distinct_per_group(vals, "_v", groups) <= max_distinct:
-        agg = vals.groupBy(*groups).agg(F.percentile("_v", list(probs)).alias("_q"))
-        return agg.select(*groups, F.posexplode(F.col("_q")).alias("_i", "value")).select(
-            *groups, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("prob"),
-            "value")
-    return distributed_quantiles(vals, "_v", probs, groups)
-
-
-def distributed_quantiles(vals: DataFrame, value_col: str, probs: Sequence[float],
-                          groups: Sequence[str] = ()) -> DataFrame:
-    """Exact quantiles without holding a group's values in one buffer."""
-    groups = list(groups)
-    counts = vals.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_totals(counts, value_col, ["_c"], groups)
+    counts = (df.select(*groups, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranked = running_totals(counts, "_v", ["_c"], groups, rows_per_bucket=rows_per_bucket)
     ranked = ranked.withColumn("_end", F.col("cum__c")).withColumn("_start", F.col("cum__c") - F.col("_c") + 1)
     sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
@@ -164,55 +142,20 @@ def distributed_quantiles(vals: DataFrame, value_col: str, probs: Sequence[float
     hit_hi = (F.col("_start") <= F.col("_hi")) & (F.col("_end") >= F.col("_hi"))
     picked = (joined.where(hit_lo | hit_hi)
               .groupBy(*groups, "prob", "_frac")
-              .agg(F.min(F.when(hit_lo, F.col(value_col))).alias("_vlo"),
-                   F.min(F.when(hit_hi, F.col(value_col))).alias("_vhi")))
+              .agg(F.min(F.when(hit_lo, F.col("_v"))).alias("_vlo"),
+                   F.min(F.when(hit_hi, F.col("_v"))).alias("_vhi")))
     return picked.select(*groups, "prob",
                          (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
 
 
-def quantile_wide(df: DataFrame, value_col: str, probs: Sequence[float], names: Sequence[str],
-                  groups: Sequence[str] = (), max_distinct: int = EXACT_PERCENTILE_MAX_DISTINCT) -> DataFrame:
-    """Exact quantiles pivoted to one column per probability (named by ``names``)."""
-    long = exact_quantiles(df, value_col, probs, groups, max_distinct)
-    aggs = [F.max(F.when(F.col("prob") == F.lit(float(p)), F.col("value"))).alias(nm)
-            for p, nm in zip(probs, names)]
-    if groups:
-        return long.groupBy(*groups).agg(*aggs)
-    return long.agg(*aggs)
+def multi_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of several columns in one job: long table ``(column_name, prob, value)``.
 
-
-def multi_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    max_distinct: int = EXACT_PERCENTILE_MAX_DISTINCT) -> DataFrame:
-    """Exact quantiles of several columns: long table ``(column_name, prob, value)``.
-
-    One aggregate checks the distinct counts; columns whose values fit Spark's exact
-    ``percentile`` buffer are answered together in one more aggregate, the rest by
-    the distributed path.
+    A column without values has null quantiles.
     """
-    cols = list(cols)
-    spark = df.sparkSession
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), 0.05).alias(f"_d{i}")
-                   for i, c in enumerate(cols)]).first()
-    small = [c for i, c in enumerate(cols) if est[f"_d{i}"] <= max_distinct]
-    big = [c for c in cols if c not in small]
-    parts = []
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    if small:
-        one = df.agg(*[F.percentile(F.col(f"`{c}`").cast("double"), list(probs)).alias(f"_q{i}")
-                       for i, c in enumerate(small)])
-        structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_q{i}").alias("qs"))
-                   for i, c in enumerate(small)]
-        long = one.select(F.inline(F.array(*structs)))
-        parts.append(long.select("column_name", F.posexplode(F.coalesce(
-            F.col("qs"), F.array_repeat(F.lit(None).cast("double"), len(probs)))).alias("_i", "value"))
-            .select("column_name", F.element_at(prob_arr, F.col("_i") + 1).alias("prob"), "value"))
-    for c in big:
-        vals = df.select(F.col(f"`{c}`").cast("double").alias("_v")).where(F.col("_v").isNotNull())
-        parts.append(distributed_quantiles(vals, "_v", probs).select(
-            F.lit(c).alias("column_name"), "prob", "value"))
-    if not parts:
-        return spark.createDataFrame([], "column_name string, prob double, value double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = {f"_q{i}": c for i, c in enumerate(cols)}
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(n) for n, c in names.items()])
+    found = exact_quantiles(values.unpivot([], list(names), "_name", "_value"), "_value", probs, ["_name"])
+    wanted = df.sparkSession.createDataFrame([(n, c, float(p)) for n, c in names.items() for p in probs],
+                                             "_name string, column_name string, prob double")
+    return wanted.join(found, ["_name", "prob"], "left").select("column_name", "prob", "value")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cargoscope.operators import classification as K
-from cargoscope.operators.ordering import exact_quantiles, running_totals
+from cargoscope.operators.ordering import exact_quantiles, multi_quantiles, running_totals
 
 
 @pytest.fixture(scope="module")
@@ -70,20 +70,28 @@ def test_threshold_metrics_counts_equal_as_positive(spark):
     assert none["precision"] == 0.0 and none["f1"] == 0.0
 
 
-@pytest.mark.parametrize("max_distinct", [0, 10 ** 9])
-def test_exact_quantiles_both_paths(spark, max_distinct):
+@pytest.mark.parametrize("rows_per_bucket", [50, 10 ** 6])
+def test_exact_quantiles_in_many_buckets_and_one(spark, rows_per_bucket):
     rng = np.random.default_rng(5)
     v = np.round(rng.standard_cauchy(4000), 2)
     g = rng.integers(0, 4, 4000)
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(g, v)], "g int, v double")
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    for r in exact_quantiles(df, "v", probs, ["g"], max_distinct=max_distinct).collect():
+    for r in exact_quantiles(df, "v", probs, ["g"], rows_per_bucket=rows_per_bucket).collect():
         assert r["value"] == pytest.approx(np.quantile(v[g == r["g"]], r["prob"]), rel=1e-12, abs=1e-12)
 
 
+def test_quantiles_of_several_columns(spark):
+    df = spark.createDataFrame([(1.0, 7, None), (2.0, 7, None), (2.0, None, None), (10.0, None, None)],
+                               "`a.b` double, c int, empty double")
+    got = {(r.column_name, r.prob): r.value for r in multi_quantiles(df, ["a.b", "c", "empty"], [0.5, 0.9]).collect()}
+    assert got == {("a.b", 0.5): 2.0, ("a.b", 0.9): pytest.approx(7.6), ("c", 0.5): 7.0, ("c", 0.9): 7.0,
+                   ("empty", 0.5): None, ("empty", 0.9): None}
+
+
 def test_running_totals_descending(spark):
     df = spark.createDataFrame([(float(i), 1) for i in range(1000)], "s double, c int")
-    out = {r["s"]: r["cum_c"] for r in running_totals(df, "s", ["c"], descending=True, cut_points=16).collect()}
+    out = {r["s"]: r["cum_c"] for r in running_totals(df, "s", ["c"], descending=True, rows_per_bucket=60).collect()}
     assert out[999.0] == 1 and out[0.0] == 1000 and out[500.0] == 500
 
 
