@@ -25,6 +25,7 @@ import pyspark.sql.functions as F
 from cargoscope.functions.columns import zero_div
 from cargoscope.functions.distributions import Z_975, chi2_sf, normal_two_sided
 from cargoscope.operators.ordering import running_totals
+from cargoscope.operators.regression import rank_deficient
 
 FEATURES = "_features"
 
@@ -117,6 +118,15 @@ class NewtonResult:
     iterations: int
 
 
+def _least_information(hess: np.ndarray, start: np.ndarray) -> float:
+    """Smallest share of its information at zero coefficients that a direction of the design still has.
+
+    It tends to 0 along a direction that separates the classes.
+    """
+    root = np.linalg.inv(np.linalg.cholesky(start))
+    return float(np.linalg.eigvalsh(root @ hess @ root.T).min())
+
+
 def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weights: Sequence[Column],
                           c: float | None = 1.0, max_iter: int = 100, tol: float = 1e-10) -> list[NewtonResult]:
     """Fit one logistic model per weight column in shared passes over ``df``.
@@ -124,8 +134,8 @@ def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weigh
     Each model minimises 0.5 |b|^2 + C sum w_i logloss_i (intercept unpenalised; C = None for
     no penalty) by Newton's method with step halving.  Every pass evaluates all unfinished
     models, so k models (for example k cross-validation folds, each leaving its fold out with
-    weight 0) cost the passes of the slowest one instead of k times as many.  Raises when an
-    unpenalised maximum does not exist.
+    weight 0) cost the passes of the slowest one instead of k times as many.  Raises when a fit
+    does not converge, and when an unpenalised maximum does not exist or is not unique.
     """
     n_models = len(weights)
     k = len(terms) + 1
@@ -143,6 +153,9 @@ def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weigh
 
     b = np.zeros((n_models, k))
     loss, grad, hess, wsum, wy = _newton_pass(data, terms, b)
+    if c is None and any(rank_deficient(h) for h in hess):
+        raise ArithmeticError("the terms are collinear; the maximum-likelihood estimate is not unique")
+    start = hess.copy()
     obj = objective(loss, b)
     step = np.zeros((n_models, k))
     t = np.ones(n_models)
@@ -185,12 +198,12 @@ def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weigh
             b[m], loss[m], grad[m], hess[m], obj[m] = trial[m], nloss[m], ngrad[m], nhess[m], nobj[m]
             iters[m] += 1
             t[m] = 1.0
-            if c is None and np.max(np.abs(b[m])) > 1e4:
+            if c is None and _least_information(hess[m], start[m]) < 1e-10:
                 raise ArithmeticError("the maximum-likelihood estimate does not exist (separated classes)")
-            if converged or iters[m] >= max_iter:
-                if c is None and not converged:
-                    raise ArithmeticError("the maximum-likelihood fit did not converge")
+            if converged:
                 done[m] = True
+            elif iters[m] >= max_iter:
+                raise ArithmeticError(f"the logistic fit did not converge in {max_iter} steps")
             else:
                 propose(m)
     return [NewtonResult(b[m].copy(), scale * hess[m] + np.diag(pen), float(loss[m]), float(wsum[m]), float(wy[m]),

@@ -147,7 +147,7 @@ def hc3_covariance(df: DataFrame, fit: OlsFit, ycol: str) -> np.ndarray:
             x = pdf[terms].to_numpy(dtype=np.float64)
             y = pdf[ycol].to_numpy(dtype=np.float64)
             e = y - x @ coef
-            h = np.einsum("ij,jk,ik->i", x, b_inv, x)
+            h = ((x @ b_inv) * x).sum(axis=1)
             w = e * e / np.square(1.0 - h)
             acc += (x * w[:, None]).T @ x
         ii, jj = np.triu_indices(k)
@@ -186,29 +186,28 @@ def fit_summary(fit: OlsFit) -> dict:
             "condition_number": float(math.sqrt(ev.max() / ev.min())) if ev.min() > 0 else None}
 
 
-def vif_table(fit: OlsFit) -> list[tuple[str, float | None]]:
-    """VIF of each non-constant term from the centred cross-product matrix."""
-    ci = fit.terms.index("const")
-    idx = [i for i in range(fit.p) if i != ci]
-    n = fit.n
-    sums = fit.xtx[ci, idx]
-    s = fit.xtx[np.ix_(idx, idx)] - np.outer(sums, sums) / n
-    d = np.sqrt(np.clip(np.diag(s), 0, None))
-    out = []
-    ok = d > 0
-    sub = [i for i, good in enumerate(ok) if good]
-    r = s[np.ix_(sub, sub)] / np.outer(d[sub], d[sub])
-    try:
-        inv = np.linalg.inv(r) if not rank_deficient(r) else None
-    except np.linalg.LinAlgError:
-        inv = None
-    pos = {j: k for k, j in enumerate(sub)}
-    for k, i in enumerate(idx):
-        if k in pos and inv is not None:
-            out.append((fit.terms[i], float(inv[pos[k], pos[k]])))
-        else:
-            out.append((fit.terms[i], None))
-    return out
+def vif_table(terms: Sequence[str], xtx: np.ndarray, n: int) -> list[tuple[str, float | None]]:
+    """VIF of each non-constant term from the centred cross-product matrix.
+
+    Null for a constant term and for terms that others determine exactly.
+    """
+    ci = list(terms).index("const")
+    idx = [i for i in range(len(terms)) if i != ci]
+    centred = xtx[np.ix_(idx, idx)] - np.outer(xtx[ci, idx], xtx[ci, idx]) / n
+    varies = np.flatnonzero(np.diag(centred) > 1e-12 * np.diag(xtx)[idx])
+    sd = np.sqrt(np.diag(centred)[varies])
+    ev, vec = np.linalg.eigh(centred[np.ix_(varies, varies)] / np.outer(sd, sd))
+    null = ev <= 1e-11 * ev.max(initial=0)
+    vif = np.square(vec[:, ~null]) @ (1 / ev[~null])
+    determined = (np.abs(vec[:, null]) > 1e-6).any(axis=1)
+    found = {idx[k]: float(v) for k, v, d in zip(varies, vif, determined) if not d}
+    return [(terms[i], found.get(i)) for i in idx]
+
+
+def inflation_factors(df: DataFrame, terms: Sequence[str]) -> list[tuple[str, float | None]]:
+    """VIF of the term columns (which include 'const'); needs no fit, so collinear terms are allowed."""
+    cp = _cross_products(df, terms, [])
+    return vif_table(terms, cp["xtx"], cp["n"])
 
 
 def residual_column(fit: OlsFit, ycol: str) -> Column:

@@ -123,7 +123,7 @@ def clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     table = table.withColumns(grouped)
     ledger += [(c, "added", "grouped") for c in grouped]
     sources = {c: q(c) for c in ONE_HOT_COLUMNS}
-    sources.update({g: q(g) for g in grouped})
+    sources.update({c: q(f"{c}_grouped") for c in GROUPED_COLUMNS})
     plan = C.one_hot_plan(table, sources)
     table = C.add_one_hot(table, sources, plan)
     indicators = [p[2] for p in plan]

@@ -88,10 +88,8 @@ def validation_checks(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
         F.coalesce(F.max(F.abs(F.col("sales_log") - F.log1p("sales"))), F.lit(0.0)).alias("slog_gap"),
         F.coalesce(F.max(F.abs(F.col("benefit_signed_log") - signed_log(q(PROFIT)))), F.lit(0.0)).alias("blog_gap"),
     ]
-    groups = {c: [x for x in cols if x.startswith(f"{c}_") and x != f"{c}_grouped"] for c in ONE_HOT_COLUMNS}
-    groups.update({f"{c}_grouped": [x for x in cols if x.startswith(f"{c}_grouped_")] for c in GROUPED_COLUMNS})
-    for c in ONE_HOT_COLUMNS:
-        groups[c] = [x for x in groups[c] if not any(x.startswith(f"{g}_grouped") for g in GROUPED_COLUMNS)]
+    groups = {c: [x for x in cols if x.startswith(f"{c}_") and x != f"{c}_grouped"]
+              for c in ONE_HOT_COLUMNS + GROUPED_COLUMNS}
     onehot = []
     for i, (g, members) in enumerate(groups.items()):
         if members:

@@ -33,7 +33,7 @@ METRIC_SCHEMA = ("model string, threshold double, split string, accuracy double,
 
 
 def _design_on_all_rows(df: DataFrame) -> Design:
-    design = order_time_design(df)
+    design = order_time_design(df, "loss")
     design.scale = fit_scaler(df, {t: design.numeric_exprs[t] for t in SCALED})
     return design
 
@@ -71,7 +71,7 @@ class LossStudy:
         self.spark = spark
         df = order_lines(spark, data_dir)
         split = stratified_split(df, loss(), [KEY], SEED, TEST_SHARE)
-        self.design = order_time_design(df)
+        self.design = order_time_design(df, "loss")
         raw_frame = split.select(KEY, "split", loss().alias(LABEL), *self.design.columns())
         raw_frame = persist_reliably(raw_frame)
         train = raw_frame.where(F.col("split") == "train")

@@ -19,11 +19,14 @@ from cargoscope.operators import regression as R
 from cargoscope.operators.cleaning import grouped_expr, top_levels
 from cargoscope.operators.design import Design, fit_design, stratified_split
 from cargoscope.plans.domain import KEY, PROFIT, SEED, TEST_SHARE, loss, order_ts
+from cargoscope.plans.policy import guard_features
 from cargoscope.session import new_work_dir, published
 from cargoscope.sources.tables import order_lines
 
 Y = "_y"
 Z = "_z"
+NUMERIC = ["order_item_product_price", "order_item_quantity", "order_item_discount_rate"]
+GROUPS = ["shipping_mode", "market", "customer_segment", "payment_type"]
 QQ_PROBS = [round(i / 100, 2) for i in range(1, 100)]
 
 
@@ -33,18 +36,12 @@ def category_group(df: DataFrame):
     return grouped_expr("category_name", keep)
 
 
-def order_time_design(df: DataFrame, numeric_extra: dict | None = None) -> Design:
-    """Fit the profit and loss design on the given rows."""
+def order_time_design(df: DataFrame, model: str = "profit") -> Design:
+    """Fit the profit and loss design on the given rows; refuses columns that leak the model's target."""
+    guard_features(model, NUMERIC + GROUPS + ["order_date_text", "category_name"])
     ts = order_ts()
-    numeric = {"order_item_product_price": F.col("order_item_product_price"),
-               "order_item_quantity": F.col("order_item_quantity"),
-               "order_item_discount_rate": F.col("order_item_discount_rate"),
-               "order_month": F.month(ts), "order_weekday": weekday_monday0(ts)}
-    numeric.update(numeric_extra or {})
-    groups = {"shipping_mode": F.col("shipping_mode"), "market": F.col("market"),
-              "customer_segment": F.col("customer_segment"), "payment_type": F.col("payment_type"),
-              "category_group": category_group(df)}
-    return fit_design(df, numeric, groups)
+    numeric = {c: F.col(c) for c in NUMERIC} | {"order_month": F.month(ts), "order_weekday": weekday_monday0(ts)}
+    return fit_design(df, numeric, {c: F.col(c) for c in GROUPS} | {"category_group": category_group(df)})
 
 
 def design_frame(df: DataFrame, design: Design, extra=()) -> DataFrame:
@@ -127,8 +124,9 @@ def ols_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation factor of every non-constant design term, largest first."""
-    _, fit = _full_fit(spark, data_dir)
-    rows = R.vif_table(fit)
+    df = order_lines(spark, data_dir)
+    design = order_time_design(df)
+    rows = R.inflation_factors(design_frame(df, design), _terms(design))
     rows.sort(key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     return result_frame(spark, [(t, v, i + 1) for i, (t, v) in enumerate(rows)], "term string, vif double, rank int")
 
@@ -236,7 +234,7 @@ def profit_ols_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     norm = R.residual_normality(train, raw, Y)
     bp = R.breusch_pagan(train, raw, Y)
-    vifs = [v for _, v in R.vif_table(raw) if v is not None]
+    vifs = [v for _, v in R.vif_table(raw.terms, raw.xtx, raw.n) if v is not None]
     tables["ols_diagnostics"] = result_frame(spark, 
         [("ols_raw", norm["skewness"], norm["excess_kurtosis"], norm["jb_p"], bp["p_value"], max(vifs) if vifs else None)],
         "model string, resid_skew double, resid_excess_kurtosis double, jarque_bera_p double, "

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+import pyspark.sql.functions as F
 
-from cargoscope.operators.classification import choose_thresholds, precision_recall, roc_curve
-from cargoscope.operators.describe import corr_matrix
+from cargoscope.operators.classification import choose_thresholds, logit_inference, precision_recall, roc_curve
+from cargoscope.operators.describe import contingency, corr_matrix
+from cargoscope.operators.regression import inflation_factors
 from cargoscope.sources.csv import multiset_mismatch
 
 
@@ -36,3 +38,28 @@ def test_curves_start_at_the_highest_score(spark):
 def test_each_row_has_one_partner(spark, back, unmatched):
     schema = "k int, v double"
     assert multiset_mismatch(spark.createDataFrame([(1, 1.0), (1, 1.0)], schema), spark.createDataFrame(back, schema)) == unmatched
+
+
+def test_contingency_fills_absent_cells(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "r string, c int")
+    got = {tuple(x) for x in contingency(df, F.col("r"), F.col("c")).collect()}
+    assert got == {("a", 1, 2), ("a", None, 0), ("b", 1, 0), ("b", None, 1)}
+
+
+def test_only_collinear_terms_have_no_inflation_factor(spark):
+    df = spark.range(60).selectExpr("1d const", "cast(id % 7 as double) a", "2 * (id % 7) + 1d b",
+                                    "cast(id * id % 11 as double) c", "3d fixed")
+    vif = dict(inflation_factors(df, ["const", "a", "b", "c", "fixed"]))
+    x = df.toPandas()
+    assert vif["a"] is None and vif["b"] is None and vif["fixed"] is None
+    assert vif["c"] == pytest.approx(1 / (1 - x.a.corr(x.c) ** 2))
+
+
+@pytest.mark.parametrize("terms,label,message", [
+    (["a", "b"], "noise", "collinear"), (["a"], "apart", "separated"), (["level"], "partly", "separated")])
+def test_no_estimate_for_degenerate_classes(spark, terms, label, message):
+    df = spark.range(0, 200, 1, 1).selectExpr(
+        "cast(id as double) a", "2d * id b", "cast(id % 5 = 0 as double) level", "cast(id * 7 % 3 = 0 as int) noise",
+        "cast(id >= 100 as int) apart", "cast(id % 5 = 0 or id % 2 = 0 as int) partly")
+    with pytest.raises(ArithmeticError, match=message):
+        logit_inference(df, terms, label)
