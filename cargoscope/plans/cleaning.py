@@ -9,14 +9,15 @@ of the raw scan until it is written.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, and_
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 import pyspark.sql.functions as F
 
-from cargoscope.operators.common import result_frame
 from cargoscope.operators import cleaning as C
-from cargoscope.operators.common import numeric_columns, q
+from cargoscope.operators.common import CheckFailed, numeric_columns, q, result_frame
 from cargoscope.plans.domain import KEY, LATE, ORDER_TEXT, PROFIT
 from cargoscope.plans.policy import DROP_POLICY, GROUPED_COLUMNS, ONE_HOT_COLUMNS, PROTECTED
 from cargoscope.session import new_work_dir
@@ -145,6 +146,45 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "order_lines_clean"))
 
 
+def indicators_by_prefix(table: DataFrame, sources: list[str]) -> dict[str, list[str]]:
+    """The numeric columns named ``<source>_<level>`` of each source, by the longest source that fits.
+
+    A source without any such column is an error that names it.
+    """
+    found = {s: [] for s in sources}
+    for name in numeric_columns(table):
+        fits = [s for s in sources if name.startswith(f"{s}_")]
+        if fits:
+            found[max(fits, key=len)].append(name)
+    empty = [s for s, names in found.items() if not names]
+    if empty:
+        raise CheckFailed(f"no indicator columns for {empty}")
+    return found
+
+
+def indicator_summary(table: DataFrame, sources: list[str]) -> DataFrame:
+    """Per encoded source: its indicators, the rows that are no sound encoding, and the commonest level."""
+    groups = indicators_by_prefix(table, sources)
+    aggs = [F.count(F.lit(1))]
+    for names in groups.values():
+        binary = reduce(and_, [F.coalesce(q(c).isin(0, 1), F.lit(False)) for c in names])
+        one = reduce(add, [q(c) for c in names]) == 1
+        aggs += [F.count_if(~(binary & F.coalesce(one, F.lit(False)))), *[F.count_if(q(c) == 1) for c in names]]
+    lines, *rest = table.agg(*[a.alias(f"_{i}") for i, a in enumerate(aggs)]).first()
+    rows = []
+    for source, names in groups.items():
+        bad, counts, rest = rest[0], rest[1:len(names) + 1], rest[len(names) + 1:]
+        commonest = min(zip(names, counts), key=lambda x: (-x[1], x[0]))[0]
+        rows.append((source, len(names), lines, bad, commonest[len(source) + 1:]))
+    return result_frame(table.sparkSession, rows, "source_column string, indicators bigint, lines bigint, "
+                                                  "bad_lines bigint, commonest string")
+
+
+def indicator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the indicators of each encoded column of the cleaned table add up to one per line."""
+    return indicator_summary(clean_order_lines(spark, data_dir), ONE_HOT_COLUMNS + GROUPED_COLUMNS)
+
+
 def csv_roundtrip(df: DataFrame, label: str = "csv_roundtrip") -> DataFrame:
     """Write a table as CSV, read it back with its schema and compare the two as multisets."""
     spark = df.sparkSession

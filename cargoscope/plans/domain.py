@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 import pyspark.sql.functions as F
 
 from cargoscope.functions.columns import loss_flag, parse_order_time
@@ -41,3 +41,14 @@ def late() -> Column:
 
 def order_ts() -> Column:
     return parse_order_time(F.col(ORDER_TEXT))
+
+
+def checked_order_ts() -> Column:
+    """The order time of a line; a text that is no such time fails the job."""
+    text = F.coalesce(F.col(ORDER_TEXT), F.lit("null"))
+    return F.coalesce(order_ts(), F.raise_error(F.concat(F.lit("not an order time: "), text)))
+
+
+def distinct_lines(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per line key, with these columns; of copies that differ, the smallest in column order."""
+    return df.groupBy(KEY).agg(F.min(F.struct(*columns)).alias("line")).select(KEY, "line.*")

@@ -112,6 +112,18 @@ def signed_log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.select(KEY, F.col(Y).alias("actual"), inverse_signed_log(fit.prediction()).alias("predicted"))
 
 
+def residual_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write actual, fitted and residual of every line under both profit fits, for the residual charts."""
+    df = order_lines(spark, data_dir)
+    design = order_time_design(df)
+    frame = design_frame(df, design, [F.col(KEY)])
+    raw, slog = R.fit_ols(frame, _terms(design), [Y, Z])
+    points = [F.struct(F.lit(name).alias("model"), F.col(KEY), F.col(y).alias("actual"), fit.prediction().alias("fitted"))
+              for name, y, fit in [("raw", Y, raw), ("signed_log", Z, slog)]]
+    lines = frame.select(F.inline(F.array(*points)))
+    return published(lines.withColumn("residual", F.col("actual") - F.col("fitted")), "residual_points")
+
+
 def ols_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """R squared, adjusted R squared, F test, log-likelihood, AIC, BIC and condition number."""
     _, fit = _full_fit(spark, data_dir)

@@ -7,8 +7,8 @@ options are switched off.  Quotes are doubled (RFC 4180) and lines end in LF.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql.types import StringType, StructField, StructType
 import pyspark.sql.functions as F
 
 CSV_OPTIONS = {
@@ -28,6 +28,10 @@ CSV_OPTIONS = {
 WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000"}
 
+# Tokens by which the source system marks a missing value; case and spaces count.
+NULL_TOKENS = ["NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN",
+               "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write a headed UTF-8 CSV folder (one part file per task)."""
@@ -40,6 +44,28 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .schema(schema).csv(path))
 
 
+def import_export(spark: SparkSession, path: str, schema: StructType, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read a headed CSV export as the source system delivers it, with the declared schema.
+
+    Empty fields and the tokens in ``NULL_TOKENS`` are null in every column.  A missing file, a
+    header with other names or a field that does not fit its column's type is an error.
+    """
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    raw = (spark.read.options(**{**READ_OPTIONS, "encoding": encoding}).option("multiLine", "true")
+           .option("mode", "FAILFAST").option("enforceSchema", "false").schema(text).csv(path))
+
+    def typed(field: StructField) -> Column:
+        name = "`" + field.name.replace("`", "``") + "`"
+        value = F.when(~F.col(name).isin("", *NULL_TOKENS), F.col(name))
+        if field.dataType == StringType():
+            return value.alias(field.name)
+        misfit = F.raise_error(F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), value))
+        parsed = value.try_cast(field.dataType)
+        return F.when(value.isNotNull(), F.coalesce(parsed, misfit)).alias(field.name)
+
+    return raw.select(*[typed(f) for f in schema.fields])
+
+
 def multiset_mismatch(a: DataFrame, b: DataFrame, rel: float = 1e-7, abs_tol: float = 1e-9) -> int:
     """Rows of either side without an equal partner on the other, as multisets.
 

@@ -7,14 +7,18 @@ to their own key.  No watermark is set: a line is never dropped for arriving
 late, and the state holds one row per key, which grows with the number of
 months or modes, not with the number of lines.
 
-Each micro-batch writes the complete aggregate to the result table, so a batch
-replayed after a failure rewrites the same table: with the checkpoint this gives
-exactly-once results.  A stopped query resumes from its checkpoint and skips
-files it has already committed.
+Each micro-batch writes the complete aggregate as a new version of the result table,
+and readers take the last complete version, so the table is never missing and a batch
+replayed after a failure only adds an equal version: with the checkpoint this gives
+exactly-once results.  A stopped query resumes from its checkpoint and skips files it
+has already committed.  Versions are small (one row per key); old ones may be deleted.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 import pyspark.sql.functions as F
@@ -67,7 +71,8 @@ def run_available(agg: DataFrame, result_path: str, checkpoint_path: str, query_
     files that arrived since.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        version = os.path.join(result_path, f"batch={batch_id}", f"attempt=a{uuid.uuid4().hex}")
+        batch.coalesce(1).write.parquet(version)
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path).trigger(availableNow=True))
@@ -79,9 +84,17 @@ def run_available(agg: DataFrame, result_path: str, checkpoint_path: str, query_
         raise q.exception()
 
 
+def latest(spark: SparkSession, result_path: str) -> DataFrame:
+    """The last complete version of a maintained result table."""
+    versions = spark.read.parquet(result_path)
+    last = versions.agg(F.max(F.struct("batch", "attempt")).alias("v")).select("v.*").first()
+    return versions.where((F.col("batch") == last["batch"]) & (F.col("attempt") == last["attempt"])).drop(
+        "batch", "attempt")
+
+
 def monthly_trend_view(spark: SparkSession, result_path: str) -> DataFrame:
     """Monthly lines, late rate and loss rate from the maintained sums."""
-    s = spark.read.parquet(result_path)
+    s = latest(spark, result_path)
     return s.select("month", F.col("lines").cast("bigint").alias("lines"),
                     (F.col("late_lines") / F.col("lines")).alias("late_rate"),
                     (F.col("loss_lines") / F.col("lines")).alias("loss_rate"))
@@ -89,7 +102,7 @@ def monthly_trend_view(spark: SparkSession, result_path: str) -> DataFrame:
 
 def kpi_view(spark: SparkSession, result_path: str) -> DataFrame:
     """Headline figures from the maintained sums."""
-    s = spark.read.parquet(result_path)
+    s = latest(spark, result_path)
     return s.select(F.col("lines").cast("bigint").alias("n_rows"),
                     (F.col("late_lines") / F.col("lines")).alias("late_rate"),
                     (F.col("loss_lines") / F.col("lines")).alias("loss_rate"),
@@ -100,7 +113,7 @@ def kpi_view(spark: SparkSession, result_path: str) -> DataFrame:
 
 def mode_late_view(spark: SparkSession, result_path: str) -> DataFrame:
     """Late rate per mode and the mode-by-late chi-square and Cramer's V from the maintained sums."""
-    s = spark.read.parquet(result_path).cache()
+    s = latest(spark, result_path).cache()
     counts = [(r["shipping_mode"], r["lines"], r["late_lines"]) for r in s.collect()]
     chi2, dfree, v = pearson_flag_table(counts, yates_when_df1=True)
     test = {"chi_square": chi2, "df": dfree, "cramers_v": v}

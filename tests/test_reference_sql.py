@@ -7,8 +7,10 @@ import os
 import pytest
 
 from cargoscope.plans import association as A
+from cargoscope.plans import breakdowns as B
 from cargoscope.plans import cleaning as C
 from cargoscope.plans import exploration as E
+from cargoscope.plans import orders as O
 from cargoscope.plans import preparation as P
 from cargoscope.plans import profiling as Q
 from tests.oracle import assert_same
@@ -52,6 +54,11 @@ CASES = [
     (P.ordinal_codes, P.ORDINAL_CODES_SQL, ["column_name", "label"]),
     (P.standardize, P.STANDARDIZE_SQL, ["column_name"]),
     (P.balanced_weights, P.BALANCED_WEIGHTS_SQL, ["class_value"]),
+    (B.late_by_week, B.LATE_BY_WEEK_SQL, ["iso_week"]),
+    (B.product_margin_bands, B.PRODUCT_MARGIN_BANDS_SQL, ["price_band", "discount_band"]),
+    (B.mode_adjusted_late_rates, B.MODE_ADJUSTED_LATE_RATES_SQL, ["dimension", "label"]),
+    (B.explainable_profit, B.EXPLAINABLE_PROFIT_SQL, None),
+    (O.order_table, O.ORDER_TABLE_SQL, ["order_id"]),
 ]
 
 
