@@ -166,6 +166,25 @@ def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_frame(spark, [(r["n"], r["dw"])], "n bigint, dw double")
 
 
+def profit_assumption_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the residual tests and the largest inflation factor of both profit fits side by side."""
+    df = order_lines(spark, data_dir)
+    design = order_time_design(df)
+    frame = design_frame(df, design, [order_ts().alias("_ts"), F.col(KEY).alias("_key")]).cache()
+    rows = []
+    for name, y, fit in zip(["raw", "signed_log"], [Y, Z], R.fit_ols(frame, _terms(design), [Y, Z])):
+        normal, equal = R.residual_normality(frame, fit, y), R.breusch_pagan(frame, fit, y)
+        serial = R.durbin_watson(frame, ["_ts", "_key"], R.residual_column(fit, y))
+        factors = [v for _, v in R.vif_table(fit.terms, fit.xtx, fit.n) if v is not None]
+        rows.append((name, normal["skewness"], normal["excess_kurtosis"], normal["jarque_bera"], normal["jb_p"],
+                     equal["statistic"], equal["p_value"], serial["dw"], max(factors, default=None)))
+    frame.unpersist()
+    return published(result_frame(
+        spark, rows, "model string, resid_skew double, resid_excess_kurtosis double, jarque_bera double, "
+        "jarque_bera_p double, breusch_pagan double, breusch_pagan_p double, durbin_watson double, max_vif double"),
+        "profit_assumption_tests")
+
+
 def residual_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual quantiles against normal quantiles with the residuals' mean and SD."""
     frame, fit = _full_fit(spark, data_dir)

@@ -83,3 +83,13 @@ def test_readers_get_the_last_complete_version(spark, tmp_path):
         spark.createDataFrame([(value,)], "lines long").write.parquet(
             str(tmp_path / "result" / f"batch={batch}" / f"attempt={attempt}"))
     assert [tuple(r) for r in latest(spark, str(tmp_path / "result")).collect()] == [(7,)]
+
+
+def test_assumption_tests_agree_with_the_single_diagnostics(spark, sf001):
+    rows = {r["model"]: r for r in profit.profit_assumption_tests(spark, sf001).collect()}
+    raw = rows["raw"]
+    normal = profit.residual_normality(spark, sf001).first()
+    assert raw["jarque_bera"] == pytest.approx(normal["jarque_bera"])
+    assert raw["breusch_pagan"] == pytest.approx(profit.breusch_pagan(spark, sf001).first()["statistic"])
+    assert raw["durbin_watson"] == pytest.approx(profit.durbin_watson(spark, sf001).first()["dw"])
+    assert raw["max_vif"] == rows["signed_log"]["max_vif"] == pytest.approx(profit.vif(spark, sf001).first()["vif"])
