@@ -22,7 +22,7 @@ from cargoscope.plans.domain import KEY, LATE, ORDER_TEXT, PROFIT
 from cargoscope.plans.policy import DROP_POLICY, GROUPED_COLUMNS, ONE_HOT_COLUMNS, PROTECTED
 from cargoscope.session import new_work_dir
 from cargoscope.sources.csv import multiset_mismatch, scan_csv, sink_csv
-from cargoscope.sources.tables import order_lines
+from cargoscope.sources.tables import keyed_order_lines, order_lines
 
 CALENDAR = ["order_ts", "order_year", "order_month", "order_weekday", "order_weekday_name"]
 LOG_SPECS = {"log": [("sales", "sales_log")], "signed": [(PROFIT, "benefit_signed_log")],
@@ -138,8 +138,11 @@ def clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw export, write the cleaned table and its ledger, and return the table read back."""
-    table, ledger = clean(order_lines(spark, data_dir))
+    """Clean the raw export, write the cleaned table and its ledger, and return the table read back.
+
+    The table carries ``row_key``, by which its rows pair with those of the export.
+    """
+    table, ledger = clean(keyed_order_lines(spark, data_dir))
     out = new_work_dir(spark, "clean_order_lines")
     table.write.parquet(os.path.join(out, "order_lines_clean"))
     ledger.coalesce(1).write.parquet(os.path.join(out, "column_ledger"))

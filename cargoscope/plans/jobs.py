@@ -9,13 +9,12 @@ import pyspark.sql.functions as F
 
 from cargoscope.functions.columns import parse_order_time, signed_log, weekday_monday0, weekday_name
 from cargoscope.operators.common import CheckFailed, q, result_frame
-from cargoscope.operators.profiling import duplicate_rows
 from cargoscope.plans import association, exploration
-from cargoscope.plans.cleaning import clean
+from cargoscope.plans.cleaning import clean, clean_order_lines
 from cargoscope.plans.domain import LATE, PROFIT
 from cargoscope.plans.policy import DROP_POLICY, GROUPED_COLUMNS, ONE_HOT_COLUMNS, UNSCALED_MEASURES
 from cargoscope.session import new_work_dir
-from cargoscope.sources.tables import order_lines
+from cargoscope.sources.tables import ROW_KEY, keyed_order_lines, order_lines
 
 
 def hypothesis_battery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +132,45 @@ def validation_checks(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
         m, s = cl[f"sm{i}"], cl[f"ss{i}"]
         looks_scaled = m is not None and s is not None and abs(m) < 0.05 and abs(s - 1) < 0.05
         add(f"unscaled:{c}", "not standardised", f"mean={m} sd={s}", not looks_scaled)
-    dups = duplicate_rows(raw).first()["repeated_rows"]
-    add("duplicate_rows_reported", "reported", dups, True)
     return checks
 
 
+RECONCILED = [PROFIT, "sales", "order_item_quantity"]
+
+
+def reconcile(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
+    """Per measure: lines of both sides, lines without a partner, changed values, negatives, and whether all is well.
+
+    Rows pair by their row key, so swapped values show even when every total is unchanged.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(ROW_KEY, F.lit(True).alias(name), *[F.col(m).alias(f"{name}_{m}") for m in RECONCILED])
+
+    pairs = side(raw, "raw").join(side(cleaned, "cleaned"), ROW_KEY, "full_outer")
+    kept, arrived = F.col("cleaned").isNotNull(), F.col("raw").isNotNull()
+    counts = [F.count("raw"), F.count("cleaned"), F.count_if(~kept), F.count_if(~arrived)]
+    for m in RECONCILED:
+        before, after = F.col(f"raw_{m}"), F.col(f"cleaned_{m}")
+        counts += [F.count_if(kept & arrived & ~before.eqNullSafe(after)), F.count_if(before < 0), F.count_if(after < 0)]
+    totals = tuple(pairs.agg(*[c.alias(f"_{i}") for i, c in enumerate(counts)]).first())
+    rows = []
+    for i, m in enumerate(RECONCILED):
+        changed, *negative = totals[4 + 3 * i:7 + 3 * i]
+        rows.append((m, *totals[:4], changed, *negative, totals[2] == totals[3] == changed == 0))
+    return rows
+
+
+def reconcile_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export, then prove row by row that no line is lost and no measure changed; fail otherwise."""
+    rows = reconcile(keyed_order_lines(spark, data_dir), clean_order_lines(spark, data_dir))
+    failed = [r for r in rows if not r[-1]]
+    if failed:
+        raise CheckFailed(f"the cleaned table does not match the export: {failed}")
+    return result_frame(spark, rows, "measure string, raw_lines bigint, cleaned_lines bigint, missing_lines bigint, "
+                                     "extra_lines bigint, changed_lines bigint, raw_negative bigint, "
+                                     "cleaned_negative bigint, passed boolean")
+
+
 def validate_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw export, then check the result independently; fail when any check fails."""
     raw = order_lines(spark, data_dir)

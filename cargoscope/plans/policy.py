@@ -66,10 +66,10 @@ UNSCALED_MEASURES = ["sales", "benefit_per_order", "order_item_discount", "order
                      "order_item_product_price", "order_item_total", "order_item_quantity",
                      "days_shipment_scheduled", "latitude", "longitude"]
 
-# Never a feature of any model: personal, empty, post-order, leaking or target columns,
-# and scheduled days (a twin of shipping mode).  Columns ending in _id are keys.
-NEVER_FEATURES = ["customer_email", "customer_fname", "customer_lname", "customer_password", "customer_street",
-                  "order_zipcode", "product_description", "product_image", "product_status", "order_status",
+# Never a feature of any model: the row key, personal, empty, post-order, leaking or target
+# columns, and scheduled days (a twin of shipping mode).  Columns ending in _id are keys.
+NEVER_FEATURES = ["row_key", "customer_email", "customer_fname", "customer_lname", "customer_password",
+                  "customer_street", "order_zipcode", "product_description", "product_image", "product_status", "order_status",
                   "days_shipping_real", "delivery_status", "shipping_date_text", "order_item_profit_ratio",
                   "order_profit_per_order", "benefit_per_order", "late_delivery_risk", "days_shipment_scheduled"]
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+import pyspark.sql.functions as F
 
 ORDER_LINES = "order_lines"
 PRODUCTS = "products"
 SHIPPING_MODES = "shipping_modes"
+ROW_KEY = "row_key"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +44,15 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(read_table(spark, data_dir, ORDER_LINES))
 
 
+def keyed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines with ``row_key``, the file and position of the row, which no two rows share.
+
+    Line ids repeat when a line was exported twice; the row key tells such copies apart.
+    """
+    place = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index").alias(ROW_KEY)
+    return nan_to_null(read_table(spark, data_dir, ORDER_LINES).select(place, "*"))
+
+
 def shipping_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected scheduled shipping days per shipping mode."""
     return read_table(spark, data_dir, SHIPPING_MODES)

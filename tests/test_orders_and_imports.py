@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 import pyspark.sql.functions as F
 
 from cargoscope.operators.common import CheckFailed
-from cargoscope.plans import orders, profit
+from cargoscope.plans import jobs, orders, profit
 from cargoscope.plans.cleaning import indicator_summary
 from cargoscope.sources.csv import import_export
 from cargoscope.streaming.aggregates import latest
@@ -93,3 +93,17 @@ def test_assumption_tests_agree_with_the_single_diagnostics(spark, sf001):
     assert raw["breusch_pagan"] == pytest.approx(profit.breusch_pagan(spark, sf001).first()["statistic"])
     assert raw["durbin_watson"] == pytest.approx(profit.durbin_watson(spark, sf001).first()["dw"])
     assert raw["max_vif"] == rows["signed_log"]["max_vif"] == pytest.approx(profit.vif(spark, sf001).first()["vif"])
+
+
+def test_reconciliation_finds_lost_and_swapped_rows(spark):
+    schema = "row_key string, benefit_per_order double, sales double, order_item_quantity long"
+    raw = [("f:0", 1.0, 5.0, 1), ("f:1", -2.0, 5.0, 1), ("f:2", None, 5.0, 2), ("f:3", 3.0, 5.0, 2)]
+    swapped = [("f:0", -2.0, 5.0, 1), ("f:1", 1.0, 5.0, 1), *raw[2:]]
+
+    def check(cleaned):
+        rows = jobs.reconcile(spark.createDataFrame(raw, schema), spark.createDataFrame(cleaned, schema))
+        return [r[1:] for r in rows]
+
+    assert check(raw) == [(4, 4, 0, 0, 0, 1, 1, True), (4, 4, 0, 0, 0, 0, 0, True), (4, 4, 0, 0, 0, 0, 0, True)]
+    assert check(swapped)[0] == (4, 4, 0, 0, 2, 1, 1, False)
+    assert check(raw[:3])[1] == (4, 3, 1, 0, 0, 0, 0, False)
