@@ -171,8 +171,11 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
 
     A task sees the sets of a signature by size and names one of those of similar size their
     pivot.  Frequent signatures are split; their parts meet later through the
-    postings.
+    postings, so a set that is alone in its part stays.
     """
+    # Signatures share counters; the median is what a counter holds from infrequent ones alone.
+    frequent = np.maximum(counts - int(np.median(counts)), 0)
+
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()
         for batch in batches:
@@ -187,11 +190,11 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
             if keys:
                 lengths = [len(s) for s in signatures]
                 signature = np.concatenate(signatures)
-                parts = counts[signature & np.uint64(COUNTERS - 1)] // SPLIT_SETS + 1
+                parts = frequent[signature & np.uint64(COUNTERS - 1)] // SPLIT_SETS + 1
                 key = np.repeat(np.array(keys, np.int64), lengths)
                 yield pd.DataFrame({"signature": signature.view(np.int64), "key": key,
                                     "size": np.repeat(np.array(sizes, np.int32), lengths),
-                                    "part": (key % parts).astype(np.int32)})
+                                    "part": (key % parts).astype(np.int32), "parts": parts.astype(np.int32)})
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -205,7 +208,7 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
         if held is not None and len(held):
             yield _shared(held, percent)
 
-    posted = docs.mapInPandas(post, "signature long, key long, size int, part int")
+    posted = docs.mapInPandas(post, "signature long, key long, size int, part int, parts int")
     return (posted.repartition("signature", "part").sortWithinPartitions("signature", "part", "size", "key")
             .mapInPandas(match, "signature long, key long, size int, pivot long"))
 
@@ -213,10 +216,10 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
 def _shared(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Postings with company, each with its pivot; rows are sorted by signature, part and size."""
     rows = rows.drop_duplicates(["signature", "key"])
-    signature, part = rows.signature.to_numpy(), rows.part.to_numpy()
+    signature, part, parts = rows.signature.to_numpy(), rows.part.to_numpy(), rows.parts.to_numpy()
     start = np.append(True, (signature[1:] != signature[:-1]) | (part[1:] != part[:-1]))
-    # A signature split into parts may have company elsewhere.
-    alone = start & np.append(start[1:], True) & (part == 0) & np.append(signature[1:] != signature[:-1], True)
+    # A set under a signature that is split into parts may have company in another part.
+    alone = start & np.append(start[1:], True) & (parts == 1)
     rows, start = rows[~alone], start[~alone]
     if not len(rows):
         return rows.assign(pivot=rows.key)[["signature", "key", "size", "pivot"]]
