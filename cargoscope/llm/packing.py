@@ -2,7 +2,8 @@
 
 Padding a batch to its longest document wastes tokens.  Dynamic programming over the
 histogram of all lengths picks the bucket boundaries that waste least, and each bucket is
-then cut into batches that fill a token budget.
+then cut into batches that fill a token budget.  Within a bucket documents keep a given order,
+such as that of a mix of sources, or are shuffled.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 import pyspark.sql.functions as F
 
 from cargoscope.llm.storage import written
 from cargoscope.llm.token_shards import tokenizer
-from cargoscope.operators.ordering import seeded_rank
+from cargoscope.operators.ordering import broadcast_if_small, seeded_rank
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
@@ -60,15 +61,31 @@ def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> li
     return sorted(bounds)
 
 
-def token_lengths(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Number of tokens of each text with its end token: ``doc_id, n_tokens``; null counts as empty."""
+def token_lengths(docs: DataFrame, tokenizer_path: str, position: Column | None = None) -> DataFrame:
+    """Number of tokens of each text with its end token: ``doc_id, n_tokens``; null counts as empty.
+
+    With a ``position``, a column of that name is added.
+    """
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = tokenizer(tokenizer_path).encode(batch.text.tolist())
-            yield pd.DataFrame({"doc_id": batch.doc_id, "n_tokens": [len(x) // 4 + 1 for x in ids]})
+            yield batch.drop(columns="text").assign(n_tokens=[len(x) // 4 + 1 for x in ids])
+
+    more = [] if position is None else [position.alias("position")]
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *more).where(
+        F.col("doc_id").isNotNull()).mapInPandas(measure, "doc_id long, n_tokens long" + ", position long" * len(more))
+
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where(
-        F.col("doc_id").isNotNull()).mapInPandas(measure, "doc_id long, n_tokens long")
+def _ranked_by_position(rows: DataFrame) -> DataFrame:
+    """Add ``rank``, the 1-based place of each row within its ``bucket_tokens`` by ``position``."""
+    rows = rows.withColumn("stretch", F.floor(F.col("position") / ROWS_PER_RANK_TASK))
+    before = Window.partitionBy("bucket_tokens").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each bucket and stretch of the order.
+    offsets = (rows.groupBy("bucket_tokens", "stretch").count()
+               .select("bucket_tokens", "stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
+    within = Window.partitionBy("bucket_tokens", "stretch").orderBy("position")
+    return (rows.join(broadcast_if_small(offsets), ["bucket_tokens", "stretch"])
+            .withColumn("rank", F.col("offset") + F.row_number().over(within)))
 
 
 def pack_by_length(lengths: DataFrame, n_buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET,
@@ -77,7 +94,9 @@ def pack_by_length(lengths: DataFrame, n_buckets: int = BUCKETS, token_budget: i
 
     Returns one row for each document: ``doc_id, n_tokens, bucket_tokens`` (the padded
     length), ``batch`` (numbered within the bucket) and ``place`` in the batch.  A document
-    longer than the budget has a batch of its own.  An empty table gives an empty result.
+    longer than the budget has a batch of its own.  If ``lengths`` has a ``position``, the
+    documents of a bucket fill its batches in that order, else in one shuffled by ``seed``.  An
+    empty table gives an empty result.
     """
     # One row for each distinct length, however many documents there are.
     histogram = lengths.groupBy("n_tokens").count().orderBy("n_tokens").toPandas()
@@ -87,13 +106,17 @@ def pack_by_length(lengths: DataFrame, n_buckets: int = BUCKETS, token_budget: i
     bucket = F.lit(bounds[-1])
     for bound in reversed(bounds[:-1]):
         bucket = F.when(F.col("n_tokens") <= bound, bound).otherwise(bucket)
-    placed = seeded_rank(lengths.withColumn("bucket_tokens", bucket.cast("long")), ["doc_id"], seed,
-                         strata=["bucket_tokens"], salt="pack", rank_col="rank", rows_per_bucket=ROWS_PER_RANK_TASK)
+    placed = lengths.withColumn("bucket_tokens", bucket.cast("long"))
+    if "position" in lengths.columns:
+        placed = _ranked_by_position(placed)
+    else:
+        placed = seeded_rank(placed, ["doc_id"], seed, strata=["bucket_tokens"], salt="pack", rank_col="rank",
+                             rows_per_bucket=ROWS_PER_RANK_TASK)
     room = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.greatest(F.lit(1), "bucket_tokens")))
     return placed.select("doc_id", "n_tokens", "bucket_tokens", F.floor((F.col("rank") - 1) / room).alias("batch"),
                          ((F.col("rank") - 1) % room).alias("place"))
 
 
-def packed_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Measure every text and deal all documents to batches."""
-    return pack_by_length(written(token_lengths(docs, tokenizer_path), "token-lengths"))
+def packed_documents(docs: DataFrame, tokenizer_path: str, position: Column | None = None) -> DataFrame:
+    """Measure every text and deal all documents to batches, in the order of ``position`` if given."""
+    return pack_by_length(written(token_lengths(docs, tokenizer_path, position), "token-lengths"))

@@ -8,7 +8,8 @@ from collections.abc import Callable
 from typing import BinaryIO
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+import pyspark.sql.functions as F
 
 from cargoscope.session import new_work_dir
 
@@ -25,6 +26,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_place(docs: DataFrame) -> Column:
+    """The place of each row of a written table in the order of its writing; it ascends with gaps.
+
+    ``docs`` must come straight from the reader.  The bits are the number of the writing task
+    (21), of its file (10) and of the row in the file (32).
+    """
+    name = docs["_metadata.file_name"]
+    task, file = (F.regexp_extract(name, p, 1) for p in (r"^part-(\d+)", r"-c(\d+)\."))
+    return (F.shiftleft(task.cast("long"), 42) + F.shiftleft(F.coalesce(file.try_cast("long"), F.lit(0)), 32)
+            + docs["_metadata.row_index"])
+
+
 def work_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

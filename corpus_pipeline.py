@@ -13,7 +13,7 @@ from cargoscope.llm.jaccard_join import drop_similar
 from cargoscope.llm.mixing import mixed
 from cargoscope.llm.packing import packed_documents
 from cargoscope.llm.queries import vocabulary_path
-from cargoscope.llm.storage import work_table, written
+from cargoscope.llm.storage import row_place, work_table, written
 from cargoscope.llm.toxicity import drop_toxic
 
 
@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deal all documents to batches of similar length."""
-    return packed_documents(docs, vocabulary_path())
+    """Deal all documents to batches of similar length, which follow the order of the mix."""
+    return packed_documents(docs, vocabulary_path(), row_place(docs))
 
 
 STAGES = [
