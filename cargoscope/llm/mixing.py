@@ -1,25 +1,32 @@
 """Interleave sources in proportion to target weights.
 
-Proportionate-fair scheduling: block ``j`` of a source with weight ``w`` may not come before
-slot ``floor(j / w)`` and must have come by slot ``ceil((j + 1) / w)``.  Taking the released
-block with the earliest deadline in each slot keeps every source within one block of its share
-at all times.  Weights are rounded to a whole number of slots in a period, after which the
-schedule repeats, so only one period is ever scheduled and each row finds its place on its own.
+Proportionate-fair scheduling: imagine all sources served at once, each at the rate of its
+weight until it runs dry, one block of rows in all for each slot.  A block may not come before
+the slot in which its imagined service begins and must have come by the slot in which it ends.
+Taking the released block with the earliest deadline in each slot keeps every source within one
+block of its share at all times, over the whole run.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
+import pandas as pd
 from pyspark.sql import DataFrame
 import pyspark.sql.functions as F
 
-from cargoscope.operators.ordering import seeded_rank
+from cargoscope.operators.ordering import broadcast_if_small, seeded_rank
 
 BLOCK_ROWS = 64
 ROWS_PER_RANK_TASK = 10_000
-PERIOD = 1000
+# Weights become whole shares of this number, which is as fine as a double.
+PERIOD = 1 << 53
+PLAN_ROWS = 100_000
 # Default weights are proportional to the row count to this power, which favours small sources.
 TEMPERATURE = 0.5
 
@@ -36,26 +43,41 @@ def slots_of(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
     return slots
 
 
-def pfair_schedule(slots: dict[str, int]) -> dict[str, list[int]]:
-    """The slots that each source's blocks take in one period, earliest deadline first."""
-    period = sum(slots.values())
+def pfair_schedule(slots: dict[str, int], blocks: dict[str, int] | None = None) -> dict[str, array]:
+    """The slots that each source's blocks take, earliest deadline first.
+
+    ``slots`` are the weights and ``blocks`` the number of blocks of each source, by default
+    those of one period.  Once a source runs dry, the others share its slots.
+    """
+    blocks = blocks or slots
+    by_end = sorted(slots, key=lambda s: blocks[s] / slots[s])
+    ends = [blocks[s] / slots[s] for s in by_end]
+    done = [0, *accumulate(blocks[s] for s in by_end)]
+    active = [*accumulate(slots[s] for s in reversed(by_end))][::-1]
+
+    def begin(source: str, block: int) -> tuple[int, int]:
+        """The slot in which the service of a block begins, and the first slot after the block before it."""
+        k = bisect_left(ends, block / slots[source])
+        slot, rest = divmod(active[k] * block, slots[source])
+        return done[k] + slot, done[k] + slot + (rest > 0)
+
     waiting = [(0, s, 0) for s in sorted(slots)]  # release, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []  # deadline, source, block
-    taken: dict[str, list[int]] = {s: [] for s in slots}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    ready: list[tuple[int, str, int, int]] = []  # deadline, source, block, release of the next
+    taken = {s: array("q") for s in slots}
+    for slot in range(done[-1]):
+        while waiting and (waiting[0][0] <= slot or not ready):
             _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // slots[source]), source, block))
-        _, source, block = heapq.heappop(ready)
+            release, deadline = begin(source, block + 1)
+            heapq.heappush(ready, (deadline, source, block, release))
+        _, source, block, release = heapq.heappop(ready)
         taken[source].append(slot)
-        if block + 1 < slots[source]:
-            heapq.heappush(waiting, ((block + 1) * period // slots[source], source, block + 1))
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, (release, source, block + 1))
     return taken
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS,
-                period: int = PERIOD, seed: int = 17) -> DataFrame:
+                seed: int = 17) -> DataFrame:
     """Give every document its place in a mix of the sources: ``doc_id, source, block, mix_order``.
 
     Documents of a source are shuffled by ``seed`` and cut into blocks.  ``mix_order`` ascends
@@ -75,19 +97,23 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     else:
         positive = {s: w for s, w in weights.items() if w > 0}
         weights = {s: positive.get(s, min(positive.values())) for s in counts}
-    slots = slots_of(weights, period)
-    plan = rows.sparkSession.createDataFrame(
-        [(s, slots[s], taken) for s, taken in pfair_schedule(slots).items()],
-        "source string, per_period long, slots array<long>")
+    slots, blocks = slots_of(weights), {s: -(-n // block_rows) for s, n in counts.items()}
+
+    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _ in range(len(batch)):
+                for source, taken in pfair_schedule(slots, blocks).items():
+                    for k in range(0, len(taken), PLAN_ROWS):
+                        part = taken[k:k + PLAN_ROWS]
+                        yield pd.DataFrame({"source": source, "block": range(k, k + len(part)), "slot": part})
+
+    # One row for each block.
+    planned = rows.sparkSession.range(0, 1, 1, 1).mapInPandas(plan, "source string, block long, slot long")
     ranked = seeded_rank(rows, ["doc_id"], seed, strata=["source"], salt="mix", rank_col="place",
                          rows_per_bucket=ROWS_PER_RANK_TASK)
     place = F.col("place") - 1
-    block = F.floor(place / block_rows)
-    slot = (F.floor(F.col("block") / F.col("per_period")) * sum(slots.values())
-            + F.element_at("slots", (F.col("block") % F.col("per_period") + 1).cast("int")))
-    # The plan has one row for each source and one slot for each part of a period.
-    return (ranked.withColumn("block", block).join(F.broadcast(plan), "source")
-            .select("doc_id", "source", "block", (slot * block_rows + place % block_rows).cast("long").alias("mix_order")))
+    return (ranked.withColumn("block", F.floor(place / block_rows)).join(broadcast_if_small(planned), ["source", "block"])
+            .select("doc_id", "source", "block", (F.col("slot") * block_rows + place % block_rows).cast("long").alias("mix_order")))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
