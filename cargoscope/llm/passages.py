@@ -3,7 +3,9 @@
 Texts are reduced to sampled k-mer seeds: of every few neighbouring runs of words the one with
 the smallest hash, so two texts that share a long enough run share a seed.  Each seed is
 matched with the first document that has it, which keeps matches linear in the number of
-copies.  The matches between two documents are chained in order with a cost for gaps, and the
+copies.  So is each pair of seeds some way apart: where both halves of a passage are common lines
+with other first documents, only the documents with the whole passage share the pairs across its
+middle.  The matches between two documents are chained in order with a cost for gaps, and the
 texts are aligned along each chain to find where the passage begins and ends.
 """
 
@@ -16,11 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 import pyspark.sql.functions as F
 
-from cargoscope.llm.shingles import ngram_hashes, word_hashes
+from cargoscope.llm.shingles import STEP, mix, ngram_hashes, word_hashes
 from cargoscope.llm.storage import written
 
 SEED_WORDS = 6
 WINDOW = 12
+# A seed is paired with the next one at least this many words on, so a pair spans half a passage or more.
+PAIR_WORDS = 22
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 # Cost of each word skipped between two seeds, in matched words.
@@ -45,6 +49,14 @@ def sample_seeds(words: np.ndarray, k: int = SEED_WORDS, window: int = WINDOW) -
     return kmers[at], at
 
 
+def pair_seeds(seeds: np.ndarray, at: np.ndarray, apart: int = PAIR_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, places and widths of all pairs of a seed and the next one ``apart`` words on."""
+    other = np.searchsorted(at, at + apart)
+    n = int((other < len(at)).sum())
+    other = other[:n]
+    return mix(seeds[:n] * STEP + seeds[other]), at[:n], at[other] - at[:n]
+
+
 def best_chains(x: list[int], y: list[int], weight: float = SEED_WORDS, gap: float = GAP_COST) -> list[list[int]]:
     """Group matches ``(x, y)``, sorted by ``x``, into chains that ascend in both.
 
@@ -136,15 +148,24 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start:start + 1000]
-                seeds = [sample_seeds(words) for words in word_hashes(part.text.tolist())]
-                yield pd.DataFrame({"seed": np.concatenate([s for s, _ in seeds]).view(np.int64),
-                                    "doc_id": np.repeat(part.doc_id.to_numpy(), [len(s) for s, _ in seeds]),
-                                    "at": np.concatenate([a for _, a in seeds]).astype(np.int32)})
-
-    seeds = written(docs.mapInPandas(seeds_of, "seed long, doc_id long, at int"), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-             .where("last > first.doc_id").select("seed", F.col("first.doc_id").alias("match_id"), F.col("first.at").alias("match_at")))
-    matches = seeds.join(first, "seed").where("doc_id != match_id").select("doc_id", "match_id", "at", "match_at")
+                doc_ids, found = [], []
+                for doc_id, words in zip(part.doc_id, word_hashes(part.text.tolist())):
+                    seeds, at = sample_seeds(words)
+                    found += [(seeds, at, np.zeros_like(at)), pair_seeds(seeds, at)]
+                    doc_ids += [doc_id, doc_id]
+                seeds, at, width = (np.concatenate(x) for x in zip(*found))
+                yield pd.DataFrame({"seed": seeds.view(np.int64), "doc_id": np.repeat(doc_ids, [len(f[0]) for f in found]),
+                                    "at": at.astype(np.int32), "width": width.astype(np.int32)})
+
+    seeds = written(docs.mapInPandas(seeds_of, "seed long, doc_id long, at int, width int"), "seeds")
+    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at", "width")).alias("first"), F.max("doc_id").alias("last"))
+             .where("last > first.doc_id").select("seed", F.col("first.doc_id").alias("match_id"), F.col("first.at").alias("match_at"),
+                                                  F.col("first.width").alias("match_width")))
+    # Both ends of a pair are matches.
+    ends = F.array(F.struct("at", "match_at"), F.struct((F.col("at") + F.col("width")).alias("at"),
+                                                        (F.col("match_at") + F.col("match_width")).alias("match_at")))
+    matches = (seeds.join(first, "seed").where("doc_id != match_id")
+               .select("doc_id", "match_id", F.inline(F.when(F.col("width") > 0, ends).otherwise(F.slice(ends, 1, 1)))))
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -161,7 +182,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
             for a, b in zip(starts, ends):
                 if b - a < 2:
                     continue
-                x, y = at[a:b].tolist(), match_at[a:b].tolist()
+                # A seed may match by itself and in pairs.
+                x, y = zip(*dict.fromkeys(zip(at[a:b].tolist(), match_at[a:b].tolist())))
                 out += [(doc[a], match[a], [x[k] for k in c], [y[k] for k in c]) for c in best_chains(x, y) if len(c) > 1]
             yield pd.DataFrame(out, columns=["doc_id", "match_id", "x", "y"])
 
