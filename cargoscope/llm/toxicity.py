@@ -18,11 +18,20 @@ import pyspark.sql.functions as F
 
 # The classifier is fitted on so many labelled documents at most, the first in a hash order.
 TRAINING_DOCUMENTS = 20_000
-# Words must be this much more (or less) common in toxic documents, in standard errors.
+# Words must be this much more (or less) common in toxic documents, as the root of twice the
+# log-likelihood ratio.  That is like standard errors for frequent words and holds for rare ones.
 LEAST_Z = 5.0
 MOST_WORDS = 2_000
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
+# Beginnings of longer words count as words too, so that rare inflections are known by their stem.
+STEM_LETTERS = (5, 7)
+
+
+def terms(text: str) -> set[str]:
+    """The words of a text in lower case, and the stems of the longer ones, marked by a hyphen."""
+    words = set(WORD.findall(text.lower()))
+    return words.union(*[{w[:n] + "-" for w in words if len(w) > n} for n in STEM_LETTERS])
 
 
 class SentenceModel:
@@ -40,7 +49,7 @@ class SentenceModel:
         """
         found, others, last = [], 0, 0
         for match in SENTENCE.finditer(text):
-            words = self._words.intersection(WORD.findall(match[0].lower()))
+            words = self._words & terms(match[0])
             if words:
                 found.append((*match.span(), self.bias + sum(self.weights[w] for w in words)))
             else:
@@ -61,16 +70,20 @@ def _telling_words(sample: DataFrame, least_z: float, most: int) -> list[str]:
         for batch in batches:
             seen = (Counter(), Counter())
             for text, toxic in zip(batch.text, batch.toxic):
-                seen[toxic].update(set(WORD.findall(text.lower())))
+                seen[toxic].update(terms(text))
             words = list(seen[0] | seen[1])
             yield pd.DataFrame({"word": words, "clean": [seen[0][w] for w in words], "toxic": [seen[1][w] for w in words]})
 
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     total = F.col("toxic") + F.col("clean")
-    z = F.abs(F.col("toxic") - total * share) / F.sqrt(total * max(share * (1 - share), 1e-9))
+
+    def surprise(count: str, expected: float) -> Column:
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / (total * max(expected, 1e-9)))).otherwise(0.0)
+
+    z = F.sqrt(2 * F.greatest(F.lit(0.0), surprise("toxic", share) + surprise("clean", 1 - share)))
     counts = (sample.select("text", "toxic").mapInPandas(count, "word string, clean long, toxic long")
               .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    rows = counts.where((total >= 10) & (z >= least_z)).orderBy(z.desc(), "word").limit(most).select("word").collect()
+    rows = counts.where(z >= least_z).orderBy(z.desc(), "word").limit(most).select("word").collect()
     return [r.word for r in rows]
 
 
@@ -125,8 +138,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, n_documents: int = TRAINI
             rows = []
             for text, toxic in zip(batch.text, batch.toxic):
                 *found, (_, others, _) = blank.sentences(text)
-                rows.append((toxic, int(others), [sorted(number[w] for w in number.keys() & set(
-                    WORD.findall(text[a:b].lower()))) for a, b, _ in found]))
+                rows.append((toxic, int(others), [sorted(number[w] for w in number.keys() & terms(text[a:b]))
+                                                  for a, b, _ in found]))
             yield pd.DataFrame(rows, columns=["toxic", "others", "sentences"])
 
     data = sample.mapInPandas(features, "toxic int, others int, sentences array<array<int>>").toPandas()
