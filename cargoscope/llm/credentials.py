@@ -2,7 +2,7 @@
 
 Every text is searched for assigned secrets, access key ids, long hexadecimal strings and
 opaque tokens.  A value copied by many owners is an example from documentation; a value
-that only one owner has looks live.  Candidates are counted by distinct owners and
+that only one owner has, in a few places, looks live.  Candidates are counted by distinct owners and
 repositories over the whole corpus, and each span carries that verdict.
 
 Everything runs as DataFrame expressions.
@@ -29,6 +29,8 @@ KINDS = {
 BASE_KINDS = ("assign", "access", "hex")
 # Values that more owners than this have are widely copied examples.
 MAX_OWNERS = 2
+# So are values in more repositories than this, even of one owner.
+MAX_REPOSITORIES = 10
 
 SPAN = "struct<start:int,kind_no:int,kind:string,end:int,value_hash:bigint>"
 
@@ -58,15 +60,16 @@ def _spans(text: Column, kind_no: int, kind: str) -> Column:
 
 
 def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
+                 max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Find credentials in every text and tell live-looking ones from copied examples.
 
     ``docs`` needs ``doc_id``, ``text`` and the two columns that name a row's owner and
     repository (a null owner counts as one owner).  A null text counts as empty.  Returns one
     row for each document: ``doc_id`` and ``spans``, an array ordered by start and kind of
     ``start, kind_no, kind, end, owners, repositories, live`` (positions in code points, end
-    exclusive).  Opaque tokens that overlap another span or that more than ``max_owners``
-    owners share are left out; all other kinds are always reported.
+    exclusive).  A value is live if at most ``max_owners`` owners and ``max_repositories``
+    repositories have it.  Opaque tokens that overlap another span or are not live are left out;
+    all other kinds are always reported.
     """
     text = F.coalesce("text", F.lit(""))
     found = written(
@@ -82,7 +85,7 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     judged = (each.join(spread, "value_hash")
               .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
                   "start", "kind_no", "kind", "end", "owners", "repositories",
-                  (F.col("owners") <= max_owners).alias("live")))).alias("judged")))
+                  ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).alias("live")))).alias("judged")))
     base = F.filter("judged", lambda s: s["kind"].isin(*BASE_KINDS))
     more = F.filter("judged", lambda s: ~s["kind"].isin(*BASE_KINDS) & s["live"] & ~F.exists(
         base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
