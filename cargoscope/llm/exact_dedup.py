@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 import pyspark.sql.functions as F
 
 from cargoscope.llm.storage import written
@@ -77,6 +77,11 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close(True)
 
 
+def _folded() -> Column:
+    """The text by which documents are compared."""
+    return F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """Group documents whose texts are equal but for the case of the letters A to Z.
 
@@ -88,8 +93,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
-    folded = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    keyed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), folded.alias("text"))
+    keyed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), _folded().alias("text"))
              .where(F.col("doc_id").isNotNull())
              .withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)))
     order = [F.substring("text", 1, SPLITTER_CHARS), F.col("text_sha256"), F.col("doc_id")]
@@ -112,7 +116,16 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """``docs`` without the rows that repeat another row's text; all columns stay as they are.
 
-    Rows without an identifier stay, as do repeated rows of an identifier that stays.
+    Rows without an identifier stay.  An identifier may have several rows: each is judged by its
+    own text, and of rows with equal identifiers and texts one stays.
     """
-    dropped = exact_duplicates(docs, keep).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    copies = written(exact_duplicates(docs, keep).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
+                     .agg(F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")).where("not _kept or _rows > 1"),
+                     "text-copies")
+    keyed = docs.withColumn("_text_sha", F.sha2(_folded().cast("binary"), 256))
+    match = (F.col("doc_id") == F.col("_id")) & (F.col("_text_sha") == F.col("_sha"))
+    single = keyed.join(copies, match, "left_anti").select(docs.columns)
+    repeated = copies.where("_kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(keyed.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "_text_sha"]).select(docs.columns))
