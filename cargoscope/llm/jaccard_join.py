@@ -194,7 +194,7 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
                 key = np.repeat(np.array(keys, np.int64), lengths)
                 yield pd.DataFrame({"signature": signature.view(np.int64), "key": key,
                                     "size": np.repeat(np.array(sizes, np.int32), lengths),
-                                    "part": (key % parts).astype(np.int32), "parts": parts.astype(np.int32)})
+                                    "part": np.where(parts > 1, key % parts, -1).astype(np.int32)})
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -208,7 +208,7 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
         if held is not None and len(held):
             yield _shared(held, percent)
 
-    posted = docs.mapInPandas(post, "signature long, key long, size int, part int, parts int")
+    posted = docs.mapInPandas(post, "signature long, key long, size int, part int")
     return (posted.repartition("signature", "part").sortWithinPartitions("signature", "part", "size", "key")
             .mapInPandas(match, "signature long, key long, size int, pivot long"))
 
@@ -216,10 +216,10 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
 def _shared(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Postings with company, each with its pivot; rows are sorted by signature, part and size."""
     rows = rows.drop_duplicates(["signature", "key"])
-    signature, part, parts = rows.signature.to_numpy(), rows.part.to_numpy(), rows.parts.to_numpy()
+    signature, part = rows.signature.to_numpy(), rows.part.to_numpy()
     start = np.append(True, (signature[1:] != signature[:-1]) | (part[1:] != part[:-1]))
-    # A set under a signature that is split into parts may have company in another part.
-    alone = start & np.append(start[1:], True) & (parts == 1)
+    # A set under a signature that is split may have company in another part; -1 is an unsplit one.
+    alone = start & np.append(start[1:], True) & (part == -1)
     rows, start = rows[~alone], start[~alone]
     if not len(rows):
         return rows.assign(pivot=rows.key)[["signature", "key", "size", "pivot"]]
