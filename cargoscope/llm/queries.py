@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoscope.llm import (credentials, exact_dedup, jaccard_join, mixing, packing, passages, permutation_index, token_shards,
-                            toxicity, warc)
+from cargoscope.llm import (credentials, exact_dedup, impact_index, jaccard_join, mixing, packing, passages, permutation_index,
+                            source_audit, token_shards, toxicity, warc, whitening)
 from cargoscope.llm.storage import work_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -66,3 +66,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat across documents, also when edited."""
     return passages.repeated_passages(work_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 32 leading whitened components of all vectors."""
+    return whitening.whitened_embeddings(work_table(spark, data_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each apart."""
+    return source_audit.divergence(work_table(spark, data_dir, "documents"))
+
+
+def best_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth vector, exactly."""
+    return impact_index.every_fiftieth(work_table(spark, data_dir, "embeddings"))
