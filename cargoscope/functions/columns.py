@@ -10,7 +10,7 @@ import pyspark.sql.functions as F
 
 # Order and ship times are written month/day/year hour:minute without zero padding,
 # for example "1/5/2016 9:03".
-ORDER_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+ORDER_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 # English weekday names, Monday first (weekday 0).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

@@ -41,13 +41,17 @@ class LogisticFit:
     coef: list[float]
     intercept: float
 
-    def probability(self, cols: Sequence[Column] | None = None) -> Column:
-        """P(y = 1) as a JVM column expression of the term columns."""
+    def linear(self, cols: Sequence[Column] | None = None) -> Column:
+        """Intercept and weighted terms as a JVM column expression of the term columns."""
         cols = cols or [F.col(f"`{t}`") for t in self.terms]
         z = F.lit(self.intercept)
         for c, b in zip(cols, self.coef):
             z = z + c * F.lit(b)
-        return 1.0 / (1.0 + F.exp(-z))
+        return z
+
+    def probability(self, cols: Sequence[Column] | None = None) -> Column:
+        """P(y = 1) as a JVM column expression of the term columns."""
+        return 1.0 / (1.0 + F.exp(-self.linear(cols)))
 
 
 def _newton_pass(data: DataFrame, terms: Sequence[str], coefs: np.ndarray) -> tuple[np.ndarray, ...]:

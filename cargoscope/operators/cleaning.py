@@ -130,8 +130,6 @@ def find_twin_columns(df: DataFrame, candidates: Sequence[str], protected: Seque
             out.append(TwinPair(a, b, float(gap), drop))
             if drop is not None:
                 chosen.add(drop)
-            if drop == a:
-                break
     return out
 
 

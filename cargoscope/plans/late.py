@@ -11,18 +11,19 @@ L2 penalty makes the fit unique.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 import pyspark.sql.functions as F
 
 from cargoscope.operators import classification as K
 from cargoscope.operators import profiling as Q
+from cargoscope.operators.cleaning import grouped_expr, top_levels
 from cargoscope.operators.common import CheckFailed, result_frame
 from cargoscope.operators.design import fit_design, fit_scaler, stratified_split
 from cargoscope.plans.domain import KEY, LATE, SEED, TEST_SHARE
 from cargoscope.plans.policy import guard_features
-from cargoscope.plans.profit import category_group
 from cargoscope.session import new_work_dir, persist_reliably
 from cargoscope.sources.tables import order_lines, shipping_modes
 
@@ -32,12 +33,22 @@ RAW_FEATURES = NUMERIC + GROUPS + ["category_name"]
 THRESHOLD = 0.5
 
 
+def late_terms(categories: list[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What the numeric terms and the groups of the late-delivery design are computed from."""
+    return ({c: F.col(c) for c in NUMERIC},
+            {g: F.col(g) for g in GROUPS} | {"category_group": grouped_expr("category_name", categories)})
+
+
 class LateModel:
-    """Guards, split, design, fit and scores of the late-delivery model."""
+    """Guards, split, design, fit and scores of the late-delivery model.
+
+    ``lines`` may replace the order lines of ``data_dir`` by the same lines with more columns;
+    those named in ``carried`` stay with each score and are never features.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, lines: DataFrame | None = None, carried: Sequence[str] = ()):
         self.spark = spark
-        df = order_lines(spark, data_dir)
+        df = order_lines(spark, data_dir) if lines is None else lines
         guard_features("late", RAW_FEATURES)
         Q.require_complete(df, RAW_FEATURES + [LATE])
         Q.require_binary(df, LATE)
@@ -47,17 +58,15 @@ class LateModel:
         if failed:
             raise CheckFailed(f"shipping modes with unexpected scheduled days: {[r['shipping_mode'] for r in failed]}")
         split = stratified_split(df, F.col(LATE), [KEY], SEED, TEST_SHARE)
-        groups = {g: F.col(g) for g in GROUPS}
-        groups["category_group"] = category_group(df)
-        self.design = fit_design(df, {c: F.col(c) for c in NUMERIC}, groups)
-        raw = persist_reliably(split.select(KEY, "split", F.col(LATE).cast("bigint").alias("late"),
+        self.design = fit_design(df, *late_terms(top_levels(df, ["category_name"], 10)["category_name"]))
+        raw = persist_reliably(split.select(*carried, KEY, "split", F.col(LATE).cast("bigint").alias("late"),
                                             *self.design.columns()))
         train = raw.where(F.col("split") == "train")
         self.design.scale = fit_scaler(train, {c: F.col(c) for c in NUMERIC})
         cols = [self.design.scale_column(t) if t in NUMERIC else F.col(f"`{t}`") for t in self.design.terms]
-        self.frame = raw.select(KEY, "split", "late", *cols).cache()
+        self.frame = raw.select(*carried, KEY, "split", "late", *cols).cache()
         self.fit = K.fit_logistic(self.frame.where(F.col("split") == "train"), self.design.terms, "late", c=1.0)
-        self.scored = self.frame.select(KEY, "split", F.col("late").alias("late_actual"),
+        self.scored = self.frame.select(*carried, KEY, "split", F.col("late").alias("late_actual"),
                                         self.fit.probability().alias("late_probability"))
         self.scored = self.scored.withColumn(
             "late_prediction", (F.col("late_probability") >= THRESHOLD).cast("bigint"))

@@ -9,6 +9,7 @@ resampling and threshold tuning are all fitted on them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,19 +66,23 @@ def logit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class LossStudy:
-    """The split, the training-fitted design and the training frame, shared by the loss models."""
+    """The split, the training-fitted design and the training frame, shared by the loss models.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``lines`` may replace the order lines of ``data_dir`` by the same lines with more columns;
+    those named in ``carried`` stay with each row and are never features.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, lines: DataFrame | None = None, carried: Sequence[str] = ()):
         self.spark = spark
-        df = order_lines(spark, data_dir)
+        df = order_lines(spark, data_dir) if lines is None else lines
         split = stratified_split(df, loss(), [KEY], SEED, TEST_SHARE)
         self.design = order_time_design(df, "loss")
-        raw_frame = split.select(KEY, "split", loss().alias(LABEL), *self.design.columns())
+        raw_frame = split.select(*carried, KEY, "split", loss().alias(LABEL), *self.design.columns())
         raw_frame = persist_reliably(raw_frame)
         train = raw_frame.where(F.col("split") == "train")
         self.design.scale = fit_scaler(train, {t: F.col(f"`{t}`") for t in SCALED})
         scaled = [self.design.scale_column(t) if t in SCALED else F.col(f"`{t}`") for t in self.design.terms]
-        self.frame = raw_frame.select(KEY, "split", LABEL, *scaled).cache()
+        self.frame = raw_frame.select(*carried, KEY, "split", LABEL, *scaled).cache()
         self.train = self.frame.where(F.col("split") == "train")
         self.test = self.frame.where(F.col("split") == "test")
         self.terms = self.design.terms

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 import pyspark.sql.functions as F
 
 from cargoscope.operators.common import result_frame
@@ -27,6 +27,7 @@ Y = "_y"
 Z = "_z"
 NUMERIC = ["order_item_product_price", "order_item_quantity", "order_item_discount_rate"]
 GROUPS = ["shipping_mode", "market", "customer_segment", "payment_type"]
+RAW_FEATURES = NUMERIC + GROUPS + ["order_date_text", "category_name"]
 QQ_PROBS = [round(i / 100, 2) for i in range(1, 100)]
 
 
@@ -36,12 +37,17 @@ def category_group(df: DataFrame):
     return grouped_expr("category_name", keep)
 
 
-def order_time_design(df: DataFrame, model: str = "profit") -> Design:
-    """Fit the profit and loss design on the given rows; refuses columns that leak the model's target."""
-    guard_features(model, NUMERIC + GROUPS + ["order_date_text", "category_name"])
+def order_time_terms(categories: list[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What the numeric terms and the groups of the profit and loss designs are computed from."""
     ts = order_ts()
     numeric = {c: F.col(c) for c in NUMERIC} | {"order_month": F.month(ts), "order_weekday": weekday_monday0(ts)}
-    return fit_design(df, numeric, {c: F.col(c) for c in GROUPS} | {"category_group": category_group(df)})
+    return numeric, {c: F.col(c) for c in GROUPS} | {"category_group": grouped_expr("category_name", categories)}
+
+
+def order_time_design(df: DataFrame, model: str = "profit") -> Design:
+    """Fit the profit and loss design on the given rows; refuses columns that leak the model's target."""
+    guard_features(model, RAW_FEATURES)
+    return fit_design(df, *order_time_terms(top_levels(df, ["category_name"], 10)["category_name"]))
 
 
 def design_frame(df: DataFrame, design: Design, extra=()) -> DataFrame:

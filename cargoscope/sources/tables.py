@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 import pyspark.sql.functions as F
 
 ORDER_LINES = "order_lines"
 PRODUCTS = "products"
 SHIPPING_MODES = "shipping_modes"
 ROW_KEY = "row_key"
+# Room for the positions in one file; the bits above number the files.
+ROW_BITS = 40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,12 +47,17 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines with ``row_key``, the file and position of the row, which no two rows share.
+    """The order lines with ``row_key``, a number made of file and position, which no two rows share.
 
-    Line ids repeat when a line was exported twice; the row key tells such copies apart.
+    Line ids repeat when a line was exported twice; the row key tells such copies apart.  It
+    stays the same for as long as the files do.
     """
-    place = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index").alias(ROW_KEY)
-    return nan_to_null(read_table(spark, data_dir, ORDER_LINES).select(place, "*"))
+    placed = read_table(spark, data_dir, ORDER_LINES).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"), "*")
+    # One row for each file, so a single task can number them.
+    files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+    key = F.shiftleft(F.col("_number").cast("bigint"), ROW_BITS) + F.col("_row")
+    return nan_to_null(placed.join(files, "_file").select(key.alias(ROW_KEY), *placed.columns[2:]))
 
 
 def shipping_modes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ def test_calendar_parses_unpadded_and_fails_with_count(spark):
     rows = C.add_calendar(good, "t").orderBy("order_ts").collect()
     assert rows[0]["order_weekday"] == 1 and rows[0]["order_weekday_name"] == "Tuesday"
     assert rows[1]["order_year"] == 2017 and rows[1]["order_month"] == 12
-    bad = spark.createDataFrame([("1/5/2016 9:03",), ("2/30/2016 1:00",), (None,), ("soon",)], "t string")
-    with pytest.raises(CheckFailed, match="^3 values"):
+    bad = spark.createDataFrame([("1/5/2016 9:03",), ("2/30/2016 1:00",), (None,), ("soon",), ("1/5/2016 9:03\n",)],
+                                "t string")
+    with pytest.raises(CheckFailed, match="^4 values"):
         C.add_calendar(bad, "t")
 
 
@@ -49,8 +50,9 @@ def test_twin_columns_follow_protection_rules(spark):
     pairs = C.find_twin_columns(df, ["a", "b", "c", "d", "e", "f"], protected=["b", "e", "f"])
     got = {(p.earlier, p.later): p.dropped for p in pairs}
     assert got[("a", "b")] == "a"
-    assert ("a", "c") not in got
-    assert got[("b", "c")] == "c"
+    # A column that is itself dropped still finds its later copies.
+    assert got[("a", "c")] == "c"
+    assert ("b", "c") not in got
     assert got[("e", "f")] is None
 
 
