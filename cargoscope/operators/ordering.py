@@ -8,13 +8,11 @@ not survive large inputs.  The helpers here keep the work spread out:
   buckets whose count grows with the input; a window numbers rows inside each
   bucket and a small table of bucket offsets (one row per stratum and bucket)
   turns that into a rank within the stratum.
-* :func:`running_totals` computes cumulative sums along a value order.  Buckets
-  come from approximate quantile cut points of the ordering column, so each bucket
-  holds a similar number of distinct values; the window runs per bucket and bucket
-  offsets are added back.
+* :func:`running_totals` computes cumulative sums along a value order.  One range sort
+  deals the rows to ranges of similar size; a window runs inside each range, and the sums
+  of all earlier ranges (one row per group and range) are added.
 * :func:`exact_quantiles` gives exact quantiles with linear interpolation: it reduces
-  each group to value counts, ranks them with :func:`running_totals` and picks the
-  order statistics by rank, at every size.
+  each group to value counts, and ranks only the ranges that hold a wanted position.
 """
 
 from __future__ import annotations
@@ -25,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 import pyspark.sql.functions as F
 
+from cargoscope.session import published
+
 # Largest small table that may be broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
 # Target rows per window partition.
@@ -73,79 +73,88 @@ def seeded_rank(df: DataFrame, key_cols: Sequence[str], seed: int, strata: Seque
     return ranked.drop("_h", "_bucket", "_offset")
 
 
+def _in_ranges(df: DataFrame, key: Column, groups: Sequence[str], value_cols: Sequence[str],
+               ranges: int | None) -> tuple[DataFrame, DataFrame]:
+    """One range sort: the rows with ``_key`` and the ``_range`` they fell into, and a table of ranges.
+
+    The rows are written once, since bounds sampled anew would deal them differently.  The
+    table has, for each group and range, the sum ``_before_<v>`` of each value over all earlier
+    ranges and the sum ``_all_<v>`` over the whole group.
+    """
+    keyed = df.withColumn("_key", key)
+    order = [*groups, "_key"]
+    dealt = keyed.repartitionByRange(ranges, *order) if ranges else keyed.repartitionByRange(*order)
+    rows = published(dealt.withColumn("_range", F.spark_partition_id()), "ranges")
+    sums = rows.groupBy(*groups, "_range").agg(*[F.sum(v).alias(f"_sum_{v}") for v in value_cols])
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    table = sums.select(*[F.col(g).alias(f"_of_{g}") for g in groups], F.col("_range").alias("_of_range"),
+                        *[F.coalesce(F.sum(f"_sum_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in value_cols],
+                        *[F.sum(f"_sum_{v}").over(group).alias(f"_all_{v}") for v in value_cols],
+                        *[f"_sum_{v}" for v in value_cols])
+    return rows, table
+
+
+def _with_ranges(rows: DataFrame, table: DataFrame, groups: Sequence[str]) -> DataFrame:
+    same = F.col("_range") == F.col("_of_range")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return rows.join(table, same).drop("_of_range", *[f"_of_{g}" for g in groups])
+
+
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
                    groups: Sequence[str] = (), descending: bool = False,
-                   prefix: str = "cum_", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   prefix: str = "cum_", ranges: int | None = None) -> DataFrame:
     """Add ``cum_<v>`` = sum of ``v`` over rows at or before this row's position in the order.
 
     ``df`` should hold one row per group and distinct ``order_col`` value (aggregate
     first); rows with equal order values are otherwise summed in arbitrary order.
-    The number of buckets grows with the rows.
+    The number of ranges follows the size of the rows unless it is given.
     """
-    groups = list(groups)
     key = F.col(order_col).cast("double")
-    key = -key if descending else key
-    keyed = df.withColumn("_key", key).cache()
-    buckets = max(1, math.ceil(keyed.count() / rows_per_bucket))
-    probs = [i / buckets for i in range(1, buckets + 1)]
-    cuts = keyed.groupBy(*groups).agg(
-        F.percentile_approx("_key", probs, max(10_000, 10 * buckets)).alias("_cuts"))
-    if groups:
-        cuts = broadcast_if_small(cuts)
-        with_cuts = keyed.join(cuts, on=groups, how="inner")
-    else:
-        # One row of cut points: join on a constant key with the single row broadcast.
-        cuts = F.broadcast(cuts.withColumn("_one", F.lit(1)))
-        with_cuts = keyed.withColumn("_one", F.lit(1)).join(cuts, on="_one").drop("_one")
-    bucketed = with_cuts.withColumn(
-        "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col("_key")))).drop("_cuts")
-    totals = bucketed.groupBy(*groups, "_bucket").agg(
-        *[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
-    w_off = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_bucket", *[
-        F.coalesce(F.sum(f"_bt_{v}").over(w_off), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
-    offsets = broadcast_if_small(offsets)
-    w_in = (Window.partitionBy(*groups, "_bucket").orderBy("_key")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = bucketed.join(offsets, on=[*groups, "_bucket"], how="inner")
-    out = out.select("*", *[(F.col(f"_off_{v}") + F.sum(v).over(w_in)).alias(f"{prefix}{v}")
-                            for v in value_cols])
-    return out.drop("_key", "_bucket", *[f"_off_{v}" for v in value_cols])
+    rows, table = _in_ranges(df, -key if descending else key, groups, value_cols, ranges)
+    so_far = (Window.partitionBy(*groups, "_range").orderBy("_key")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return _with_ranges(rows, table, groups).select(*df.columns, *[
+        (F.col(f"_before_{v}") + F.sum(v).over(so_far)).alias(f"{prefix}{v}") for v in value_cols])
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], groups: Sequence[str] = (),
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Position p(n - 1) counted from 0, over non-null values.  Returns one row per
-    group and probability: ``(*groups, prob, value)``.  No task holds all values of a group.
+    group and probability: ``(*groups, prob, value)``.  No task holds all values of a group,
+    and only ranges that hold a wanted position are ranked.
     """
     groups = list(groups)
     counts = (df.select(*groups, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
               .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranked = running_totals(counts, "_v", ["_c"], groups, rows_per_bucket=rows_per_bucket)
-    ranked = ranked.withColumn("_end", F.col("cum__c")).withColumn("_start", F.col("cum__c") - F.col("_c") + 1)
-    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (sizes.select(*groups, "_n", F.explode(prob_arr).alias("prob"))
-               .withColumn("_pos", F.col("prob") * (F.col("_n") - 1))
-               .withColumn("_lo", F.floor("_pos").cast("bigint") + 1)
-               .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n")))
-               .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
-    if groups:
-        targets = broadcast_if_small(targets)
-        joined = ranked.join(targets, on=groups, how="inner")
-    else:
-        targets = F.broadcast(targets.withColumn("_one", F.lit(1)))
-        joined = ranked.withColumn("_one", F.lit(1)).join(targets, on="_one").drop("_one")
-    hit_lo = (F.col("_start") <= F.col("_lo")) & (F.col("_end") >= F.col("_lo"))
-    hit_hi = (F.col("_start") <= F.col("_hi")) & (F.col("_end") >= F.col("_hi"))
-    picked = (joined.where(hit_lo | hit_hi)
-              .groupBy(*groups, "prob", "_frac")
-              .agg(F.min(F.when(hit_lo, F.col("_v"))).alias("_vlo"),
-                   F.min(F.when(hit_hi, F.col("_v"))).alias("_vhi")))
-    return picked.select(*groups, "prob",
-                         (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
+    rows, table = _in_ranges(counts, F.col("_v"), groups, ["_c"], ranges)
+
+    def wanted(p: Column) -> Column:
+        place = p * (F.col("_all__c") - 1)
+        low = F.floor(place) + 1
+        return F.struct(p.alias("prob"), low.alias("low"), F.least(low + 1, F.col("_all__c")).alias("high"),
+                        (place - F.floor(place)).alias("part"))
+
+    def within(start: Column, end: Column) -> Column:
+        return F.filter("_wanted", lambda w: ((w["low"] > start) & (w["low"] <= end)) | ((w["high"] > start) & (w["high"] <= end)))
+
+    table = (table.withColumn("_wanted", F.transform(F.array(*[F.lit(float(p)) for p in probs]), wanted))
+             .withColumn("_wanted", within(F.col("_before__c"), F.col("_before__c") + F.col("_sum__c")))
+             .where(F.size("_wanted") > 0))
+    so_far = Window.partitionBy(*groups, "_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = _with_ranges(rows, table, groups).withColumn("_end", F.col("_before__c") + F.sum("_c").over(so_far))
+    start = F.col("_end") - F.col("_c")
+    hit = ranked.select(*groups, "_v", start.alias("_start"), "_end", F.explode(within(start, F.col("_end"))).alias("_w"))
+
+    def at(place: str) -> Column:
+        return F.min(F.when((F.col(f"_w.{place}") > F.col("_start")) & (F.col(f"_w.{place}") <= F.col("_end")), F.col("_v")))
+
+    picked = hit.groupBy(*groups, F.col("_w.prob").alias("prob"), F.col("_w.part").alias("_part")).agg(
+        at("low").alias("_low"), at("high").alias("_high"))
+    return picked.select(*groups, "prob", (F.col("_low") + F.col("_part") * (F.col("_high") - F.col("_low"))).alias("value"))
 
 
 def multi_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:

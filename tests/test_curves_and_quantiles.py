@@ -70,14 +70,14 @@ def test_threshold_metrics_counts_equal_as_positive(spark):
     assert none["precision"] == 0.0 and none["f1"] == 0.0
 
 
-@pytest.mark.parametrize("rows_per_bucket", [50, 10 ** 6])
-def test_exact_quantiles_in_many_buckets_and_one(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [40, 1, None])
+def test_exact_quantiles_in_many_ranges_and_one(spark, ranges):
     rng = np.random.default_rng(5)
     v = np.round(rng.standard_cauchy(4000), 2)
     g = rng.integers(0, 4, 4000)
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(g, v)], "g int, v double")
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    for r in exact_quantiles(df, "v", probs, ["g"], rows_per_bucket=rows_per_bucket).collect():
+    for r in exact_quantiles(df, "v", probs, ["g"], ranges=ranges).collect():
         assert r["value"] == pytest.approx(np.quantile(v[g == r["g"]], r["prob"]), rel=1e-12, abs=1e-12)
 
 
@@ -91,7 +91,7 @@ def test_quantiles_of_several_columns(spark):
 
 def test_running_totals_descending(spark):
     df = spark.createDataFrame([(float(i), 1) for i in range(1000)], "s double, c int")
-    out = {r["s"]: r["cum_c"] for r in running_totals(df, "s", ["c"], descending=True, rows_per_bucket=60).collect()}
+    out = {r["s"]: r["cum_c"] for r in running_totals(df, "s", ["c"], descending=True, ranges=9).collect()}
     assert out[999.0] == 1 and out[0.0] == 1000 and out[500.0] == 500
 
 
