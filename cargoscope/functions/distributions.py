@@ -172,3 +172,22 @@ def normal_quantile(p: float) -> float:
 
 # Two-sided 95% normal critical value.
 Z_975 = normal_quantile(0.975)
+
+
+def omnibus_z(n: int, skewness: float, excess_kurtosis: float) -> tuple[float, float]:
+    """How far population skewness and kurtosis are from a normal sample's, in standard normal units.
+
+    D'Agostino's transform for skewness, Anscombe and Glynn's for kurtosis; needs n >= 8.
+    """
+    y = skewness * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    spread = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = math.sqrt(2 * (spread - 1)) - 1
+    skew_z = math.asinh(y / math.sqrt(2 / (w2 - 1))) / math.sqrt(math.log(w2) / 2)
+
+    mean = -6 / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    x = (excess_kurtosis - mean) / math.sqrt(variance)
+    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third ** 2))
+    kurtosis_z = (1 - 2 / (9 * a) - math.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))) / math.sqrt(2 / (9 * a))
+    return skew_z, kurtosis_z

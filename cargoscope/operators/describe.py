@@ -263,6 +263,44 @@ def density(df: DataFrame, overlays: Sequence[tuple[str, str, Column, float]], p
                       "bandwidth")
 
 
+# Values are summed in bins of this share of the bandwidth, and reach this many bandwidths far.
+BIN_SHARE, REACH = 1 / 32, 10
+
+
+def violins(df: DataFrame, value: str, dims: Sequence[str], points: int = 100) -> DataFrame:
+    """Gaussian density curve of a measure for every label, from its smallest to its largest value.
+
+    The bandwidth is s * n^(-1/5).  The values of a bin count as its mean, which changes the
+    density by less than 1 % of the curve's highest point, and a bin only meets the points
+    that it reaches.  Nulls are left out, and so are labels with one value or without variance.
+    """
+    long = df.select(*[q(d).cast("string").alias(d) for d in dims], q(value).cast("double").alias("_v")).unpivot(
+        ["_v"], list(dims), "dimension", "label").where("_v is not null and label is not null")
+    group = ["dimension", "label"]
+    curves = long.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    curves = curves.where("_n >= 2 and _s > 0").select(
+        *group, "_n", "_low", "_high", (F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)).alias("bandwidth"),
+        ((F.col("_high") - F.col("_low")) / (points - 1)).alias("_step"))
+    bins = (long.join(curves, group)
+            .groupBy(*group, F.floor((F.col("_v") - F.col("_low")) / (F.col("bandwidth") * BIN_SHARE)).alias("_bin"))
+            .agg(F.count(F.lit(1)).alias("_c"), F.avg("_v").alias("_v")))
+
+    def x(point: Column) -> Column:
+        return F.when(point == points - 1, F.col("_high")).otherwise(F.col("_low") + point * F.col("_step"))
+
+    near = F.col("_v") - F.col("_low"), REACH * F.col("bandwidth")
+    first = F.greatest(F.ceil((near[0] - near[1]) / F.col("_step")), F.lit(0))
+    last = F.least(F.floor((near[0] + near[1]) / F.col("_step")), F.lit(points - 1))
+    reached = bins.join(curves, group).where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("point"))
+    sums = reached.groupBy(*group, "point").agg(
+        F.sum(F.col("_c") * F.exp(-0.5 * F.pow((x(F.col("point")) - F.col("_v")) / F.col("bandwidth"), 2))).alias("_k"))
+    grid = curves.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    density = F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    return grid.join(sums, [*group, "point"], "left").select(
+        *group, "point", x(F.col("point")).alias("x"), density.alias("density"), "bandwidth")
+
+
 def cohort_means(df: DataFrame, specs: Sequence[tuple[str, str, str, Column]]) -> DataFrame:
     """Means of a measure for flag = 1 against flag = 0; specs are (measure, flag, column, flag expr)."""
     aggs, structs = [], []

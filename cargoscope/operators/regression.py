@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 import pyspark.sql.functions as F
 
-from cargoscope.functions.distributions import chi2_sf, f_sf, normal_two_sided, t_quantile, t_two_sided, Z_975
+from cargoscope.functions.distributions import chi2_sf, f_sf, normal_two_sided, omnibus_z, t_quantile, t_two_sided, Z_975
 from cargoscope.operators.ordering import exact_quantiles
 
 CROSS_SCHEMA = "i int, j int, v double"
@@ -241,6 +241,26 @@ def residual_normality(df: DataFrame, fit: OlsFit, ycol: str) -> dict:
             "jb_p": math.exp(-jb / 2.0) if jb is not None else None}
 
 
+def omnibus_normality(df: DataFrame, residuals: Sequence[Column]) -> list[tuple]:
+    """(n, skew_z, kurtosis_z, K squared, p-value) of each residual column, in one pass.
+
+    The omnibus test of D'Agostino and Pearson; all but n are null for fewer than 8 residuals
+    or residuals without variance.
+    """
+    moments = df.agg(*[f(e).alias(f"_{name}{i}") for i, e in enumerate(residuals)
+                       for name, f in (("n", F.count), ("s", F.skewness), ("k", F.kurtosis))]).first()
+    rows = []
+    for i in range(len(residuals)):
+        n, skewness, kurtosis = moments[3 * i:3 * i + 3]
+        if n < 8 or skewness is None or math.isnan(skewness):
+            rows.append((n, None, None, None, None))
+            continue
+        skew_z, kurtosis_z = omnibus_z(n, skewness, kurtosis)
+        k2 = skew_z ** 2 + kurtosis_z ** 2
+        rows.append((n, skew_z, kurtosis_z, k2, math.exp(-k2 / 2)))
+    return rows
+
+
 def durbin_watson(df: DataFrame, order_cols: Sequence[str], resid: Column) -> dict:
     """Durbin-Watson statistic of residuals in the order of ``order_cols``.
 

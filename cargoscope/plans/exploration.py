@@ -86,6 +86,12 @@ def density(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def profit_violins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the density curves of profit per shipping mode, market and segment."""
+    return published(D.violins(order_lines(spark, data_dir), PROFIT, ["shipping_mode", "market", "customer_segment"]),
+                     "profit_violins")
+
+
 def cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means of scheduled days, discount and profit for late against on-time lines, and discount by loss."""
     df = order_lines(spark, data_dir)

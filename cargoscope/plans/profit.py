@@ -157,6 +157,18 @@ def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "n bigint, skewness double, excess_kurtosis double, jarque_bera double, jb_p double")
 
 
+def omnibus_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Omnibus normality test of the residuals of both profit fits."""
+    df = order_lines(spark, data_dir)
+    design = order_time_design(df)
+    frame = design_frame(df, design).cache()
+    fits = R.fit_ols(frame, _terms(design), [Y, Z])
+    tests = R.omnibus_normality(frame, [R.residual_column(fit, y) for fit, y in zip(fits, [Y, Z])])
+    frame.unpersist()
+    return result_frame(spark, [(name, *t) for name, t in zip(["raw", "signed_log"], tests)],
+                        "model string, n bigint, skew_z double, kurtosis_z double, omnibus double, p_value double")
+
+
 def breusch_pagan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Studentised Breusch-Pagan test of the profit residuals."""
     frame, fit = _full_fit(spark, data_dir)
