@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 import pyspark.sql.functions as F
 
 from cargoscope.operators.common import result_frame
@@ -62,72 +62,64 @@ class TwinPair:
     dropped: str | None
 
 
+def column_prints(cols: Sequence[str]) -> list[Column]:
+    """Null count, minimum, maximum and mean of each column, as ``_n<k>``, ``_lo<k>``, ``_hi<k>`` and ``_mu<k>``."""
+    return [F.expr(e) for k, c in enumerate(cols) for e in (
+        f"count_if({_double(c)} IS NULL) AS _n{k}", f"min({_double(c)}) AS _lo{k}",
+        f"max({_double(c)}) AS _hi{k}", f"avg({_double(c)}) AS _mu{k}")]
+
+
+def _double(name: str) -> str:
+    return "CAST(`" + name.replace("`", "``") + "` AS DOUBLE)"
+
+
 def find_twin_columns(df: DataFrame, candidates: Sequence[str], protected: Sequence[str],
-                      tol: float = 1e-9) -> list[TwinPair]:
+                      tol: float = 1e-9, prints: Row | None = None) -> list[TwinPair]:
     """Identical numeric column pairs and which twin to drop.
 
     Two passes.  The first takes per-column fingerprints (null count, minimum,
-    maximum and mean); two columns can only agree within ``tol`` on every row when
+    maximum and mean), unless ``prints`` has the result of ``column_prints`` over the
+    candidates; two columns can only agree within ``tol`` on every row when
     their fingerprints agree, so only those pairs are compared row by row in the
     second pass.  Then, in column order, each earlier column not already chosen is
     compared with every later column not yet chosen.  The later twin is dropped, or
     the earlier one if the later is protected, or neither if both are.
     """
     cands = list(candidates)
+    if len(cands) < 2:
+        return []
+    prints = prints or df.agg(*column_prints(cands)).first()
 
-    def ref(c: str) -> str:
-        return "CAST(`" + c.replace("`", "``") + "` AS DOUBLE)"
-
-    prints = {}
-    if len(cands) > 1:
-        aggs = []
-        for k, c in enumerate(cands):
-            aggs += [f"count_if({ref(c)} IS NULL) AS n{k}", f"min({ref(c)}) AS lo{k}",
-                     f"max({ref(c)}) AS hi{k}", f"avg({ref(c)}) AS mu{k}"]
-        row = df.agg(*[F.expr(a) for a in aggs]).first()
-        prints = {c: (row[f"n{k}"], row[f"lo{k}"], row[f"hi{k}"], row[f"mu{k}"]) for k, c in enumerate(cands)}
-
-    def may_match(a: str, b: str) -> bool:
-        (na, *va), (nb, *vb) = prints[a], prints[b]
-        if na != nb:
+    def may_match(i: int, j: int) -> bool:
+        if prints[f"_n{i}"] != prints[f"_n{j}"]:
             return False
-        # min and max are values of the columns; the mean also carries summation rounding
-        slack = [0.0, 0.0, 1e-12]
-        return all((x is None and y is None)
-                   or (x is not None and y is not None and abs(x - y) <= tol + e * max(abs(x), abs(y), 1.0))
-                   for x, y, e in zip(va, vb, slack))
-
-    pairs = [(a, b) for i, a in enumerate(cands) for b in cands[i + 1:] if may_match(a, b)]
-    result = {}
+        for part, slack in (("_lo", 0.0), ("_hi", 0.0), ("_mu", 1e-12)):
+            # The extremes are values of the columns; the mean also carries summation rounding.
+            x, y = prints[f"{part}{i}"], prints[f"{part}{j}"]
+            if (x is None) != (y is None) or (x is not None and abs(x - y) > tol + slack * max(abs(x), abs(y), 1.0)):
+                return False
+        return True
+
+    pairs = [(a, b) for i, a in enumerate(cands) for j, b in enumerate(cands) if i < j and may_match(i, j)]
+    gaps = {}
     if pairs:
         aggs = []
         for k, (a, b) in enumerate(pairs):
-            x, y = ref(a), ref(b)
+            x, y = _double(a), _double(b)
             aggs += [f"count_if(({x} IS NULL) <> ({y} IS NULL) OR abs({x} - {y}) > {tol!r}) AS d{k}",
                      f"coalesce(max(abs({x} - {y})), 0D) AS m{k}"]
         row = df.agg(*[F.expr(a) for a in aggs]).first()
-        result = {pr: (row[f"d{k}"], row[f"m{k}"]) for k, pr in enumerate(pairs)}
+        gaps = {pair: row[f"m{k}"] for k, pair in enumerate(pairs) if not row[f"d{k}"]}
     chosen: set[str] = set()
     out: list[TwinPair] = []
-    prot = set(protected)
     for i, a in enumerate(cands):
         if a in chosen:
             continue
         for b in cands[i + 1:]:
-            if b in chosen:
-                continue
-            if (a, b) not in result:
-                continue
-            diff, gap = result[(a, b)]
-            if diff:
+            if b in chosen or (a, b) not in gaps:
                 continue
-            if b not in prot:
-                drop = b
-            elif a not in prot:
-                drop = a
-            else:
-                drop = None
-            out.append(TwinPair(a, b, float(gap), drop))
+            drop = b if b not in protected else a if a not in protected else None
+            out.append(TwinPair(a, b, float(gaps[a, b]), drop))
             if drop is not None:
                 chosen.add(drop)
     return out

@@ -3,8 +3,8 @@
 Steps, in order: drop by policy, parse the order date into calendar parts, drop
 twin columns, turn the postal code into text and impute, add log transforms, group
 high-cardinality labels, encode indicators, derive targets and order the columns.
-Each step reads back only bounded state; the cleaned table is one lazy projection
-of the raw scan until it is written.
+The functions up to ``derive_targets`` report single steps; the whole job learns a
+:mod:`~cargoscope.plans.cleaning_plan` and applies it in one projection.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ import pyspark.sql.functions as F
 
 from cargoscope.operators import cleaning as C
 from cargoscope.operators.common import CheckFailed, numeric_columns, q, result_frame
-from cargoscope.plans.domain import KEY, LATE, ORDER_TEXT, PROFIT
+from cargoscope.plans.cleaning_plan import CALENDAR, CleaningPlan, apply_plan, fit_cleaning, load_plan, write_cleaned
+from cargoscope.plans.domain import KEY, LATE, ORDER_TEXT, PROFIT, checked_order_ts
 from cargoscope.plans.policy import DROP_POLICY, GROUPED_COLUMNS, ONE_HOT_COLUMNS, PROTECTED
 from cargoscope.session import new_work_dir
 from cargoscope.sources.csv import multiset_mismatch, scan_csv, sink_csv
-from cargoscope.sources.tables import keyed_order_lines, order_lines
+from cargoscope.sources.tables import ROW_KEY, keyed_order_lines, order_lines
 
-CALENDAR = ["order_ts", "order_year", "order_month", "order_weekday", "order_weekday_name"]
 LOG_SPECS = {"log": [("sales", "sales_log")], "signed": [(PROFIT, "benefit_signed_log")],
              "gated": [("order_item_quantity", "order_item_quantity_log")]}
 
@@ -101,40 +101,13 @@ def derive_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The whole cleaning transform: returns the cleaned table and a ledger of column changes."""
-    spark = raw.sparkSession
-    ledger = []
-    table, policy = C.drop_by_policy(raw, DROP_POLICY)
-    ledger += [(r["column_name"], "dropped", r["category"]) for r in policy.where("present").collect()]
-    originals_order = [c for c in raw.columns]
-    table = C.add_calendar(table, ORDER_TEXT)
-    ledger += [(c, "added", "calendar") for c in CALENDAR]
-    twins = twin_pairs_of(table.drop(*CALENDAR))
-    drops = [p.dropped for p in twins if p.dropped]
-    table = table.drop(*drops)
-    ledger += [(c, "dropped", "twin") for c in drops]
-    table = C.code_to_text(table, "customer_zipcode")
-    imp = C.fit_imputation(table)
-    table = C.apply_imputation(table, imp)
-    table, reports = C.log_transforms(table, LOG_SPECS["log"], LOG_SPECS["signed"], LOG_SPECS["gated"])
-    logs = [r.added_column for r in reports if r.added]
-    ledger += [(c, "added", "log") for c in logs]
-    keep = C.top_levels(table, GROUPED_COLUMNS, 10)
-    grouped = {f"{c}_grouped": C.grouped_expr(c, keep[c]) for c in GROUPED_COLUMNS}
-    table = table.withColumns(grouped)
-    ledger += [(c, "added", "grouped") for c in grouped]
-    sources = {c: q(c) for c in ONE_HOT_COLUMNS}
-    sources.update({c: q(f"{c}_grouped") for c in GROUPED_COLUMNS})
-    plan = C.one_hot_plan(table, sources)
-    table = C.add_one_hot(table, sources, plan)
-    indicators = [p[2] for p in plan]
-    ledger += [(c, "added", "indicator") for c in indicators]
-    table = C.derive_targets(table, LATE, PROFIT)
-    ledger += [("late", "added", "target"), ("loss", "added", "target")]
-    originals = [c for c in originals_order if c in table.columns and c not in CALENDAR]
-    order = originals + CALENDAR + logs + list(grouped) + indicators + ["late", "loss"]
-    table = table.select(*[q(c) for c in order])
-    return table, result_frame(spark, ledger, "column_name string, change string, reason string")
+    """The cleaned table as a lazy projection, without its checks, and a ledger of column changes."""
+    plan = fit_cleaning(raw)
+    return apply_plan(raw, plan), _ledger(raw, plan)
+
+
+def _ledger(raw: DataFrame, plan: CleaningPlan) -> DataFrame:
+    return result_frame(raw.sparkSession, plan.ledger(raw.columns), "column_name string, change string, reason string")
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +115,43 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table carries ``row_key``, by which its rows pair with those of the export.
     """
-    table, ledger = clean(keyed_order_lines(spark, data_dir))
+    raw = keyed_order_lines(spark, data_dir)
+    plan = fit_cleaning(raw, (ROW_KEY,))
     out = new_work_dir(spark, "clean_order_lines")
-    table.write.parquet(os.path.join(out, "order_lines_clean"))
-    ledger.coalesce(1).write.parquet(os.path.join(out, "column_ledger"))
-    return spark.read.parquet(os.path.join(out, "order_lines_clean"))
+    table = write_cleaned(raw, plan, os.path.join(out, "order_lines_clean"), (ROW_KEY,))
+    _ledger(raw.drop(ROW_KEY), plan).coalesce(1).write.parquet(os.path.join(out, "column_ledger"))
+    return table
+
+
+def clean_later(raw: DataFrame, later: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Learn from ``raw``, save the plan in ``out``, and clean ``later`` by the saved plan.
+
+    Returns the cleaned later table and, per row of it, ``new_labels``: how many encoded
+    columns hold a label that no row of ``raw`` has.  Both carry ``row_key``.
+    """
+    spark = raw.sparkSession
+    sources = ONE_HOT_COLUMNS + GROUPED_COLUMNS
+    fit_cleaning(raw, (ROW_KEY,)).save(spark, os.path.join(out, "plan"))
+    raw.select(*sources).unpivot([], sources, "source", "label").distinct().write.parquet(os.path.join(out, "labels"))
+    plan, labels = load_plan(spark, os.path.join(out, "plan")), spark.read.parquet(os.path.join(out, "labels"))
+    table = write_cleaned(later, plan, os.path.join(out, "order_lines_clean"), (ROW_KEY,))
+    marked, unseen = later, F.lit(0).cast("bigint")
+    for i, c in enumerate(sources):
+        known = labels.where(F.col("source") == c).select(F.col("label").alias(f"_label{i}"))
+        marked = marked.join(known, q(c).eqNullSafe(F.col(f"_label{i}")), "left")
+        unseen += (F.col(f"_label{i}").isNull() & q(c).isNotNull()).cast("bigint")
+    return table, marked.select(ROW_KEY, KEY, unseen.alias("new_labels"))
+
+
+LATER_FROM = "2017-01-01"
+
+
+def clean_later_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the orders from 2017 on by the plan learned from the earlier ones; write the whole cleaned table."""
+    raw, is_later = keyed_order_lines(spark, data_dir), checked_order_ts() >= F.lit(LATER_FROM).cast("timestamp_ntz")
+    out = new_work_dir(spark, "clean_later_export")
+    table, labels = clean_later(raw.where(~is_later), raw.where(is_later), out)
+    return table.join(labels, ROW_KEY).select(KEY, "customer_zipcode", *[f"{c}_grouped" for c in GROUPED_COLUMNS], "new_labels")
 
 
 def indicators_by_prefix(table: DataFrame, sources: list[str]) -> dict[str, list[str]]:
