@@ -1,18 +1,16 @@
-"""Composite jobs: the hypothesis battery, the exploration job and the cleaned-table validator."""
+"""Composite jobs: the hypothesis battery, the exploration job and the row-by-row reconciliation."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 import pyspark.sql.functions as F
 
-from cargoscope.functions.columns import parse_order_time, signed_log, weekday_monday0, weekday_name
-from cargoscope.operators.common import CheckFailed, q, result_frame
+from cargoscope.operators.common import CheckFailed, result_frame
 from cargoscope.plans import association, exploration
-from cargoscope.plans.cleaning import clean, clean_order_lines
-from cargoscope.plans.domain import LATE, PROFIT
-from cargoscope.plans.policy import DROP_POLICY, GROUPED_COLUMNS, ONE_HOT_COLUMNS, UNSCALED_MEASURES
+from cargoscope.plans.cleaning import clean_order_lines
+from cargoscope.plans.domain import PROFIT
 from cargoscope.session import new_work_dir
 from cargoscope.sources.tables import ROW_KEY, keyed_order_lines, order_lines
 
@@ -47,94 +45,6 @@ def explore_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_frame(spark, index, "table_name string, path string, rows bigint")
 
 
-def _fingerprint(cols: list[str]) -> Column:
-    """Order-free fingerprint of a multiset of rows: the sum of their row hashes."""
-    return F.sum(F.xxhash64(*[q(c) for c in cols]).cast("decimal(38,0)"))
-
-
-def _sql_ref(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def validation_checks(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
-    """Checks of a cleaned table against its raw export: (check, expected, actual, passed)."""
-    checks: list[tuple] = []
-
-    def add(name, expected, actual, ok):
-        checks.append((name, str(expected), str(actual), bool(ok)))
-
-    cols = cleaned.columns
-    raw_stats = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(q(PROFIT) < 0).alias("neg"),
-                        _fingerprint(["sales", PROFIT, "order_item_quantity", "order_item_discount_rate",
-                                           LATE]).alias("fp")).first()
-    cl_aggs = [F.count(F.lit(1)).alias("n"), F.count_if(q(PROFIT) < 0).alias("neg"),
-               _fingerprint(["sales", PROFIT, "order_item_quantity", "order_item_discount_rate",
-                                      LATE]).alias("fp")]
-    # Wide checks are written as SQL text: one expression per check instead of one call per operator.
-    null_aggs = [F.expr(f"count_if({_sql_ref(c)} IS NULL) AS null{i}") for i, c in enumerate(cols)]
-    ts = F.col("order_ts")
-    parsed = parse_order_time(F.col("order_date_text"))
-    derived = [
-        F.count_if(~F.col("late").eqNullSafe(q(LATE))).alias("late_bad"),
-        F.count_if(~F.col("loss").eqNullSafe((q(PROFIT) < 0).cast("bigint"))).alias("loss_bad"),
-        F.count_if(~F.col("late").isin(0, 1) | F.col("late").isNull()).alias("late_dom"),
-        F.count_if(~F.col("loss").isin(0, 1) | F.col("loss").isNull()).alias("loss_dom"),
-        F.count_if(~ts.eqNullSafe(parsed)).alias("ts_bad"),
-        F.count_if(~F.col("order_year").eqNullSafe(F.year(ts))).alias("year_bad"),
-        F.count_if(~F.col("order_month").eqNullSafe(F.month(ts))).alias("month_bad"),
-        F.count_if(~F.col("order_weekday").eqNullSafe(weekday_monday0(ts))).alias("wd_bad"),
-        F.count_if(~F.col("order_weekday_name").eqNullSafe(weekday_name(ts))).alias("wdn_bad"),
-        F.coalesce(F.max(F.abs(F.col("sales_log") - F.log1p("sales"))), F.lit(0.0)).alias("slog_gap"),
-        F.coalesce(F.max(F.abs(F.col("benefit_signed_log") - signed_log(q(PROFIT)))), F.lit(0.0)).alias("blog_gap"),
-    ]
-    groups = {c: [x for x in cols if x.startswith(f"{c}_") and x != f"{c}_grouped"]
-              for c in ONE_HOT_COLUMNS + GROUPED_COLUMNS}
-    onehot = []
-    for i, (g, members) in enumerate(groups.items()):
-        if members:
-            total = " + ".join(_sql_ref(m) for m in members)
-            all01 = " AND ".join(f"{_sql_ref(m)} IN (0, 1)" for m in members)
-            onehot.append(F.expr(f"count_if(({total}) <> 1 OR NOT ({all01})) AS oh{i}"))
-    scale = []
-    for i, c in enumerate([m for m in UNSCALED_MEASURES if m in cols]):
-        scale += [F.avg(q(c)).alias(f"sm{i}"), F.stddev_pop(q(c)).alias(f"ss{i}")]
-    cl = cleaned.agg(*cl_aggs, *null_aggs, *derived, *onehot, *scale).first()
-
-    add("row_count_equal", raw_stats["n"], cl["n"], raw_stats["n"] == cl["n"])
-    add("no_null_cells", 0, sum(cl[f"null{i}"] for i in range(len(cols))),
-        sum(cl[f"null{i}"] for i in range(len(cols))) == 0)
-    for c in DROP_POLICY:
-        add(f"dropped:{c}", "absent", "present" if c in cols else "absent", c not in cols)
-    for c in ["sales_per_customer", "product_price"]:
-        add(f"dropped_twin:{c}", "absent", "present" if c in cols else "absent", c not in cols)
-    lower = [c.lower() for c in cols]
-    add("column_names_unique", len(cols), len(set(lower)), len(set(lower)) == len(cols))
-    for c in ["late", "loss", "order_ts", "order_year", "order_month", "order_weekday", "order_weekday_name",
-              "sales_log", "benefit_signed_log", PROFIT, LATE, "sales", "order_item_quantity"]:
-        add(f"present:{c}", "present", "present" if c in cols else "absent", c in cols)
-    add("order_ts_type", "timestamp_ntz", cleaned.schema["order_ts"].dataType.simpleString(),
-        cleaned.schema["order_ts"].dataType.simpleString() == "timestamp_ntz")
-    add("customer_zipcode_type", "string", cleaned.schema["customer_zipcode"].dataType.simpleString(),
-        cleaned.schema["customer_zipcode"].dataType.simpleString() == "string")
-    for name in ["late_bad", "loss_bad", "late_dom", "loss_dom", "ts_bad", "year_bad", "month_bad", "wd_bad",
-                 "wdn_bad"]:
-        add(f"derived:{name}", 0, cl[name], cl[name] == 0)
-    add("sales_log_matches", "<= 1e-8", cl["slog_gap"], cl["slog_gap"] <= 1e-8)
-    add("signed_log_matches", "<= 1e-8", cl["blog_gap"], cl["blog_gap"] <= 1e-8)
-    add("measures_unchanged", raw_stats["fp"], cl["fp"], raw_stats["fp"] == cl["fp"])
-    add("negative_profit_count", raw_stats["neg"], cl["neg"], raw_stats["neg"] == cl["neg"])
-    for i, (g, members) in enumerate(groups.items()):
-        if members:
-            add(f"one_hot:{g}", 0, cl[f"oh{i}"], cl[f"oh{i}"] == 0)
-        else:
-            add(f"one_hot:{g}", "indicators", "none", False)
-    for i, c in enumerate([m for m in UNSCALED_MEASURES if m in cols]):
-        m, s = cl[f"sm{i}"], cl[f"ss{i}"]
-        looks_scaled = m is not None and s is not None and abs(m) < 0.05 and abs(s - 1) < 0.05
-        add(f"unscaled:{c}", "not standardised", f"mean={m} sd={s}", not looks_scaled)
-    return checks
-
-
 RECONCILED = [PROFIT, "sales", "order_item_quantity"]
 
 
@@ -169,21 +79,3 @@ def reconcile_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_frame(spark, rows, "measure string, raw_lines bigint, cleaned_lines bigint, missing_lines bigint, "
                                      "extra_lines bigint, changed_lines bigint, raw_negative bigint, "
                                      "cleaned_negative bigint, passed boolean")
-
-
-def validate_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw export, then check the result independently; fail when any check fails."""
-    raw = order_lines(spark, data_dir)
-    cleaned, _ = clean(raw)
-    path = os.path.join(new_work_dir(spark, "validate_cleaned"), "cleaned")
-    cleaned.write.parquet(path)
-    checks = validation_checks(raw, spark.read.parquet(path))
-    passed = sum(1 for c in checks if c[3])
-    failed = len(checks) - passed
-    rows = [(*c, passed, failed) for c in checks]
-    table = result_frame(spark, rows, "check string, expected string, actual string, passed boolean, "
-                                      "total_passed bigint, total_failed bigint")
-    if failed:
-        bad = [c[0] for c in checks if not c[3]]
-        raise CheckFailed(f"{failed} validation checks failed: {bad}")
-    return table

@@ -130,21 +130,3 @@ def test_duplicate_rows_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "a")], "k bigint, s string")
     r = Q.duplicate_rows(df, "k").first()
     assert (r["n_rows"], r["distinct_rows"], r["repeated_rows"], r["repeated_item_ids"]) == (3, 2, 1, 1)
-
-
-def test_validation_passes_on_cleaned_odd_rows_and_catches_a_broken_indicator(spark, data_root):
-    import os
-    from cargoscope.plans.cleaning import clean
-    from cargoscope.plans.jobs import validation_checks
-    from cargoscope.sources.tables import order_lines
-    raw = order_lines(spark, os.path.join(data_root, "odd"))
-    cleaned, _ = clean(raw)
-    cleaned = cleaned.cache()
-    checks = validation_checks(raw, cleaned)
-    assert [c[0] for c in checks if not c[3]] == []
-    ind = next(c for c in cleaned.columns if c.startswith("shipping_mode_"))
-    broken = cleaned.withColumn(ind, F.lit(1).cast("bigint"))
-    failed = {c[0] for c in validation_checks(raw, broken) if not c[3]}
-    assert "one_hot:shipping_mode" in failed
-    dropped = cleaned.exceptAll(cleaned.limit(1))
-    assert "row_count_equal" in {c[0] for c in validation_checks(raw, dropped) if not c[3]}
