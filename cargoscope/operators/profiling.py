@@ -81,29 +81,23 @@ def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
                       (F.col("distinct_values") + F.col("has_null").cast("bigint")).alias("distinct_with_null"))
 
 
-def approx_cardinality(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01,
-                       exact_below: int = 150) -> DataFrame:
-    """Approximate distinct counts in one pass (HyperLogLog++), exact for small counts.
-
-    Values are unpivoted to (column, text) so that each column gets one sketch in
-    a grouped aggregate.  Columns whose estimate is below ``exact_below`` are
-    recounted exactly; such columns have few distinct values, so that second pass
-    shuffles little.
+def approx_cardinality(df: DataFrame, cols: Sequence[str] | None = None, log_size: int = 13) -> DataFrame:
+    """Approximate distinct non-null counts of all columns in one pass.
+
+    Each column gets a theta sketch, which keeps the ``2 ** log_size`` smallest hashes of its
+    values: the count is exact up to that many values, and beyond them off by about
+    ``2 ** (-log_size / 2)`` (1.1 % by default).  Sketches of different tasks merge, so each task
+    sends one small row per column.
     """
     cols = list(cols or df.columns)
-    long = df.select(*[_canonical_text(df, c).alias(c) for c in cols]).unpivot(
-        [], cols, "column_name", "value")
-    est = long.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).alias("estimate"),
-        F.max(F.col("value").isNull()).alias("has_null")).collect()
-    found = {r["column_name"]: (int(r["estimate"]), bool(r["has_null"])) for r in est}
-    small = [c for c in cols if found.get(c, (0, False))[0] < exact_below]
-    exact = {}
-    if small:
-        for r in cardinality(df, small).collect():
-            exact[r["column_name"]] = r["distinct_values"]
-    rows = [(c, int(exact.get(c, found.get(c, (0, False))[0])), found.get(c, (0, False))[1]) for c in cols]
-    return result_frame(df.sparkSession, rows, "column_name string, estimate bigint, has_null boolean")
+    long = df.select(*[_canonical_text(df, c).alias(c) for c in cols]).unpivot([], cols, "column_name", "value")
+    found = long.groupBy("column_name").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("value", log_size)).alias("estimate"),
+        F.max(F.col("value").isNull()).alias("has_null"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("estimate", F.lit(0)).cast("bigint").alias("estimate"),
+        F.coalesce("has_null", F.lit(False)).alias("has_null"))
 
 
 def column_pair_diff(df: DataFrame, pairs: Sequence[tuple[str, str]], tol: float = 1e-9) -> DataFrame:
