@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 import pyspark.sql.functions as F
 
 from cargoscope.llm.components import connected_components
@@ -43,6 +43,10 @@ COUNTERS = 1 << 18
 SPLIT_SETS = 5_000
 # Size of the short bitmaps by which a join rules out pairs, in 64-bit words.
 SHORT_WORDS = 8
+# Signatures that a set remembers from just before each of its own.
+EARLIER = 6
+# Signatures that a task gathers before it passes them on.
+HELD_SIGNATURES = 200_000
 # Pivots among the sets of similar size under one signature.
 PIVOTS = 8
 
@@ -176,10 +180,19 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
     # Signatures share counters; the median is what a counter holds from infrequent ones alone.
     frequent = np.maximum(counts - int(np.median(counts)), 0)
 
+    def rows(signatures: list[np.ndarray], keys: list[int], sizes: list[int]) -> pd.DataFrame:
+        lengths = [len(s) for s in signatures]
+        signature = np.concatenate(signatures)
+        parts = frequent[signature & np.uint64(COUNTERS - 1)] // SPLIT_SETS + 1
+        key = np.repeat(np.array(keys, np.int64), lengths)
+        return pd.DataFrame({"signature": signature.view(np.int64), "key": key,
+                             "size": np.repeat(np.array(sizes, np.int32), lengths),
+                             "part": np.where(parts > 1, key % parts, -1).astype(np.int32)})
+
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()
         for batch in batches:
-            signatures, keys, sizes = [], [], []
+            signatures, keys, sizes, held = [], [], [], 0
             for found in word_hashes(batch.text.tolist()):
                 hashes = shingle_set(found, words)
                 if len(hashes) and (key := set_key(hashes)) not in seen:
@@ -187,14 +200,12 @@ def _postings(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
                     signatures.append(indexed_under(hashes, percent, counts))
                     keys.append(key)
                     sizes.append(len(hashes))
+                    held += len(signatures[-1])
+                if held > HELD_SIGNATURES:
+                    yield rows(signatures, keys, sizes)
+                    signatures, keys, sizes, held = [], [], [], 0
             if keys:
-                lengths = [len(s) for s in signatures]
-                signature = np.concatenate(signatures)
-                parts = frequent[signature & np.uint64(COUNTERS - 1)] // SPLIT_SETS + 1
-                key = np.repeat(np.array(keys, np.int64), lengths)
-                yield pd.DataFrame({"signature": signature.view(np.int64), "key": key,
-                                    "size": np.repeat(np.array(sizes, np.int32), lengths),
-                                    "part": np.where(parts > 1, key % parts, -1).astype(np.int32)})
+                yield rows(signatures, keys, sizes)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -307,15 +318,21 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # What is left: sets under one signature that are not yet connected.
     placed = (postings.select("signature", "key", "size").join(groups.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
-    open_signatures = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                       .where("low != high").select("signature"))
-    placed = placed.join(open_signatures, "signature").join(sets.select("key", "short"), "key")
+    open_signatures = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                       F.count(F.lit(1)).alias("sets"))
+                       .where("low != high").select("signature", "sets"))
+    # Two large sets with a common passage share many signatures.  They meet under the first of
+    # them only: under a later one, each set names the signatures just before it in its own order.
+    before = Window.partitionBy("key").orderBy("sets", "signature").rowsBetween(-EARLIER, -1)
+    placed = (placed.join(open_signatures, "signature").withColumn("earlier", F.collect_list("signature").over(before))
+              .join(sets.select("key", "short"), "key"))
     x, y = placed.alias("x"), placed.alias("y")
     apart = sum((F.bit_count(F.col("x.short")[k].bitwiseXOR(F.col("y.short")[k])) for k in range(SHORT_WORDS)), F.lit(0))
     most = F.floor((100 - percent) * (F.col("x.size") + F.col("y.size")) / (100 + percent))
     rest = (x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component"))
                    & (F.col("x.size") * 100 >= F.col("y.size") * percent)
-                   & (F.col("y.size") * 100 >= F.col("x.size") * percent) & (apart <= most))
+                   & (F.col("y.size") * 100 >= F.col("x.size") * percent) & (apart <= most)
+                   & ~F.arrays_overlap("x.earlier", "y.earlier"))
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
     tried = pivots.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = _verified(rest.join(tried, ["a", "b"], "left_anti"), docs, sets, words, percent)
