@@ -16,12 +16,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 import pyspark.sql.functions as F
 
+from cargoscope.llm.storage import written
+
 # The classifier is fitted on so many labelled documents at most, the first in a hash order.
 TRAINING_DOCUMENTS = 20_000
 # Words must be this much more (or less) common in toxic documents, as the root of twice the
 # log-likelihood ratio.  That is like standard errors for frequent words and holds for rare ones.
 LEAST_Z = 5.0
 MOST_WORDS = 2_000
+# Different words that a task counts before it passes them on.
+HELD_WORDS = 100_000
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 # Beginnings of longer words count as words too, so that rare inflections are known by their stem.
@@ -66,13 +70,19 @@ class SentenceModel:
 
 def _telling_words(sample: DataFrame, least_z: float, most: int) -> list[str]:
     """Words whose presence goes with the label, by a two-sided test over the sample."""
+    def counted(seen: tuple[Counter, Counter]) -> pd.DataFrame:
+        words = list(seen[0].keys() | seen[1].keys())
+        return pd.DataFrame({"word": words, "clean": [seen[0][w] for w in words], "toxic": [seen[1][w] for w in words]})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = (Counter(), Counter())
         for batch in batches:
-            seen = (Counter(), Counter())
             for text, toxic in zip(batch.text, batch.toxic):
                 seen[toxic].update(terms(text))
-            words = list(seen[0] | seen[1])
-            yield pd.DataFrame({"word": words, "clean": [seen[0][w] for w in words], "toxic": [seen[1][w] for w in words]})
+                if len(seen[0]) + len(seen[1]) > HELD_WORDS:
+                    yield counted(seen)
+                    seen = (Counter(), Counter())
+        yield counted(seen)
 
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     total = F.col("toxic") + F.col("clean")
@@ -127,8 +137,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, n_documents: int = TRAINI
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_documents))
     # The sample has a fixed bound, so it is sent to every task.
-    sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+    sample = written(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                     .join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "training-texts")
     words = _telling_words(sample, LEAST_Z, MOST_WORDS)
     number = {w: k for k, w in enumerate(words)}
     blank = SentenceModel(words, np.zeros(len(words)), 0.0)
