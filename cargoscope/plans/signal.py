@@ -54,12 +54,20 @@ def boosted_classifier_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_regressor_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test R squared of boosted trees predicting profit from all order-time columns."""
+    """Test R squared of boosted trees predicting profit from all order-time columns.
+
+    Profit has a long tail, on which trees overshoot.  Their predictions are therefore shrunk
+    towards the training mean by the share that the validation rows bear out, down to the mean itself.
+    """
     frame, feats, bins = probe_frame(spark, data_dir)
-    train, test = frame.where(F.col("split") == "train"), frame.where(F.col("split") == "test")
-    scored = K.gbt_probe(train, test, feats, "profit", False, bins, validation_col="_valid")
-    r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("profit").alias("m")).first()
-    s = scored.agg(F.sum(F.pow(F.col("profit") - F.col("_score"), 2)).alias("ssr"),
-                   F.sum(F.pow(F.col("profit") - F.lit(r["m"]), 2)).alias("sst")).first()
-    r2 = 1 - s["ssr"] / s["sst"] if s["sst"] else None
-    return result_frame(spark, [(r2, r["n"])], "test_r2 double, n_test bigint")
+    train, test = frame.where(F.col("split") == "train"), F.col("split") == "test"
+    scored = persist_reliably(K.gbt_probe(train, frame.where(test | F.col("_valid")), feats, "profit", False, bins,
+                                          validation_col="_valid"))
+    mean = train.where(~F.col("_valid")).agg(F.avg("profit")).first()[0]
+    away, moved = F.col("profit") - mean, F.col("_score") - mean
+    n, centre, together, alone = scored.agg(
+        F.count_if(test), F.avg(F.when(test, F.col("profit"))), F.sum(F.when(~test, away * moved)),
+        F.sum(F.when(~test, moved * moved))).first()
+    borne_out = min(1.0, max(0.0, together / alone)) if alone else 0.0
+    ssr, sst = scored.where(test).agg(F.sum(F.pow(away - moved * borne_out, 2)), F.sum(F.pow(F.col("profit") - centre, 2))).first()
+    return result_frame(spark, [(1 - ssr / sst if sst else None, n)], "test_r2 double, n_test bigint")
