@@ -68,8 +68,8 @@ def token_lengths(docs: DataFrame, tokenizer_path: str, position: Column | None
     """
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = tokenizer(tokenizer_path).encode(batch.text.tolist())
-            yield batch.drop(columns="text").assign(n_tokens=[len(x) // 4 + 1 for x in ids])
+            sizes = tokenizer(tokenizer_path).lengths(batch.text.tolist())
+            yield batch.drop(columns="text").assign(n_tokens=[n + 1 for n in sizes])
 
     more = [] if position is None else [position.alias("position")]
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *more).where(

@@ -36,6 +36,8 @@ ID_BYTES = 4
 END_ID = 1
 # Words remembered by each worker; about 150 bytes each.
 WORD_CACHE = 1_000_000
+# Texts whose words are held at once while tokens are counted.
+COUNTED_TEXTS = 2000
 
 
 class SpacedTokenizer:
@@ -72,17 +74,29 @@ class SpacedTokenizer:
                 tail = self._ids[word[-1]] if len(stem) < len(word) else b""
                 self._ids[word] = self._ids[stem] + tail
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def _words(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, all of them known afterwards."""
         if len(self._ids) > self._cache_words:
             self._ids = {"": b""}
         split = [t.replace("\n", " ").split(" ") for t in texts]
         missing = set().union(*split) - self._ids.keys()
         if missing:
             self._learn(missing)
-        get = self._ids.__getitem__
+        return split
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split, get = self._words(texts), self._ids.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
+    def lengths(self, texts: list[str]) -> list[int]:
+        """The number of ids of each text; the ids are not put together."""
+        found = []
+        for start in range(0, len(texts), COUNTED_TEXTS):
+            split, get = self._words(texts[start:start + COUNTED_TEXTS]), self._ids.__getitem__
+            found += [sum(map(len, map(get, words))) // ID_BYTES for words in split]
+        return found
+
 
 _TOKENIZERS: dict[str, SpacedTokenizer] = {}
 
