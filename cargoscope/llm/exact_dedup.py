@@ -119,13 +119,15 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     Rows without an identifier stay.  An identifier may have several rows: each is judged by its
     own text, and of rows with equal identifiers and texts one stays.
     """
-    copies = written(exact_duplicates(docs, keep).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-                     .agg(F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")).where("not _kept or _rows > 1"),
+    copies = written(exact_duplicates(docs, keep).groupBy("doc_id", "text_sha256")
+                     .agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("not kept or rows > 1"),
                      "text-copies")
-    keyed = docs.withColumn("_text_sha", F.sha2(_folded().cast("binary"), 256))
-    match = (F.col("doc_id") == F.col("_id")) & (F.col("_text_sha") == F.col("_sha"))
-    single = keyed.join(copies, match, "left_anti").select(docs.columns)
-    repeated = copies.where("_kept")
+    # Rows travel as one column, so no column of theirs can clash with the keys.
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.sha2(_folded().cast("binary"), 256).alias("text_sha256"))
+    keys = ["doc_id", "text_sha256"]
+    single = keyed.join(copies, keys, "left_anti").select("row.*")
+    repeated = copies.where("kept")
     if repeated.isEmpty():
         return single
-    return single.union(keyed.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "_text_sha"]).select(docs.columns))
+    return single.union(keyed.join(repeated, keys, "left_semi").dropDuplicates(keys).select("row.*"))

@@ -347,7 +347,10 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 def drop_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of similar ones, the one with the smallest identifier.
 
-    Columns stay as they are, and so do rows without an identifier.
+    Columns stay as they are, and so do rows without an identifier.  Where several rows share an
+    identifier, a group does not tell which of them it means, so all of them stay.
     """
-    dropped = similar_groups(docs, words, percent).where("doc_id != component_id").select("doc_id")
+    dropped = (similar_groups(docs, words, percent).groupBy("doc_id")
+               .agg(F.count(F.lit(1)).alias("rows"), F.first("component_id").alias("component_id"))
+               .where("rows = 1 and doc_id != component_id").select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -118,6 +118,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """``docs`` in the order of the mix; all rows with an identifier and all columns stay."""
-    order = mix_sources(docs, **options).select(F.col("doc_id"), F.col("mix_order").alias("_mix_order"))
-    return (docs.join(order.dropDuplicates(["doc_id"]), "doc_id").repartitionByRange("_mix_order")
-            .sortWithinPartitions("_mix_order").select(docs.columns))
+    order = mix_sources(docs, **options).select("doc_id", "mix_order").dropDuplicates(["doc_id"])
+    # Rows travel as one column, so no column of theirs can clash with the order.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    return (rows.join(order, "doc_id").repartitionByRange("mix_order").sortWithinPartitions("mix_order").select("row.*"))
