@@ -1,12 +1,13 @@
 """Passages that repeat across documents, also when they were edited.
 
-Texts are reduced to sampled k-mer seeds: of every few neighbouring runs of words the one with
-the smallest hash, so two texts that share a long enough run share a seed.  Each seed is
-matched with the first document that has it, which keeps matches linear in the number of
-copies.  So is each pair of seeds some way apart: where both halves of a passage are common lines
-with other first documents, only the documents with the whole passage share the pairs across its
-middle.  The matches between two documents are chained in order with a cost for gaps, and the
-texts are aligned along each chain to find where the passage begins and ends.
+Texts are reduced to seeds: of all runs of a few words, those whose hash is small, so two texts
+that share a run always agree on whether it is a seed.  Each seed is matched with the first
+document that has it, which keeps matches linear in the number of copies.  So is each pair of
+seeds some way apart: where both halves of a passage are common lines with other first documents,
+only the documents with the whole passage share the pairs across its middle.  Documents that are
+read together are matched with each other first, so however common a seed is, only one of them
+asks for it elsewhere.  The matches between two documents are chained in order with a cost for
+gaps, and the texts are aligned along each chain to find where the passage begins and ends.
 """
 
 from __future__ import annotations
@@ -21,40 +22,49 @@ import pyspark.sql.functions as F
 from cargoscope.llm.shingles import STEP, mix, ngram_hashes, word_hashes
 from cargoscope.llm.storage import written
 
-SEED_WORDS = 6
-WINDOW = 12
+SEED_WORDS = 5
+# Shares of all runs of words that are seeds, and that begin a pair of seeds.
+SEED_SHARE = 0.25
+PAIR_SHARE = 0.15
 # A seed is paired with the next one at least this many words on, so a pair spans half a passage or more.
 PAIR_WORDS = 22
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
-# Cost of each word skipped between two seeds, in matched words.
-GAP_COST = 0.2
+# Cost of each word skipped between two seeds, in matched words.  Two seeds of a passage may be 50 words apart.
+GAP_COST = 0.05
 # Words read beyond the ends of a chain; what lies further has seeds and chains of its own.
 MARGIN = 100
-# Largest edit that an alignment steps over, and the words that must then agree.
-MAX_SKIP = 8
-RESUME_WORDS = 3
-
-
-def sample_seeds(words: np.ndarray, k: int = SEED_WORDS, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the k-mers that are smallest in a window of neighbours."""
+# Edits that an alignment steps over, as words skipped in either text, small and even ones first.
+STEPS = sorted(((a, b) for a in range(9) for b in range(9) if a + b), key=lambda s: (sum(s), abs(s[0] - s[1])))
+# Words that must agree after an edit.
+RESUME_WORDS = 2
+# An alignment ends once the edits since its best place outnumber the words that agree by this many.
+MAX_LOSS = 10
+# Texts whose seeds are matched with each other before the exchange.
+DOCS_TOGETHER = 1000
+
+
+def text_seeds(words: np.ndarray, k: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and places of the seeds of a text, then those of its pairs of seeds.  Keys of pairs are odd, others even."""
     if len(words) < k:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
     kmers = ngram_hashes(words, k)
-    if len(kmers) <= window:
-        at = np.array([np.argmin(kmers)])
-    else:
-        views = np.lib.stride_tricks.sliding_window_view(kmers, window)
-        at = np.unique(views.argmin(axis=1) + np.arange(len(views)))
-    return kmers[at], at
+    at = np.flatnonzero(kmers < np.uint64(SEED_SHARE * 2 ** 64))
+    seeds = kmers[at]
+    begins = np.flatnonzero(seeds < np.uint64(PAIR_SHARE * 2 ** 64))
+    other = np.searchsorted(at, at[begins] + PAIR_WORDS)
+    begins, other = begins[other < len(at)], other[other < len(at)]
+    pairs = mix(seeds[begins] * STEP + seeds[other])
+    # The hashes of seeds are small numbers, so they are spread again.
+    keys = np.concatenate([mix(seeds) & ~np.uint64(1), pairs | np.uint64(1)])
+    return keys.view(np.int64), np.concatenate([at, at[begins]]).astype(np.int32)
 
 
-def pair_seeds(seeds: np.ndarray, at: np.ndarray, apart: int = PAIR_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, places and widths of all pairs of a seed and the next one ``apart`` words on."""
-    other = np.searchsorted(at, at + apart)
-    n = int((other < len(at)).sum())
-    other = other[:n]
-    return mix(seeds[:n] * STEP + seeds[other]), at[:n], at[other] - at[:n]
+def first_holders(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of the first row with the same key, for rows sorted by key."""
+    new = np.append(True, key[1:] != key[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    return doc[first], at[first]
 
 
 def best_chains(x: list[int], y: list[int], weight: float = SEED_WORDS, gap: float = GAP_COST) -> list[list[int]]:
@@ -96,23 +106,24 @@ def best_chains(x: list[int], y: list[int], weight: float = SEED_WORDS, gap: flo
 
 
 def _follow(x: list[int], y: list[int], i: int, j: int) -> tuple[int, int, int]:
-    """Align from ``(i, j)`` on over small edits: the ends of the last match and the words that agree."""
-    same, end = 0, (i, j)
+    """Align from ``(i, j)`` on over small edits: the ends of the best stretch and the words that agree in it."""
+    same, edits, best = 0, 0, (0, i, j, 0)
     while i < len(x) and j < len(y):
         if x[i] == y[j]:
             i, j, same = i + 1, j + 1, same + 1
-            end = (i, j)
+            if same - edits >= best[0]:
+                best = (same - edits, i, j, same)
             continue
-        for skip in range(1, 2 * MAX_SKIP + 1):
-            step = next(((a, skip - a) for a in range(max(0, skip - MAX_SKIP), min(skip, MAX_SKIP) + 1)
-                         if x[i + a:i + a + RESUME_WORDS] == y[j + skip - a:j + skip - a + RESUME_WORDS]
-                         and len(x) >= i + a + RESUME_WORDS), None)
-            if step:
+        if best[0] - same + edits > MAX_LOSS:
+            break
+        for a, b in STEPS:
+            if x[i + a:i + a + RESUME_WORDS] == y[j + b:j + b + RESUME_WORDS] and len(x) >= i + a + RESUME_WORDS:
                 break
         else:
             break
-        i, j = i + step[0], j + step[1]
-    return *end, same
+        agree = sum(v == w for v, w in zip(x[i:i + a], y[j:j + b])) if a == b else 0
+        i, j, same, edits = i + a, j + b, same + agree, edits + max(a, b) - agree
+    return best[1:]
 
 
 def align_chain(x: list[int], y: list[int], anchors: list[tuple[int, int]]) -> list[tuple[int, int, int, int, int]]:
@@ -146,26 +157,38 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
 
     def seeds_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start:start + 1000]
-                doc_ids, found = [], []
-                for doc_id, words in zip(part.doc_id, word_hashes(part.text.tolist())):
-                    seeds, at = sample_seeds(words)
-                    found += [(seeds, at, np.zeros_like(at)), pair_seeds(seeds, at)]
-                    doc_ids += [doc_id, doc_id]
-                seeds, at, width = (np.concatenate(x) for x in zip(*found))
-                yield pd.DataFrame({"seed": seeds.view(np.int64), "doc_id": np.repeat(doc_ids, [len(f[0]) for f in found]),
-                                    "at": at.astype(np.int32), "width": width.astype(np.int32)})
-
-    seeds = written(docs.mapInPandas(seeds_of, "seed long, doc_id long, at int, width int"), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at", "width")).alias("first"), F.max("doc_id").alias("last"))
-             .where("last > first.doc_id").select("seed", F.col("first.doc_id").alias("match_id"), F.col("first.at").alias("match_at"),
-                                                  F.col("first.width").alias("match_width")))
-    # Both ends of a pair are matches.
-    ends = F.array(F.struct("at", "match_at"), F.struct((F.col("at") + F.col("width")).alias("at"),
-                                                        (F.col("match_at") + F.col("match_width")).alias("match_at")))
-    matches = (seeds.join(first, "seed").where("doc_id != match_id")
-               .select("doc_id", "match_id", F.inline(F.when(F.col("width") > 0, ends).otherwise(F.slice(ends, 1, 1)))))
+            for start in range(0, len(batch), DOCS_TOGETHER):
+                part = batch.iloc[start:start + DOCS_TOGETHER].sort_values("doc_id", kind="stable")
+                found = [text_seeds(words) for words in word_hashes(part.text.tolist())]
+                key, at = (np.concatenate(x) for x in zip(*found))
+                doc = np.repeat(part.doc_id.to_numpy(), [len(f[0]) for f in found])
+                order = np.argsort(key, kind="stable")
+                key, doc, at = key[order], doc[order], at[order]
+                match, match_at = first_holders(key, doc, at)
+                settled = match != doc
+                # Matches found here go on by document, not by seed, so a common seed burdens no single task.
+                yield pd.DataFrame({"deal": np.where(settled, doc, key), "key": key, "doc_id": doc, "at": at,
+                                    "match_id": np.where(settled, match, 0), "match_at": np.where(settled, match_at, -1)})
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            settled = batch.match_at >= 0
+            open_rows = batch[~settled]
+            key, doc, at = (open_rows[c].to_numpy() for c in ("key", "doc_id", "at"))
+            if len(key):
+                if last is not None:
+                    key, doc, at = (np.append(a, b) for a, b in zip(last, (key, doc, at)))
+                match_id, match_at = first_holders(key, doc, at)
+                last = key[-1:], match_id[-1:], match_at[-1:]
+                found = pd.DataFrame({"doc_id": doc, "match_id": match_id, "at": at, "match_at": match_at, "pair": (key & 1) == 1})
+                yield found[doc != match_id]
+            done = batch[settled]
+            yield done[["doc_id", "match_id", "at", "match_at"]].assign(pair=(done.key & 1) == 1)
+
+    seeds = docs.mapInPandas(seeds_of, "deal long, key long, doc_id long, at int, match_id long, match_at int")
+    matches = (seeds.repartition("deal").sortWithinPartitions("key", "doc_id", "at")
+               .mapInPandas(match, "doc_id long, match_id long, at int, match_at int, pair boolean"))
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -178,13 +201,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
             ends = np.append(starts[1:], len(rows))
             if batch is not None:
                 held, starts, ends = rows.iloc[starts[-1]:], starts[:-1], ends[:-1]
-            at, match_at, out = rows["at"].to_numpy(), rows.match_at.to_numpy(), []
+            at, match_at, pair, out = rows["at"].to_numpy(), rows.match_at.to_numpy(), rows.pair.to_numpy(), []
             for a, b in zip(starts, ends):
-                if b - a < 2:
+                if b - a < 2 and not pair[a]:
                     continue
-                # A seed may match by itself and in pairs.
-                x, y = zip(*dict.fromkeys(zip(at[a:b].tolist(), match_at[a:b].tolist())))
-                out += [(doc[a], match[a], [x[k] for k in c], [y[k] for k in c]) for c in best_chains(x, y) if len(c) > 1]
+                # A seed may match by itself and in a pair; a pair is a chain of two by itself.
+                places = list(zip(at[a:b].tolist(), match_at[a:b].tolist()))
+                paired = {p for p, is_pair in zip(places, pair[a:b]) if is_pair}
+                x, y = zip(*dict.fromkeys(places))
+                out += [(doc[a], match[a], [x[k] for k in c], [y[k] for k in c]) for c in best_chains(x, y)
+                        if len(c) > 1 or (x[c[0]], y[c[0]]) in paired]
             yield pd.DataFrame(out, columns=["doc_id", "match_id", "x", "y"])
 
     chains = written(matches.repartition("doc_id").sortWithinPartitions("doc_id", "match_id", "at", "match_at")
