@@ -1,7 +1,8 @@
 """Passages that repeat across documents, also when they were edited.
 
 Texts are reduced to seeds: of all runs of a few words, those whose hash is small, so two texts
-that share a run always agree on whether it is a seed.  Each seed is matched with the first
+that share a run agree on whether it is a seed, and the smallest of each window of neighbours, so
+that no stretch is without one, even if it repeats a short line over and over.  Each seed is matched with the first
 document that has it, which keeps matches linear in the number of copies.  So is each pair of
 seeds some way apart: where both halves of a passage are common lines with other first documents,
 only the documents with the whole passage share the pairs across its middle.  Documents that are
@@ -23,9 +24,10 @@ from cargoscope.llm.shingles import STEP, mix, ngram_hashes, word_hashes
 from cargoscope.llm.storage import written
 
 SEED_WORDS = 5
-# Shares of all runs of words that are seeds, and that begin a pair of seeds.
+# Share of all runs of words that are seeds by a small hash alone.
 SEED_SHARE = 0.25
-PAIR_SHARE = 0.15
+# Runs of words of which the smallest is a seed and begins a pair of seeds.
+WINDOW = 12
 # A seed is paired with the next one at least this many words on, so a pair spans half a passage or more.
 PAIR_WORDS = 22
 MIN_WORDS = 50
@@ -49,9 +51,11 @@ def text_seeds(words: np.ndarray, k: int = SEED_WORDS) -> tuple[np.ndarray, np.n
     if len(words) < k:
         return np.zeros(0, np.int64), np.zeros(0, np.int32)
     kmers = ngram_hashes(words, k)
-    at = np.flatnonzero(kmers < np.uint64(SEED_SHARE * 2 ** 64))
-    seeds = kmers[at]
-    begins = np.flatnonzero(seeds < np.uint64(PAIR_SHARE * 2 ** 64))
+    views = np.lib.stride_tricks.sliding_window_view(kmers, min(WINDOW, len(kmers)))
+    chosen = np.zeros(len(kmers), bool)
+    chosen[views.argmin(axis=1) + np.arange(len(views))] = True
+    at = np.flatnonzero(chosen | (kmers < np.uint64(SEED_SHARE * 2 ** 64)))
+    seeds, begins = kmers[at], np.flatnonzero(chosen[at])
     other = np.searchsorted(at, at[begins] + PAIR_WORDS)
     begins, other = begins[other < len(at)], other[other < len(at)]
     pairs = mix(seeds[begins] * STEP + seeds[other])
