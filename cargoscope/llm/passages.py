@@ -168,6 +168,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
                 doc = np.repeat(part.doc_id.to_numpy(), [len(f[0]) for f in found])
                 order = np.argsort(key, kind="stable")
                 key, doc, at = key[order], doc[order], at[order]
+                # Where a text repeats a line over and over, one seed of each stretch is enough to align it.
+                stretch = at // MIN_WORDS
+                again = (key[1:] == key[:-1]) & (doc[1:] == doc[:-1]) & (stretch[1:] == stretch[:-1])
+                key, doc, at = (x[np.append(True, ~again)[:len(x)]] for x in (key, doc, at))
                 match, match_at = first_holders(key, doc, at)
                 settled = match != doc
                 # Matches found here go on by document, not by seed, so a common seed burdens no single task.
@@ -177,6 +181,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
+            if batch.empty:
+                continue
             settled = batch.match_at >= 0
             open_rows = batch[~settled]
             key, doc, at = (open_rows[c].to_numpy() for c in ("key", "doc_id", "at"))
