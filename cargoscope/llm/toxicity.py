@@ -82,7 +82,8 @@ def _telling_words(sample: DataFrame, least_z: float, most: int) -> list[str]:
                 if len(seen[0]) + len(seen[1]) > HELD_WORDS:
                     yield counted(seen)
                     seen = (Counter(), Counter())
-        yield counted(seen)
+        if seen[0] or seen[1]:
+            yield counted(seen)
 
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     total = F.col("toxic") + F.col("clean")
