@@ -76,3 +76,23 @@ def test_neighbours_of_tiny_sets(spark):
     assert got == {1: [2], 2: [1]}
     one = spark.createDataFrame([(1, 0.0)], "_rank long, a double")
     assert [list(r["_nn"]) for r in nearest_neighbours(one, ["a"], 5).collect()] == [[]]
+
+
+def test_far_cells_are_never_compared(monkeypatch):
+    import cargoscope.operators.smote as S
+    rng = np.random.default_rng(5)
+    levels = np.eye(8)[rng.integers(0, 8, (6000, 2))].reshape(6000, 16)
+    x, ids = np.hstack([rng.normal(size=(6000, 2)) / 4, levels]), np.arange(6000)
+    flat, compared = np.flatnonzero, []
+
+    def counted(a):
+        compared.append(a.size if a.ndim == 2 else 0)
+        return flat(a)
+
+    monkeypatch.setattr(S.np, "flatnonzero", counted)
+    _, found, bound = S._nearest_vectors(x, ids, np.full(6000, np.inf), x, ids, 5, 0.3)
+    for i in range(0, 6000, 500):
+        d = ((x - x[i]) ** 2).sum(axis=1)
+        d[i] = np.inf
+        assert list(found[i]) == list(np.argsort(d)[:5]) and np.isclose(bound[i], np.sort(d)[4])
+    assert 0 < sum(compared) < 6000 * 6000 / 5
