@@ -54,10 +54,10 @@ def keyed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     placed = read_table(spark, data_dir, ORDER_LINES).select(
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"), "*")
-    # One row for each file, so a single task can number them.
+    # One row for each file, so a single task can number them and every task can hold them.
     files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
     key = F.shiftleft(F.col("_number").cast("bigint"), ROW_BITS) + F.col("_row")
-    return nan_to_null(placed.join(files, "_file").select(key.alias(ROW_KEY), *placed.columns[2:]))
+    return nan_to_null(placed.join(F.broadcast(files), "_file").select(key.alias(ROW_KEY), *placed.columns[2:]))
 
 
 def shipping_modes(spark: SparkSession, data_dir: str) -> DataFrame:
