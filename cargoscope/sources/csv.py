@@ -25,7 +25,8 @@ CSV_OPTIONS = {
 # An empty string is written as "" (quoted) and a null as nothing, so the two stay apart.
 # On read, an unquoted empty field is already null; the null token is set to a control
 # character that never occurs in the export so that a quoted empty field stays "".
-WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# Labels may hold line breaks, so a file is read by one task; files of bounded length spread the read.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": "250000"}
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000"}
 
 # Tokens by which the source system marks a missing value; case and spaces count.
