@@ -5,7 +5,7 @@ Everything here is a JVM-side expression, so it stays inside whole-stage codegen
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 import pyspark.sql.functions as F
 
 # Order and ship times are written month/day/year hour:minute without zero padding,
@@ -79,3 +79,13 @@ def safe_div(num: Column, den: Column) -> Column:
 def zero_div(num: Column, den: Column) -> Column:
     """num / den, 0 when the denominator is 0 (metrics convention)."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
+
+
+ROW_PRINT = ["_print1", "_print2"]
+
+
+def with_row_print(df: DataFrame) -> DataFrame:
+    """Add a 128-bit fingerprint of the whole row, the same for equal rows; nulls count by their place."""
+    cols = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
+    nulls = F.concat(F.lit(""), *[F.when(c.isNull(), "1").otherwise("0") for c in cols])
+    return df.select("*", *[F.xxhash64(F.lit(name), nulls, *cols).alias(name) for name in ROW_PRINT])

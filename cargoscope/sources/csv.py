@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql.types import StringType, StructField, StructType
 import pyspark.sql.functions as F
 
+from cargoscope.functions.columns import ROW_PRINT, with_row_print
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -75,6 +77,13 @@ def multiset_mismatch(a: DataFrame, b: DataFrame, rel: float = 1e-7, abs_tol: fl
     else; rows of the same number are partners when all doubles are within the tolerance.  So
     each row has one partner at most, and a changed table never passes.
     """
+    # Only fingerprints are shuffled; whole rows follow where the two sides differ.
+    sides = [with_row_print(side) for side in (a, b)]
+    odd = (sides[0].select(*ROW_PRINT, F.lit(1).alias("_n")).unionAll(sides[1].select(*ROW_PRINT, F.lit(-1).alias("_n")))
+           .groupBy(*ROW_PRINT).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0).select(*ROW_PRINT).cache())
+    if odd.isEmpty():
+        return 0
+    a, b = [side.join(odd, ROW_PRINT, "left_semi").drop(*ROW_PRINT) for side in sides]
     only_a, only_b = a.exceptAll(b), b.exceptAll(a)
     na, nb = only_a.count(), only_b.count()
     if na == 0 or nb == 0:
