@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 import pyspark.sql.functions as F
 
 from cargoscope.operators.common import result_frame
-from cargoscope.functions.columns import loss_flag, parse_order_time
+from cargoscope.functions.columns import ROW_PRINT, loss_flag, parse_order_time, with_row_print
 from cargoscope.operators.common import CheckFailed, q, rows_from_one
 
 # A label is padded when its first or last character is Unicode white space.
@@ -41,11 +41,12 @@ def null_profile(df: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, key_col: str | None = None) -> DataFrame:
     """Whole-row repeats (nulls equal) and, optionally, repeated key values; removes nothing.
 
-    Identical rows are combined map-side before the shuffle, so a row copied many
-    times costs no more than one row.
+    Rows are compared by a 128-bit fingerprint, so that only it and the key are shuffled.
+    Identical rows are combined map-side before, so a row copied many times costs no more
+    than one row.
     """
-    cols = [q(c) for c in df.columns]
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    keys = [] if key_col is None else [q(key_col)]
+    grouped = with_row_print(df).groupBy(*ROW_PRINT, *keys).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows")]
     if key_col is not None:
         aggs.append(F.count_distinct(q(key_col)).alias("distinct_keys"))
