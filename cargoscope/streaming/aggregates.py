@@ -72,7 +72,8 @@ def run_available(agg: DataFrame, result_path: str, checkpoint_path: str, query_
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = os.path.join(result_path, f"batch={batch_id}", f"attempt=a{uuid.uuid4().hex}")
-        batch.coalesce(1).write.parquet(version)
+        # An exchange, not coalesce(1), which would have one task keep the state of every key.
+        batch.repartition(1).write.parquet(version)
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path).trigger(availableNow=True))
