@@ -37,7 +37,7 @@ END_ID = 1
 # Words remembered by each worker; about 150 bytes each.
 WORD_CACHE = 1_000_000
 # Texts whose words are held at once while tokens are counted.
-COUNTED_TEXTS = 2000
+COUNTED_TEXTS = 250
 
 
 class SpacedTokenizer:
@@ -52,49 +52,55 @@ class SpacedTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._cache_words = cache_words
         self._ids: dict[str, bytes] = {"": b""}
+        # Counting keeps no ids, only how many each word has.
+        self._sizes: dict[str, int] = {"": 0}
         same = [self._tokenizer.encode(w, add_special_tokens=False).ids for w in ("Shipping", "shipping")]
         self._lower = same[0] == same[1]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: set[str], known: dict[str, bytes] | dict[str, int]) -> None:
         stems = {}
         for word in words:
             # A comma or full stop after a letter always starts a token of its own.
             stem = word[:-1] if word[-1] in ",." and word[-2:-1].lower().isalpha() else word
             stems[word] = stem.lower() if self._lower and stem.isascii() and stem.isalpha() else stem
-        fresh = sorted({s for s in stems.values() if s not in self._ids} | {",", "."})
+        fresh = sorted({s for s in stems.values() if s not in known} | {",", "."})
         for start in range(0, len(fresh), 5000):
             part = fresh[start:start + 5000]
             encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
             counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part))
+            if known is self._sizes:
+                known.update(zip(part, counts.tolist()))
+                continue
+            ids = np.array(encoded.ids, "<u4").tobytes()
             ends = np.cumsum(counts * ID_BYTES).tolist()
-            self._ids.update((word, ids[a:b]) for word, a, b in zip(part, [0, *ends], ends))
+            known.update((word, ids[a:b]) for word, a, b in zip(part, [0, *ends], ends))
         for word, stem in stems.items():
             if stem != word:
-                tail = self._ids[word[-1]] if len(stem) < len(word) else b""
-                self._ids[word] = self._ids[stem] + tail
-
-    def _words(self, texts: list[str]) -> list[list[str]]:
-        """The words of each text, all of them known afterwards."""
-        if len(self._ids) > self._cache_words:
-            self._ids = {"": b""}
+                known[word] = known[stem] + known[word[-1] if len(stem) < len(word) else ""]
+
+    def _words(self, texts: list[str], known: dict[str, bytes] | dict[str, int]) -> list[list[str]]:
+        """The words of each text, all of them in ``known`` afterwards."""
+        if len(known) > self._cache_words:
+            nothing = known[""]
+            known.clear()
+            known[""] = nothing
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        missing = set().union(*split) - self._ids.keys()
+        missing = set().union(*split) - known.keys()
         if missing:
-            self._learn(missing)
+            self._learn(missing, known)
         return split
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split, get = self._words(texts), self._ids.__getitem__
+        split, get = self._words(texts, self._ids), self._ids.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
     def lengths(self, texts: list[str]) -> list[int]:
         """The number of ids of each text; the ids are not put together."""
         found = []
         for start in range(0, len(texts), COUNTED_TEXTS):
-            split, get = self._words(texts[start:start + COUNTED_TEXTS]), self._ids.__getitem__
-            found += [sum(map(len, map(get, words))) // ID_BYTES for words in split]
+            split, get = self._words(texts[start:start + COUNTED_TEXTS], self._sizes), self._sizes.__getitem__
+            found += [sum(map(get, words)) for words in split]
         return found
 
 
