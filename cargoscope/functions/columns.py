@@ -24,15 +24,15 @@ def parse_order_time(text: str | Column) -> Column:
     """Parse month/day/year hour:minute text into a TIMESTAMP_NTZ; null when it does not parse."""
     t = col_(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ORDER_TIME_PATTERN, i)
-
+    # One pattern decides whether the text is sound; cutting it up needs no further patterns.
+    day, time = F.substring_index(t, " ", 1), F.substring_index(t, " ", -1)
     ok = t.rlike(ORDER_TIME_PATTERN)
     return F.when(
         ok,
         F.try_make_timestamp_ntz(
-            part(3).cast("int"), part(1).cast("int"), part(2).cast("int"),
-            part(4).cast("int"), part(5).cast("int"), F.lit(0),
+            F.substring_index(day, "/", -1).cast("int"), F.substring_index(day, "/", 1).cast("int"),
+            F.substring_index(F.substring_index(day, "/", 2), "/", -1).cast("int"),
+            F.substring_index(time, ":", 1).cast("int"), F.substring_index(time, ":", -1).cast("int"), F.lit(0),
         ),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 import pyspark.sql.functions as F
@@ -17,6 +17,9 @@ import pyspark.sql.functions as F
 from cargoscope.operators.common import q
 from cargoscope.operators.ordering import broadcast_if_small, seeded_hash, seeded_rank
 
+# Leading bits of a row's hash by which rows are counted to find where a split ends.
+HASH_PART_BITS = 12
+
 
 def level_table(df: DataFrame, groups: Mapping[str, Column]) -> DataFrame:
     """(group_name, level, lines, is_reference): the commonest level of each group is the reference."""
@@ -55,6 +58,17 @@ class Design:
             out.append(self.group_exprs[g].cast("string").eqNullSafe(F.lit(lvl)).cast("double").alias(f"{g}={lvl}"))
         return out
 
+    def select(self, df: DataFrame, *extra: str | Column) -> DataFrame:
+        """The ``extra`` columns of ``df`` and those of :meth:`columns`, working out each source only once."""
+        groups = {g: f"_group{i}" for i, g in enumerate(self.group_exprs)}
+        numeric = {t: f"_numeric{i}" for i, t in enumerate(self.numeric)}
+        kept = df.select(*extra)
+        sources = df.select(*extra, *[self.numeric_exprs[t].alias(n) for t, n in numeric.items()],
+                            *[self.group_exprs[g].cast("string").alias(n) for g, n in groups.items()])
+        named = replace(self, numeric_exprs={t: F.col(n) for t, n in numeric.items()},
+                        group_exprs={g: F.col(n) for g, n in groups.items()})
+        return sources.select(*[q(c) for c in kept.columns], *named.columns())
+
     def scale_column(self, term: str) -> Column:
         """The already-built column named ``term``, z-scored with the fitted mean and SD."""
         mean, sd = self.scale[term]
@@ -93,10 +107,15 @@ def stratified_split(df: DataFrame, label: Column, key_cols: Sequence[str], seed
 
     Per class the test count is floor(share * n * class share); the classes with the
     largest fractional parts get one more row until the total is reached.  Within a
-    class, rows are taken in seeded-hash order of their key.
+    class, rows are taken in seeded-hash order of their key: up to a hash found from
+    counts, so that no row is moved.
     """
-    tagged = df.withColumn("_label", label)
-    counts = {r["_label"]: r["n"] for r in tagged.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tagged = df.withColumn("_label", label).withColumn("_h", seeded_hash(seed, key_cols, "split"))
+    part = F.shiftright("_h", 64 - HASH_PART_BITS)
+    parts = tagged.groupBy("_label", part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
+    counts: dict = {}
+    for r in parts:
+        counts[r["_label"]] = counts.get(r["_label"], 0) + r["n"]
     n = sum(counts.values())
     total = math.ceil(test_share * n - 1e-9)
     exact = {c: test_share * n * (k / n) for c, k in counts.items()}
@@ -104,10 +123,37 @@ def stratified_split(df: DataFrame, label: Column, key_cols: Sequence[str], seed
     short = total - sum(quota.values())
     for c in sorted(counts, key=lambda c: (-(exact[c] - quota[c]), str(c)))[:max(0, short)]:
         quota[c] += 1
-    ranked = seeded_rank(tagged, key_cols, seed, ["_label"], salt="split")
-    quota_map = F.create_map(*[v for c, k in quota.items() for v in (F.lit(c), F.lit(k))])
-    return ranked.withColumn(split_col, F.when(F.col("_rank") <= quota_map[F.col("_label")], F.lit("test"))
-                             .otherwise(F.lit("train"))).drop("_rank", "_label")
+
+    def of_class(c) -> Column:
+        return F.col("_label").eqNullSafe(F.lit(c))
+
+    # The last test row of each class has a hash in the part in which its quota is reached.
+    room, near = {c: k for c, k in quota.items() if k}, F.lit(False)
+    for c in room:
+        for r in (r for r in parts if r["_label"] == c):
+            if r["n"] >= room[c]:
+                near |= of_class(c) & (part == r["part"])
+                break
+            room[c] -= r["n"]
+    so_far = Window.partitionBy("_label").orderBy("_h")
+    hashes = tagged.where(near).groupBy("_label", "_h").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", F.sum("n").over(so_far))
+    wanted = F.coalesce(F.lit(None).cast("bigint"), *[F.when(of_class(c), k) for c, k in room.items()])
+    last = hashes.where(F.col("upto") >= wanted).groupBy("_label").agg(F.min(F.struct("_h", "n", "upto")).alias("at")).collect()
+
+    is_test, is_shared, taken = F.lit(False), F.lit(False), F.lit(None).cast("bigint")
+    for c, (h, n, upto) in last:
+        shared = upto > room[c]
+        is_test |= of_class(c) & (F.col("_h") < h if shared else F.col("_h") <= h)
+        if shared:
+            is_shared |= of_class(c) & (F.col("_h") == h)
+            taken = F.coalesce(taken, F.when(of_class(c), room[c] - (upto - n)))
+    split = tagged.withColumn(split_col, F.when(is_test, "test").otherwise("train"))
+    if any(upto > room[c] for c, (_, _, upto) in last):
+        # Only some copies of the last row are test rows.
+        place = F.row_number().over(Window.partitionBy("_label").orderBy(*key_cols))
+        copies = tagged.where(is_shared).withColumn(split_col, F.when(place <= taken, "test").otherwise("train"))
+        split = split.where(~is_shared).unionByName(copies)
+    return split.drop("_h", "_label")
 
 
 def stratified_folds(df: DataFrame, label: Column, key_cols: Sequence[str], seed: int, k: int = 5,

@@ -93,10 +93,6 @@ class OlsFit:
         return expr
 
 
-def design_with_const(design_cols: Sequence[Column], extra: Sequence[Column] = ()) -> list[Column]:
-    return [F.lit(1.0).alias("const"), *design_cols, *extra]
-
-
 def rank_deficient(xtx: np.ndarray, rel: float = 1e-11) -> bool:
     d = np.sqrt(np.clip(np.diag(xtx), 1e-300, None))
     corr = xtx / np.outer(d, d)
@@ -247,8 +243,10 @@ def omnibus_normality(df: DataFrame, residuals: Sequence[Column]) -> list[tuple]
     The omnibus test of D'Agostino and Pearson; all but n are null for fewer than 8 residuals
     or residuals without variance.
     """
-    moments = df.agg(*[f(e).alias(f"_{name}{i}") for i, e in enumerate(residuals)
-                       for name, f in (("n", F.count), ("s", F.skewness), ("k", F.kurtosis))]).first()
+    # A residual has many terms, so it is worked out before the moments, not once in each.
+    found = df.select(*[e.alias(f"_e{i}") for i, e in enumerate(residuals)])
+    moments = found.agg(*[f(f"_e{i}").alias(f"_{name}{i}") for i in range(len(residuals))
+                          for name, f in (("n", F.count), ("s", F.skewness), ("k", F.kurtosis))]).first()
     rows = []
     for i in range(len(residuals)):
         n, skewness, kurtosis = moments[3 * i:3 * i + 3]

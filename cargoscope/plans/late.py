@@ -59,12 +59,11 @@ class LateModel:
             raise CheckFailed(f"shipping modes with unexpected scheduled days: {[r['shipping_mode'] for r in failed]}")
         split = stratified_split(df, F.col(LATE), [KEY], SEED, TEST_SHARE)
         self.design = fit_design(df, *late_terms(top_levels(df, ["category_name"], 10)["category_name"]))
-        raw = persist_reliably(split.select(*carried, KEY, "split", F.col(LATE).cast("bigint").alias("late"),
-                                            *self.design.columns()))
+        raw = persist_reliably(self.design.select(split, *carried, KEY, "split", F.col(LATE).cast("bigint").alias("late")))
         train = raw.where(F.col("split") == "train")
         self.design.scale = fit_scaler(train, {c: F.col(c) for c in NUMERIC})
         cols = [self.design.scale_column(t) if t in NUMERIC else F.col(f"`{t}`") for t in self.design.terms]
-        self.frame = raw.select(*carried, KEY, "split", "late", *cols).cache()
+        self.frame = raw.select(*carried, KEY, "split", "late", *cols)
         self.fit = K.fit_logistic(self.frame.where(F.col("split") == "train"), self.design.terms, "late", c=1.0)
         self.scored = self.frame.select(*carried, KEY, "split", F.col("late").alias("late_actual"),
                                         self.fit.probability().alias("late_probability"))

@@ -43,7 +43,7 @@ def penalised_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-penalised logistic regression of loss on the z-scored order-time design (all rows)."""
     df = order_lines(spark, data_dir)
     design = _design_on_all_rows(df)
-    frame = df.select(*design.columns(), loss().alias(LABEL)).cache()
+    frame = persist_reliably(design.select(df, loss().alias(LABEL)))
     fit = K.fit_logistic(frame, design.terms, LABEL, c=1.0)
     rows = [("const", fit.intercept)] + list(zip(fit.terms, fit.coef))
     return result_frame(spark, rows, "term string, coef double")
@@ -53,7 +53,7 @@ def logit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised logistic fit of loss: odds ratios, Wald intervals, p-values and fit statistics."""
     df = order_lines(spark, data_dir)
     design = _design_on_all_rows(df)
-    frame = df.select(*design.columns(), loss().cast("double").alias(LABEL)).cache()
+    frame = persist_reliably(design.select(df, loss().cast("double").alias(LABEL)))
     res = K.logit_inference(frame, design.terms, LABEL)
     rows = [r for r in res["rows"] if r["term"] != "const"]
     rows.sort(key=lambda r: (-abs(r["coef"]), r["term"]))
@@ -77,12 +77,11 @@ class LossStudy:
         df = order_lines(spark, data_dir) if lines is None else lines
         split = stratified_split(df, loss(), [KEY], SEED, TEST_SHARE)
         self.design = order_time_design(df, "loss")
-        raw_frame = split.select(*carried, KEY, "split", loss().alias(LABEL), *self.design.columns())
-        raw_frame = persist_reliably(raw_frame)
+        raw_frame = persist_reliably(self.design.select(split, *carried, KEY, "split", loss().alias(LABEL)))
         train = raw_frame.where(F.col("split") == "train")
         self.design.scale = fit_scaler(train, {t: F.col(f"`{t}`") for t in SCALED})
         scaled = [self.design.scale_column(t) if t in SCALED else F.col(f"`{t}`") for t in self.design.terms]
-        self.frame = raw_frame.select(*carried, KEY, "split", LABEL, *scaled).cache()
+        self.frame = raw_frame.select(*carried, KEY, "split", LABEL, *scaled)
         self.train = self.frame.where(F.col("split") == "train")
         self.test = self.frame.where(F.col("split") == "test")
         self.terms = self.design.terms

@@ -20,7 +20,7 @@ from cargoscope.operators.cleaning import grouped_expr, top_levels
 from cargoscope.operators.design import Design, fit_design, stratified_split
 from cargoscope.plans.domain import KEY, PROFIT, SEED, TEST_SHARE, loss, order_ts
 from cargoscope.plans.policy import guard_features
-from cargoscope.session import new_work_dir, published
+from cargoscope.session import new_work_dir, persist_reliably, published
 from cargoscope.sources.tables import order_lines
 
 Y = "_y"
@@ -52,8 +52,9 @@ def order_time_design(df: DataFrame, model: str = "profit") -> Design:
 
 def design_frame(df: DataFrame, design: Design, extra=()) -> DataFrame:
     """const, one double column per term, profit, signed-log profit and any extra columns."""
-    return df.select(*R.design_with_const(design.columns()), F.col(PROFIT).cast("double").alias(Y),
-                     signed_log(F.col(PROFIT).cast("double")).alias(Z), *extra)
+    named = [F.col(c) if isinstance(c, str) else c for c in extra]
+    return design.select(df, F.lit(1.0).alias("const"), F.col(PROFIT).cast("double").alias(Y),
+                         signed_log(F.col(PROFIT).cast("double")).alias(Z), *named)
 
 
 def _terms(design: Design) -> list[str]:
@@ -63,7 +64,7 @@ def _terms(design: Design) -> list[str]:
 def _full_fit(spark: SparkSession, data_dir: str, extra=()):
     df = order_lines(spark, data_dir)
     design = order_time_design(df)
-    frame = design_frame(df, design, extra).cache()
+    frame = persist_reliably(design_frame(df, design, extra))
     fit = R.fit_ols(frame, _terms(design), [Y])[0]
     return frame, fit
 
@@ -161,10 +162,9 @@ def omnibus_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Omnibus normality test of the residuals of both profit fits."""
     df = order_lines(spark, data_dir)
     design = order_time_design(df)
-    frame = design_frame(df, design).cache()
+    frame = persist_reliably(design_frame(df, design))
     fits = R.fit_ols(frame, _terms(design), [Y, Z])
     tests = R.omnibus_normality(frame, [R.residual_column(fit, y) for fit, y in zip(fits, [Y, Z])])
-    frame.unpersist()
     return result_frame(spark, [(name, *t) for name, t in zip(["raw", "signed_log"], tests)],
                         "model string, n bigint, skew_z double, kurtosis_z double, omnibus double, p_value double")
 
@@ -188,7 +188,8 @@ def profit_assumption_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the residual tests and the largest inflation factor of both profit fits side by side."""
     df = order_lines(spark, data_dir)
     design = order_time_design(df)
-    frame = design_frame(df, design, [order_ts().alias("_ts"), F.col(KEY).alias("_key")]).cache()
+    frame = design_frame(df, design, [order_ts().alias("_ts"), F.col(KEY).alias("_key")])
+    frame = persist_reliably(frame)
     rows = []
     for name, y, fit in zip(["raw", "signed_log"], [Y, Z], R.fit_ols(frame, _terms(design), [Y, Z])):
         normal, equal = R.residual_normality(frame, fit, y), R.breusch_pagan(frame, fit, y)
@@ -196,7 +197,6 @@ def profit_assumption_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         factors = [v for _, v in R.vif_table(fit.terms, fit.xtx, fit.n) if v is not None]
         rows.append((name, normal["skewness"], normal["excess_kurtosis"], normal["jarque_bera"], normal["jb_p"],
                      equal["statistic"], equal["p_value"], serial["dw"], max(factors, default=None)))
-    frame.unpersist()
     return published(result_frame(
         spark, rows, "model string, resid_skew double, resid_excess_kurtosis double, jarque_bera double, "
         "jarque_bera_p double, breusch_pagan double, breusch_pagan_p double, durbin_watson double, max_vif double"),
@@ -215,7 +215,8 @@ def _split_fits(spark: SparkSession, data_dir: str):
     df = order_lines(spark, data_dir)
     split = stratified_split(df, loss(), [KEY], SEED, TEST_SHARE)
     design = order_time_design(df)
-    frame = design_frame(split, design, [F.col(KEY), F.col("split")]).cache()
+    frame = design_frame(split, design, [F.col(KEY), F.col("split")])
+    frame = persist_reliably(frame)
     train = frame.where(F.col("split") == "train")
     raw, slog = R.fit_ols(train, _terms(design), [Y, Z])
     return frame, raw, slog

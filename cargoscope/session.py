@@ -36,13 +36,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def persist_reliably(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing to the shared work folder.
+    """Cut lineage by writing the rows to the shared work folder once.
 
     Used before iterative work (model fits, repeated passes) so that a lost executor
-    re-reads the checkpoint instead of recomputing the whole upstream plan.
+    re-reads the rows instead of recomputing the whole upstream plan.  Indicator columns
+    take next to no room in the columnar files.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return published(df, "rows")
 
 
 def published(df: DataFrame, name: str) -> DataFrame:
