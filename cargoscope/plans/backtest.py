@@ -27,13 +27,13 @@ def split_by_date(lines: DataFrame, test_share: float = TEST_SHARE) -> tuple[dat
 
 def class_scores(trained: TrainedModel, later: DataFrame) -> tuple[float | None, float]:
     """ROC area on later lines, ties worth one half, and that of any constant."""
-    scored = later.select(target(trained.model).alias(TARGET), trained.prediction().alias(PREDICTED))
+    scored = trained.score(later, PREDICTED)
     return K.roc_auc(scored, TARGET, PREDICTED), 0.5
 
 
 def profit_scores(trained: TrainedModel, later: DataFrame, mean_before: float) -> tuple[float | None, float | None]:
     """R squared about the mean of the later lines: of the model, and of the earlier lines' mean."""
-    scored = later.select(target("profit").alias(TARGET), trained.prediction().alias(PREDICTED))
+    scored = published(trained.score(later, PREDICTED), "scores")
     mean = scored.agg(F.avg(TARGET)).first()[0]
     total, missed, constant = scored.agg(*(F.sum((F.col(TARGET) - c) ** 2)
                                            for c in (F.lit(mean), F.col(PREDICTED), F.lit(mean_before)))).first()

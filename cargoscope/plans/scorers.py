@@ -50,14 +50,23 @@ class TrainedModel:
     intercept: float
     coefficients: list[float]
 
-    def prediction(self) -> Column:
-        """The probability of the outcome for 'late' and 'loss', dollars for 'profit'."""
+    def _fitted(self) -> tuple[Design, K.LogisticFit]:
         numeric, groups = TERMS[self.model](self.categories)
         design = Design(list(numeric), [tuple(i) for i in self.indicators], {}, numeric, groups,
                         {t: tuple(s) for t, s in self.scale.items()})
-        fit = K.LogisticFit(design.terms, self.coefficients, self.intercept)
+        return design, K.LogisticFit(design.terms, self.coefficients, self.intercept)
+
+    def prediction(self) -> Column:
+        """The probability of the outcome for 'late' and 'loss', dollars for 'profit'."""
+        design, fit = self._fitted()
         return fit.linear(design.columns()) if self.model == "profit" else fit.probability(design.columns())
 
+    def score(self, lines: DataFrame, name: str) -> DataFrame:
+        """The target of every line and its :meth:`prediction`, named ``name``."""
+        design, fit = self._fitted()
+        terms = design.select(lines, target(self.model).alias(TARGET))
+        return terms.select(TARGET, (fit.linear() if self.model == "profit" else fit.probability()).alias(name))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         spark.createDataFrame([(json.dumps(asdict(self)),)], "fitted string").coalesce(1).write.parquet(path)
@@ -82,7 +91,7 @@ def train(lines: DataFrame, model: str) -> TrainedModel:
     design = fit_design(lines, numeric, groups)
     if SCALED_TERMS[model]:
         design.scale = fit_scaler(lines, {t: numeric[t] for t in SCALED_TERMS[model]})
-    frame = persist_reliably(lines.select(target(model).alias(TARGET), F.lit(1.0).alias("const"), *design.columns()))
+    frame = persist_reliably(design.select(lines, target(model).alias(TARGET), F.lit(1.0).alias("const")))
     if model == "profit":
         intercept, *coefficients = R.fit_ols(frame, ["const", *design.terms], [TARGET])[0].coef.tolist()
     else:
