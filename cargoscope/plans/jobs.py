@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 import pyspark.sql.functions as F
 
 from cargoscope.operators.common import CheckFailed, result_frame
+from cargoscope.operators.pairing import differing_rows
 from cargoscope.plans import association, exploration
 from cargoscope.plans.cleaning import clean_order_lines
 from cargoscope.plans.domain import PROFIT
@@ -53,21 +54,23 @@ def reconcile(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
 
     Rows pair by their row key, so swapped values show even when every total is unchanged.
     """
+    def totals(df: DataFrame) -> list[int]:
+        return list(df.agg(F.count(F.lit(1)).alias("_lines"), *[F.count_if(F.col(m) < 0).alias(f"_{m}") for m in RECONCILED]).first())
+
     def side(df: DataFrame, name: str) -> DataFrame:
         return df.select(ROW_KEY, F.lit(True).alias(name), *[F.col(m).alias(f"{name}_{m}") for m in RECONCILED])
 
-    pairs = side(raw, "raw").join(side(cleaned, "cleaned"), ROW_KEY, "full_outer")
+    measures = [F.col(m) for m in RECONCILED]
+    raw_rows, cleaned_rows = differing_rows(raw, cleaned, ROW_KEY, measures, measures)
+    pairs = side(raw_rows, "raw").join(side(cleaned_rows, "cleaned"), ROW_KEY, "full_outer")
     kept, arrived = F.col("cleaned").isNotNull(), F.col("raw").isNotNull()
-    counts = [F.count("raw"), F.count("cleaned"), F.count_if(~kept), F.count_if(~arrived)]
-    for m in RECONCILED:
-        before, after = F.col(f"raw_{m}"), F.col(f"cleaned_{m}")
-        counts += [F.count_if(kept & arrived & ~before.eqNullSafe(after)), F.count_if(before < 0), F.count_if(after < 0)]
-    totals = tuple(pairs.agg(*[c.alias(f"_{i}") for i, c in enumerate(counts)]).first())
-    rows = []
-    for i, m in enumerate(RECONCILED):
-        changed, *negative = totals[4 + 3 * i:7 + 3 * i]
-        rows.append((m, *totals[:4], changed, *negative, totals[2] == totals[3] == changed == 0))
-    return rows
+    counts = [F.count_if(~kept), F.count_if(~arrived)]
+    counts += [F.count_if(kept & arrived & ~F.col(f"raw_{m}").eqNullSafe(F.col(f"cleaned_{m}"))) for m in RECONCILED]
+    missing, extra, *changes = pairs.agg(*[c.alias(f"_{i}") for i, c in enumerate(counts)]).first()
+    raw_lines, *raw_negative = totals(raw)
+    cleaned_lines, *cleaned_negative = totals(cleaned)
+    return [(m, raw_lines, cleaned_lines, missing, extra, changed, before, after, missing == extra == changed == 0)
+            for m, changed, before, after in zip(RECONCILED, changes, raw_negative, cleaned_negative)]
 
 
 def reconcile_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
