@@ -6,10 +6,11 @@ the cleaner's formulas cannot pass here too.  Rows pair by ``row_key``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 import pyspark.sql.functions as F
 
 from cargoscope.operators.common import CheckFailed, q, result_frame
+from cargoscope.operators.pairing import differing_rows
 from cargoscope.plans.cleaning import clean_order_lines, drop_duplicate_columns
 from cargoscope.plans.policy import DROP_POLICY, GROUPED_COLUMNS, ONE_HOT_COLUMNS, UNSCALED_MEASURES
 from cargoscope.sources.tables import ROW_KEY, keyed_order_lines
@@ -31,6 +32,7 @@ EXPECTED = {
 # A log that the cleaner adds only to a skewed column.
 OPTIONAL = ["order_item_quantity_log"]
 LOG_TOLERANCE = 1e-8
+LOGGED = ["sales", "benefit_per_order", "order_item_quantity"]
 GROUPED = [f"{c}_grouped" for c in GROUPED_COLUMNS]
 REQUIRED = [c for c in EXPECTED if c not in OPTIONAL] + GROUPED
 MEASURES = ["sales", "benefit_per_order", "order_item_quantity", "order_item_discount_rate", "late_delivery_risk"]
@@ -46,6 +48,26 @@ def commonest_labels(raw: DataFrame, column: str, n: int = 10) -> list[str]:
     return [r[0] for r in raw.groupBy(q(column)).count().orderBy(F.desc("count"), q(column)).limit(n).collect()]
 
 
+def _doubtful_rows(raw: DataFrame, cleaned: DataFrame, right: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables among which a null or wrong derived value may be; most often none.
+
+    Logs may be off a little, so each is held against its own row's measure, and the measures
+    against the export.
+    """
+    types, values, expected = dict(cleaned.dtypes), [], []
+    for measure in LOGGED:
+        values.append(F.col(measure) if measure in types else F.lit(None))
+        expected.append(F.col(measure))
+    for c, want in right.items():
+        if not c.endswith("_log"):
+            values += [F.col(c), F.col(c).isNotNull()]
+            expected += [want.cast(types[c]), F.lit(True)]
+        elif set(LOGGED) <= set(types):
+            values.append(F.coalesce(F.abs(F.col(c) - want) <= LOG_TOLERANCE, F.lit(False)))
+            expected.append(F.lit(True))
+    return differing_rows(raw, cleaned, ROW_KEY, expected, values)
+
+
 def derived_columns(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
     """One row of ``DERIVED_SCHEMA`` for each derived column: how many cleaned rows hold a null or wrong value."""
     right = {c: F.expr(e) for c, e in EXPECTED.items()}
@@ -53,15 +75,16 @@ def derived_columns(raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
         right[name] = F.when(q(column).isin(commonest_labels(raw, column)), q(column)).otherwise("Other")
     checked = [c for c in right if c in cleaned.columns or c not in OPTIONAL]
     there = [c for c in checked if c in cleaned.columns]
-    pairs = cleaned.select(ROW_KEY, *there).join(
-        raw.select(ROW_KEY, *[right[c].alias(f"_right_{c}") for c in there]), ROW_KEY, "left")
+    doubtful_raw, doubtful = _doubtful_rows(raw, cleaned, {c: right[c] for c in there})
+    pairs = doubtful.select(ROW_KEY, *there).join(
+        doubtful_raw.select(ROW_KEY, *[right[c].alias(f"_right_{c}") for c in there]), ROW_KEY, "left")
     bad = []
     for c in there:
         have, want = F.col(c), F.col(f"_right_{c}")
         same = F.abs(have - want) <= LOG_TOLERANCE if c.endswith("_log") else have == want
         bad.append(F.count_if(~F.coalesce(same, F.lit(False))))
-    lines, *counts = pairs.agg(F.count(F.lit(1)).alias("_lines"), *[b.alias(f"_bad{i}") for i, b in enumerate(bad)]).first()
-    found = dict(zip(there, counts))
+    lines = cleaned.count()
+    found = dict(zip(there, pairs.agg(*[b.alias(f"_bad{i}") for i, b in enumerate(bad)]).first())) if bad else {}
     return [(c, lines, found.get(c, lines), c in found and found[c] == 0) for c in checked]
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+import pyspark.sql.functions as F
 
+from cargoscope.operators.design import stratified_split
+from cargoscope.operators.pairing import differing_rows
 from cargoscope.operators.profiling import duplicate_rows
+from cargoscope.session import persist_reliably
 from cargoscope.sources.csv import multiset_mismatch, sink_csv
 from cargoscope.sources.tables import keyed_order_lines
 
@@ -41,3 +45,32 @@ def test_nulls_in_other_columns_are_a_mismatch(spark):
 def test_csv_files_are_of_bounded_length(spark, tmp_path, rows, files):
     sink_csv(spark.range(0, rows, 1, 1).selectExpr("id", "'' AS text"), str(tmp_path / "export"))
     assert len(list((tmp_path / "export").glob("part-*.csv"))) == files
+
+
+def test_a_split_moves_no_rows(spark):
+    lines = spark.range(1000).selectExpr("id", "id % 3 = 0 AS loss")
+    split = stratified_split(lines, F.col("loss"), ["id"], 42)
+    assert "Exchange" not in _plan(split)
+    assert {(r.loss, r.n) for r in split.where("split = 'test'").groupBy("loss").agg(F.count("*").alias("n")).collect()} == {
+        (False, 133), (True, 67)}
+
+
+def test_a_split_may_part_copies_of_a_line(spark):
+    copies = spark.range(100).selectExpr("7L AS id", "1 AS loss")
+    split = stratified_split(copies, F.col("loss"), ["id"], 42)
+    assert split.where("split = 'test'").count() == 20 and split.count() == 100
+
+
+def test_rows_kept_for_model_fits_take_little_room(spark):
+    flags = spark.range(50_000).selectExpr(*[f"double(id % 50 = {i}) AS flag{i}" for i in range(40)])
+    kept = persist_reliably(flags)
+    assert kept.selectExpr("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0] < 1_000_000
+
+
+def test_only_blocks_that_differ_are_paired(spark):
+    rows = spark.range(20_000).selectExpr("id AS row_key", "if(id % 7 = 0, NULL, id * 2) AS value")
+    changed = rows.withColumn("value", F.expr("if(row_key = 5000, -1, value)"))
+    value = [F.col("value")]
+    assert [side.count() for side in differing_rows(rows, rows, "row_key", value, value)] == [0, 0]
+    assert [side.count() for side in differing_rows(rows, changed, "row_key", value, value)] == [4096, 4096]
+    assert differing_rows(rows, rows.where("row_key <> 9"), "row_key", value, value)[0].where("row_key = 9").count() == 1

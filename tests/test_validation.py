@@ -81,6 +81,7 @@ def test_later_export_with_new_labels(spark, raw):
                                              "customer_zipcode": F.lit(None).cast("double")})
     earlier = raw.where(~is_later)
     table, labels = cleaning.clean_later(earlier, later, new_work_dir(spark, "later-test"))
+    assert set(table.columns) <= set(labels.columns)  # a later line and its new labels need no join
     assert table.columns == cleaning.clean(earlier)[0].columns
     assert {r[0] for r in labels.select("new_labels").distinct().collect()} <= set(range(2, 9))
     assert labels.count() == table.count() == later.count()
