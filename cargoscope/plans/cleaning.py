@@ -126,8 +126,9 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_later(raw: DataFrame, later: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Learn from ``raw``, save the plan in ``out``, and clean ``later`` by the saved plan.
 
-    Returns the cleaned later table and, per row of it, ``new_labels``: how many encoded
-    columns hold a label that no row of ``raw`` has.  Both carry ``row_key``.
+    Returns the cleaned later table as written, and the same rows with their line id and
+    ``new_labels``: how many encoded columns hold a label that no row of ``raw`` has.  The id and
+    the count go through the plan with their row, so no join by row is needed.
     """
     spark = raw.sparkSession
     sources = ONE_HOT_COLUMNS + GROUPED_COLUMNS
@@ -140,7 +141,8 @@ def clean_later(raw: DataFrame, later: DataFrame, out: str) -> tuple[DataFrame,
         known = labels.where(F.col("source") == c).select(F.col("label").alias(f"_label{i}"))
         marked = marked.join(known, q(c).eqNullSafe(F.col(f"_label{i}")), "left")
         unseen += (F.col(f"_label{i}").isNull() & q(c).isNotNull()).cast("bigint")
-    return table, marked.select(ROW_KEY, KEY, unseen.alias("new_labels"))
+    carried = (ROW_KEY, KEY, "new_labels")
+    return table, apply_plan(marked.select(*later.columns, unseen.alias("new_labels")), plan, carried)
 
 
 LATER_FROM = "2017-01-01"
@@ -150,8 +152,8 @@ def clean_later_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the orders from 2017 on by the plan learned from the earlier ones; write the whole cleaned table."""
     raw, is_later = keyed_order_lines(spark, data_dir), checked_order_ts() >= F.lit(LATER_FROM).cast("timestamp_ntz")
     out = new_work_dir(spark, "clean_later_export")
-    table, labels = clean_later(raw.where(~is_later), raw.where(is_later), out)
-    return table.join(labels, ROW_KEY).select(KEY, "customer_zipcode", *[f"{c}_grouped" for c in GROUPED_COLUMNS], "new_labels")
+    _, marked = clean_later(raw.where(~is_later), raw.where(is_later), out)
+    return marked.select(KEY, "customer_zipcode", *[f"{c}_grouped" for c in GROUPED_COLUMNS], "new_labels")
 
 
 def indicators_by_prefix(table: DataFrame, sources: list[str]) -> dict[str, list[str]]:
