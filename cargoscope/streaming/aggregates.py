@@ -26,6 +26,8 @@ import pyspark.sql.functions as F
 from cargoscope.functions.columns import month_label, parse_order_time
 from cargoscope.operators.hypothesis import pearson_flag_table
 
+# Most partitions of the state.  It has one small row per key, and every batch saves each partition.
+STATE_PARTITIONS = 8
 LATE = "late_delivery_risk"
 PROFIT = "benefit_per_order"
 
@@ -79,7 +81,14 @@ def run_available(agg: DataFrame, result_path: str, checkpoint_path: str, query_
               .option("checkpointLocation", checkpoint_path).trigger(availableNow=True))
     if query_name:
         writer = writer.queryName(query_name)
-    q = writer.start()
+    # A query takes its settings when it starts; one that resumes keeps the partitions of its checkpoint.
+    conf, name = agg.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    conf.set(name, str(min(int(usual), STATE_PARTITIONS)))
+    try:
+        q = writer.start()
+    finally:
+        conf.set(name, usual)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
