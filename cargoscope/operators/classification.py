@@ -54,43 +54,40 @@ class LogisticFit:
         return 1.0 / (1.0 + F.exp(-self.linear(cols)))
 
 
-def _newton_pass(data: DataFrame, terms: Sequence[str], coefs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _newton_pass(data: DataFrame, coefs: np.ndarray) -> tuple[np.ndarray, ...]:
     """One distributed pass for M models: weighted log-loss, gradient and Hessian of each at its
     coefficients (row m of ``coefs``, intercept first).
 
-    ``data`` holds the terms, ``_y`` and one weight column ``_w<m>`` per model (0 leaves a row
+    ``data`` holds the terms, the label and one weight column per model, in this order (0 leaves a row
     out).  Each task sums over its Arrow batches with NumPy and emits long (m, i, j, value)
     rows; a grouped sum merges them, so only M small matrices reach the driver.
     """
     n_models, k = coefs.shape
     b = coefs.copy()
-    cols = list(terms)
-    wcols = [f"_w{m}" for m in range(n_models)]
 
     def partial(batches):
-        import pandas as pd
+        import pyarrow as pa
         hess = np.zeros((n_models, k, k))
         grad = np.zeros((n_models, k))
         extra = np.zeros((n_models, 3))
-        for pdf in batches:
-            x = np.column_stack([np.ones(len(pdf)), pdf[cols].to_numpy(dtype=np.float64)])
-            y = pdf["_y"].to_numpy(dtype=np.float64)
-            for m in range(n_models):
-                w = pdf[wcols[m]].to_numpy(dtype=np.float64)
+        for batch in batches:
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            x, y = np.stack([np.ones(batch.num_rows), *columns[:k - 1]]), columns[k - 1]
+            for m, w in enumerate(columns[k:]):
                 used = w != 0
                 if not used.any():
                     continue
-                xm, ym, wm = x[used], y[used], w[used]
-                z = xm @ b[m]
+                xm, ym, wm = (x, y, w) if used.all() else (x[:, used], y[used], w[used])
+                z = b[m] @ xm
                 pr = 1.0 / (1.0 + np.exp(-z))
                 extra[m, 0] += float(np.sum(wm * (np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0.0) - ym * z)))
                 extra[m, 1] += float(wm.sum())
                 extra[m, 2] += float((wm * ym).sum())
-                grad[m] += xm.T @ (wm * (pr - ym))
-                hess[m] += (xm * (wm * pr * (1.0 - pr))[:, None]).T @ xm
+                grad[m] += xm @ (wm * (pr - ym))
+                hess[m] += (xm * (wm * pr * (1.0 - pr))) @ xm.T
         ii, jj = np.triu_indices(k)
         mm = np.arange(n_models)
-        yield pd.DataFrame({
+        yield pa.RecordBatch.from_pydict({
             "m": np.concatenate([np.repeat(mm, len(ii)), np.repeat(mm, k), np.repeat(mm, 3)]).astype("int32"),
             "i": np.concatenate([np.tile(ii, n_models), np.tile(np.arange(k), n_models),
                                  np.tile([-1, -2, -3], n_models)]).astype("int32"),
@@ -98,7 +95,7 @@ def _newton_pass(data: DataFrame, terms: Sequence[str], coefs: np.ndarray) -> tu
                                  np.tile([-1, -2, -3], n_models)]).astype("int32"),
             "v": np.concatenate([hess[:, ii, jj].ravel(), grad.ravel(), extra.ravel()])})
 
-    rows = (data.mapInPandas(partial, "m int, i int, j int, v double")
+    rows = (data.mapInArrow(partial, "m int, i int, j int, v double")
             .groupBy("m", "i", "j").agg(F.sum("v").alias("v")).collect())
     hess, grad, extra = np.zeros((n_models, k, k)), np.zeros((n_models, k)), np.zeros((n_models, 3))
     for r in rows:
@@ -132,14 +129,16 @@ def _least_information(hess: np.ndarray, start: np.ndarray) -> float:
 
 
 def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weights: Sequence[Column],
-                          c: float | None = 1.0, max_iter: int = 100, tol: float = 1e-10) -> list[NewtonResult]:
+                          c: float | None = 1.0, max_iter: int = 100, tol: float = 1e-10,
+                          near: LogisticFit | None = None) -> list[NewtonResult]:
     """Fit one logistic model per weight column in shared passes over ``df``.
 
     Each model minimises 0.5 |b|^2 + C sum w_i logloss_i (intercept unpenalised; C = None for
     no penalty) by Newton's method with step halving.  Every pass evaluates all unfinished
     models, so k models (for example k cross-validation folds, each leaving its fold out with
-    weight 0) cost the passes of the slowest one instead of k times as many.  Raises when a fit
-    does not converge, and when an unpenalised maximum does not exist or is not unique.
+    weight 0) cost the passes of the slowest one instead of k times as many.  The steps of penalised
+    models may begin at a similar model, ``near``, which saves passes and leads to the same minimum.
+    Raises when a fit does not converge, and when an unpenalised maximum does not exist or is not unique.
     """
     n_models = len(weights)
     k = len(terms) + 1
@@ -156,7 +155,9 @@ def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weigh
         return scale * loss + 0.5 * np.sum(pen * b * b, axis=-1)
 
     b = np.zeros((n_models, k))
-    loss, grad, hess, wsum, wy = _newton_pass(data, terms, b)
+    if near and c is not None:
+        b[:] = [near.intercept, *near.coef]
+    loss, grad, hess, wsum, wy = _newton_pass(data, b)
     if c is None and any(rank_deficient(h) for h in hess):
         raise ArithmeticError("the terms are collinear; the maximum-likelihood estimate is not unique")
     start = hess.copy()
@@ -190,7 +191,7 @@ def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weigh
         trial = b.copy()
         for m in np.nonzero(~done)[0]:
             trial[m] = b[m] - t[m] * step[m]
-        nloss, ngrad, nhess, _, _ = _newton_pass(data, terms, trial)
+        nloss, ngrad, nhess, _, _ = _newton_pass(data, trial)
         nobj = objective(nloss, trial)
         for m in np.nonzero(~done)[0]:
             if not (nobj[m] <= obj[m] + 1e-12 * max(1.0, abs(obj[m])) or t[m] < 1e-6):
@@ -215,16 +216,18 @@ def newton_logistic_batch(df: DataFrame, terms: Sequence[str], label: str, weigh
 
 
 def newton_logistic(df: DataFrame, terms: Sequence[str], label: str, c: float | None = 1.0,
-                    weight_col: str | None = None, max_iter: int = 100, tol: float = 1e-10) -> NewtonResult:
+                    weight_col: str | None = None, max_iter: int = 100, tol: float = 1e-10,
+                    near: LogisticFit | None = None) -> NewtonResult:
     """One model of :func:`newton_logistic_batch` (rows weighted by ``weight_col``, else 1)."""
     w = F.col(weight_col) if weight_col else F.lit(1.0)
-    return newton_logistic_batch(df, terms, label, [w], c, max_iter, tol)[0]
+    return newton_logistic_batch(df, terms, label, [w], c, max_iter, tol, near)[0]
 
 
 def fit_logistic(df: DataFrame, terms: Sequence[str], label: str, c: float = 1.0,
-                 weight_col: str | None = None, max_iter: int = 100, tol: float = 1e-10) -> LogisticFit:
+                 weight_col: str | None = None, max_iter: int = 100, tol: float = 1e-10,
+                 near: LogisticFit | None = None) -> LogisticFit:
     """L2-penalised logistic regression minimising 0.5 |b|^2 + C sum w_i logloss_i (intercept free)."""
-    res = newton_logistic(df, terms, label, c, weight_col, max_iter, tol)
+    res = newton_logistic(df, terms, label, c, weight_col, max_iter, tol, near)
     return LogisticFit(list(terms), [float(v) for v in res.coef[1:]], float(res.coef[0]))
 
 
@@ -316,7 +319,12 @@ def average_precision(scored: DataFrame, label: str, score: str) -> float | None
 
 
 def binary_summary(scored: DataFrame, label: str, score: str, threshold: float) -> dict:
-    """Confusion counts and rates at ``threshold`` with ROC AUC and average precision, from one
+    """:func:`binary_summaries` at a single threshold."""
+    return binary_summaries(scored, label, score, [threshold])[0]
+
+
+def binary_summaries(scored: DataFrame, label: str, score: str, thresholds: Sequence[float]) -> list[dict]:
+    """Confusion counts and rates at each threshold with ROC AUC and average precision, from one
     table of counts per distinct score (score >= threshold is positive).
 
     AUC is the trapezoid area, sum of neg * (cum_pos - pos / 2) over P * N; AP is the
@@ -325,24 +333,27 @@ def binary_summary(scored: DataFrame, label: str, score: str, threshold: float)
     counts = scored.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")).cache()
     cum = running_totals(counts, "s", ["pos", "neg"], descending=True)
-    flagged = F.col("s") >= F.lit(float(threshold))
+    flagged = [F.col("s") >= F.lit(float(t)) for t in thresholds]
     r = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                 F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("area"),
                 F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("ap"),
-                F.sum(F.when(flagged, F.col("pos")).otherwise(0)).alias("tp"),
-                F.sum(F.when(flagged, F.col("neg")).otherwise(0)).alias("fp")).first()
+                *[F.sum(F.when(f, F.col("pos")).otherwise(0)).alias(f"tp{i}") for i, f in enumerate(flagged)],
+                *[F.sum(F.when(f, F.col("neg")).otherwise(0)).alias(f"fp{i}") for i, f in enumerate(flagged)]).first()
     counts.unpersist()
     p, n = int(r["P"] or 0), int(r["N"] or 0)
-    tp, fp = int(r["tp"] or 0), int(r["fp"] or 0)
-    fn, tn = p - tp, n - fp
 
     def div(a, b):
         return a / b if b else 0.0
 
-    prec, rec = div(tp, tp + fp), div(tp, tp + fn)
-    return {"tn": tn, "fp": fp, "fn": fn, "tp": tp, "accuracy": div(tp + tn, p + n), "precision": prec,
-            "recall": rec, "f1": div(2 * prec * rec, prec + rec),
-            "roc_auc": r["area"] / (p * n) if p and n else None, "pr_auc": r["ap"] / p if p else None}
+    out = []
+    for i in range(len(flagged)):
+        tp, fp = int(r[f"tp{i}"] or 0), int(r[f"fp{i}"] or 0)
+        fn, tn = p - tp, n - fp
+        prec, rec = div(tp, tp + fp), div(tp, tp + fn)
+        out.append({"tn": tn, "fp": fp, "fn": fn, "tp": tp, "accuracy": div(tp + tn, p + n), "precision": prec,
+                    "recall": rec, "f1": div(2 * prec * rec, prec + rec),
+                    "roc_auc": r["area"] / (p * n) if p and n else None, "pr_auc": r["ap"] / p if p else None})
+    return out
 
 
 def choose_thresholds(scored: DataFrame, label: str, score: str, min_recall: float = 0.5) -> list[tuple]:

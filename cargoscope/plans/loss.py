@@ -92,10 +92,10 @@ class LossStudy:
     def _as_fit(self, res: K.NewtonResult) -> K.LogisticFit:
         return K.LogisticFit(list(self.terms), [float(v) for v in res.coef[1:]], float(res.coef[0]))
 
-    def fit(self, rows: DataFrame, weighted: bool = False) -> K.LogisticFit:
+    def fit(self, rows: DataFrame, weighted: bool = False, near: K.LogisticFit | None = None) -> K.LogisticFit:
         if weighted:
-            return K.fit_logistic(self.weighted(rows), self.terms, LABEL, weight_col="_w")
-        return K.fit_logistic(rows, self.terms, LABEL)
+            return K.fit_logistic(self.weighted(rows), self.terms, LABEL, weight_col="_w", near=near)
+        return K.fit_logistic(rows, self.terms, LABEL, near=near)
 
     def plain_and_weighted(self) -> tuple[K.LogisticFit, K.LogisticFit]:
         """The unweighted and the balanced-weight fits on the training rows, in shared passes."""
@@ -104,11 +104,11 @@ class LossStudy:
         plain, weighted = K.newton_logistic_batch(self.train, self.terms, LABEL, [F.lit(1.0), balanced], c=1.0)
         return self._as_fit(plain), self._as_fit(weighted)
 
-    def out_of_fold(self, k: int = 5) -> DataFrame:
+    def out_of_fold(self, k: int = 5, near: K.LogisticFit | None = None) -> DataFrame:
         """Weighted-fit probability of every training row from the fold model that did not see it.
 
         The k fold models are fitted together: model f gives the rows of fold f weight 0 and
-        the others the balanced class weight of the rows outside fold f.
+        the others the balanced class weight of the rows outside fold f.  The steps of all begin at ``near``.
         """
         folded = persist_reliably(stratified_folds(self.train, F.col(LABEL), [KEY], SEED, k))
         counts = {(r["fold"], r[LABEL]): r["n"]
@@ -121,7 +121,7 @@ class LossStudy:
             w0 = (n0 + n1) / (2.0 * n0) if n0 else 0.0
             weights.append(F.when(F.col("fold") == f, F.lit(0.0))
                            .otherwise(F.when(F.col(LABEL) == 1, F.lit(w1)).otherwise(F.lit(w0))))
-        fits = [self._as_fit(r) for r in K.newton_logistic_batch(folded, self.terms, LABEL, weights, c=1.0)]
+        fits = [self._as_fit(r) for r in K.newton_logistic_batch(folded, self.terms, LABEL, weights, c=1.0, near=near)]
         parts = []
         for f, fit in enumerate(fits):
             parts.append(folded.where(F.col("fold") == f).select(
@@ -137,8 +137,8 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return LossStudy(spark, data_dir).out_of_fold()
 
 
-def _thresholds(study: LossStudy) -> list[tuple]:
-    oof = persist_reliably(study.out_of_fold())
+def _thresholds(study: LossStudy, near: K.LogisticFit | None = None) -> list[tuple]:
+    oof = persist_reliably(study.out_of_fold(near=near))
     return K.choose_thresholds(oof, LABEL, "oof_probability", 0.5)
 
 
@@ -149,23 +149,26 @@ def choose_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
                         "flagged_share double")
 
 
-def _metrics_row(model: str, scored: DataFrame, threshold: float | None) -> tuple:
-    if threshold is None:
-        cm = K.threshold_metrics(scored.withColumn("_p", F.lit(0.0)), LABEL, "_p", 0.5).first()
-        n_test = cm["tn"] + cm["fp"] + cm["fn"] + cm["tp"]
-        pos = cm["fn"] + cm["tp"]
-        return (model, None, "test", cm["accuracy"], 0.0, 0.0, 0.0, 0.5, pos / n_test if n_test else None,
-                cm["tn"], cm["fp"], cm["fn"], cm["tp"])
-    m = K.binary_summary(scored, LABEL, "_p", threshold)
-    return (model, float(threshold), "test", *[m[c] for c in ("accuracy", "precision", "recall", "f1", "roc_auc",
-                                                             "pr_auc", "tn", "fp", "fn", "tp")])
+def _baseline_row(test: DataFrame) -> tuple:
+    cm = K.threshold_metrics(test.withColumn("_p", F.lit(0.0)), LABEL, "_p", 0.5).first()
+    n_test = cm["tn"] + cm["fp"] + cm["fn"] + cm["tp"]
+    pos = cm["fn"] + cm["tp"]
+    return ("always_profit", None, "test", cm["accuracy"], 0.0, 0.0, 0.0, 0.5, pos / n_test if n_test else None,
+            cm["tn"], cm["fp"], cm["fn"], cm["tp"])
+
+
+def _metrics_rows(test: DataFrame, fit: K.LogisticFit, thresholds: dict[str, float]) -> list[tuple]:
+    """One row for each named threshold of a model."""
+    found = K.binary_summaries(test.select(LABEL, fit.probability().alias("_p")), LABEL, "_p", list(thresholds.values()))
+    return [(name, float(t), "test", *[m[c] for c in ("accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "tn",
+                                                      "fp", "fn", "tp")]) for (name, t), m in zip(thresholds.items(), found)]
 
 
 def constant_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of always predicting 'no loss' on the stratified test set."""
     df = order_lines(spark, data_dir).select(KEY, loss().alias(LABEL))
     test = stratified_split(df, F.col(LABEL), [KEY], SEED, TEST_SHARE).where(F.col("split") == "test")
-    r = _metrics_row("always_profit", test, None)
+    r = _baseline_row(test)
     return result_frame(spark, [(r[9], r[10], r[11], r[12], r[3], r[4], r[5], r[6], r[7], r[8])],
                         "tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, precision double, "
                         "recall double, f1 double, roc_auc double, pr_auc double")
@@ -173,18 +176,17 @@ def constant_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compare(study: LossStudy) -> tuple[list[tuple], K.LogisticFit, list[tuple]]:
     test = study.test
-    rows = [_metrics_row("always_profit", test, None)]
     plain, weighted = study.plain_and_weighted()
+    # Balanced by weights, by copies or by synthetic rows, the models differ little.
     over = oversample(study.train, F.col(LABEL), [KEY], SEED)
-    over_fit = study.fit(persist_reliably(over))
+    over_fit = study.fit(persist_reliably(over), near=weighted)
     synth = smote_op(study.train, study.terms, LABEL, [KEY], SEED, 5)
-    smote_fit = study.fit(persist_reliably(synth))
-    for name, fit in [("plain", plain), ("weighted", weighted), ("oversampled", over_fit), ("smote", smote_fit)]:
-        rows.append(_metrics_row(name, test.withColumn("_p", fit.probability()), 0.5))
-    chosen = _thresholds(study)
-    scored = test.withColumn("_p", weighted.probability())
-    for rule, thr, *_ in chosen:
-        rows.append(_metrics_row(TUNED_NAMES[rule], scored, thr))
+    smote_fit = study.fit(persist_reliably(synth), near=weighted)
+    chosen = _thresholds(study, near=weighted)
+    tuned = {TUNED_NAMES[rule]: threshold for rule, threshold, *_ in chosen}
+    at_half, *at_tuned = _metrics_rows(test, weighted, {"weighted": 0.5, **tuned})
+    rows = [_baseline_row(test), *_metrics_rows(test, plain, {"plain": 0.5}), at_half,
+            *_metrics_rows(test, over_fit, {"oversampled": 0.5}), *_metrics_rows(test, smote_fit, {"smote": 0.5}), *at_tuned]
     return rows, weighted, chosen
 
 
@@ -212,7 +214,7 @@ def loss_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line scored by the balanced-weight model with both tuned thresholds; written for the dashboard."""
     study = LossStudy(spark, data_dir)
     weighted = study.fit(study.train, weighted=True)
-    preds = _predictions(study, weighted, _thresholds(study))
+    preds = _predictions(study, weighted, _thresholds(study, near=weighted))
     path = os.path.join(new_work_dir(spark, "loss_predictions"), "predictions")
     preds.write.parquet(path)
     return spark.read.parquet(path)

@@ -108,3 +108,19 @@ def test_binary_summary_matches_separate_metrics(scored, threshold):
         assert m[c] == pytest.approx(cm[c], rel=1e-12, abs=1e-15)
     assert m["roc_auc"] == pytest.approx(K.roc_auc(df, "label", "score"), rel=1e-12)
     assert m["pr_auc"] == pytest.approx(K.average_precision(df, "label", "score"), rel=1e-12)
+
+
+def test_a_fit_that_begins_near_takes_fewer_passes(spark):
+    rows = spark.range(2000).selectExpr("sin(id) AS x1", "cos(id * 3) AS x2", "double(sin(id) + cos(id * 7) > 0.5) AS y")
+    first = K.newton_logistic(rows, ["x1", "x2"], "y")
+    near = K.LogisticFit(["x1", "x2"], [c * 1.001 for c in first.coef[1:]], first.coef[0] * 1.001)
+    again = K.newton_logistic(rows, ["x1", "x2"], "y", near=near)
+    assert again.iterations < first.iterations
+    assert again.coef == pytest.approx(first.coef, rel=1e-9)
+
+
+def test_one_table_of_scores_serves_several_thresholds(spark):
+    scored = spark.range(100).selectExpr("id % 3 % 2 AS label", "id / 100 AS score")
+    both = K.binary_summaries(scored, "label", "score", [0.2, 0.7])
+    assert both == [K.binary_summary(scored, "label", "score", t) for t in (0.2, 0.7)]
+    assert [m["tp"] + m["fp"] for m in both] == [80, 30]
